@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pandas as pd
@@ -21,7 +22,10 @@ def _norm(v):
     if hasattr(v, "tolist"):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime):
+        v = v.replace(tzinfo=None)
+        return v.date() if v.time() == dt.time(0) else v
     return v
 
 
