@@ -65,18 +65,19 @@ def marcel_from_lagged(frame: DataFrame, spec: PanelSpec, out_col: str) -> DataF
     return frame.withColumn(out_col, F.when(F.col("has_y1"), proj))
 
 
-def marcel_projection(panel: DataFrame, spec: PanelSpec) -> DataFrame:
+def marcel_projection(panel: DataFrame, spec: PanelSpec, keep: list[str] | None = None) -> DataFrame:
     """Projection for every target season t = s + 1 after a panel season s.
 
     The lags of target s + 1 are the row at s itself and the rows at s - 1 and
     s - 2, so one window pass over the panel gives every target.
-    Output: (entity, target_season, marcel_<target>, n_lags).
+    Output: (entity, target_season, marcel_<target>, n_lags) plus ``keep`` columns of the row at s.
     """
     ent, per = spec.entity, spec.period
+    keep = [c for c in (keep or []) if c not in (ent, per, spec.age)]
     w = Window.partitionBy(ent).orderBy(per)
     row = F.struct(F.col(spec.target).alias("t"), F.col(spec.exposure).alias("e"))
     lagged = panel.select(
-        ent, per, spec.age, row.alias("_l1"),
+        ent, per, spec.age, *keep, row.alias("_l1"),
         F.first(row, ignorenulls=True).over(w.rangeBetween(-1, -1)).alias("_l2"),
         F.first(row, ignorenulls=True).over(w.rangeBetween(-2, -2)).alias("_l3"))
     present = [F.col(f"_l{k}").isNotNull() for k in (1, 2, 3)]
@@ -85,4 +86,4 @@ def marcel_projection(panel: DataFrame, spec: PanelSpec) -> DataFrame:
     return lagged.select(
         F.col(ent), (F.col(per) + 1).alias("target_season"),
         marcel_expr(present, target, exposure, F.col(spec.age), spec).alias(f"marcel_{spec.target}"),
-        lag_count(present).alias("n_lags"))
+        lag_count(present).alias("n_lags"), *[F.col(c) for c in keep], F.col(per), F.col(spec.age))

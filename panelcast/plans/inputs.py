@@ -153,9 +153,7 @@ bp AS (
   FROM bb b LEFT JOIN bsat s ON s.player = b.player AND s.season = b.season)
 """])
 
-PITCH_PANEL_CTE = "\n".join([
-    PITCH_BOARD_CTE.strip() + ",",
-    FEEDS_CTE.strip() + ",",
+_PITCH_PANEL_PARTS = "\n".join([
     MIX_PROFILE_CTE.strip() + ",",
     _pick("pev1", "ev", ["avg_hit_speed", "avg_hit_angle", "brl_percent", "ev95percent"],
           "role = 'pitcher'") + ",",
@@ -172,3 +170,8 @@ pp AS (
   SELECT b.*, s.* EXCLUDE (player, season)
   FROM pb b LEFT JOIN psat s ON s.player = b.player AND s.season = b.season)
 """])
+
+PITCH_PANEL_CTE = "\n".join([PITCH_BOARD_CTE.strip() + ",", FEEDS_CTE.strip() + ",", _PITCH_PANEL_PARTS])
+
+# Both panels in one statement (the feed CTEs are shared).
+BOTH_PANELS_CTE = "\n".join([BAT_PANEL_CTE.rstrip() + ",", PITCH_BOARD_CTE.strip() + ",", _PITCH_PANEL_PARTS])
