@@ -102,7 +102,7 @@ def entity_lookup(candidates: DataFrame, patterns: DataFrame, entity: str = "pla
     against it, and the winners combine map-side per pattern.
     """
     pats = F.broadcast(patterns.select(F.col("pattern")))
-    cond = F.lower(F.col(name)).rlike(F.concat(F.lit("(?i)"), F.col("pattern")))
+    cond = F.regexp_like(F.lower(F.col(name)), F.concat(F.lit("(?i)"), F.col("pattern")))
     matched = candidates.join(pats, cond, "inner")
     cols = [c for c in candidates.columns if c != entity]
     best = matched.groupBy("pattern").agg(F.min_by(F.struct(entity, *cols), F.col(entity)).alias("_b"))
