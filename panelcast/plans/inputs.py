@@ -20,12 +20,13 @@ def pitch_board(spark: SparkSession, root: str) -> DataFrame:
     return clean_pitching_board(read_table(spark, root, "pitch_board"))
 
 
-def feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return clean_feed(read_table(spark, root, name), name)
+def feed(spark: SparkSession, root: str, name: str, dedupe: bool = True) -> DataFrame:
+    return clean_feed(read_table(spark, root, name), name, dedupe)
 
 
-def feeds(spark: SparkSession, root: str, names: list[str] | None = None) -> dict[str, DataFrame]:
-    return {n: feed(spark, root, n) for n in (names or FEEDS)}
+def feeds(spark: SparkSession, root: str, names: list[str] | None = None,
+          dedupe: bool = True) -> dict[str, DataFrame]:
+    return {n: feed(spark, root, n, dedupe or n == "pitch_mix") for n in (names or FEEDS)}
 
 
 def park_index(spark: SparkSession, root: str) -> DataFrame:
@@ -34,14 +35,14 @@ def park_index(spark: SparkSession, root: str) -> DataFrame:
 
 def bat_panel(spark: SparkSession, root: str) -> DataFrame:
     """Batter x season panel (every board column plus the satellite measures)."""
-    f = feeds(spark, root, ["exit_velo", "expected_stats", "sprint_speed", "bat_tracking"])
+    f = feeds(spark, root, ["exit_velo", "expected_stats", "sprint_speed", "bat_tracking"], dedupe=False)
     return batter_panel(bat_board(spark, root), f["exit_velo"], f["expected_stats"],
                         f["sprint_speed"], f["bat_tracking"])
 
 
 def pitch_panel(spark: SparkSession, root: str) -> DataFrame:
     """Pitcher x season panel (every board column plus satellites and the arsenal profile)."""
-    f = feeds(spark, root, ["exit_velo", "expected_stats", "pitch_mix"])
+    f = feeds(spark, root, ["exit_velo", "expected_stats", "pitch_mix"], dedupe=False)
     return pitcher_panel(pitch_board(spark, root), f["exit_velo"], f["expected_stats"], f["pitch_mix"])
 
 

@@ -44,9 +44,13 @@ def _nan_clean(df: DataFrame) -> DataFrame:
     return df.select(*[nan_to_null(c).alias(c) if c in doubles else F.col(c) for c in df.columns])
 
 
-def clean_feed(raw: DataFrame, feed: str) -> DataFrame:
-    """Distinct source rows of one feed, its threshold applied, with ``player`` and ``season``."""
-    df = raw.distinct()
+def clean_feed(raw: DataFrame, feed: str, dedupe: bool = True) -> DataFrame:
+    """Distinct source rows of one feed, its threshold applied, with ``player`` and ``season``.
+
+    ``dedupe=False`` skips the distinct (and its shuffle) for callers that pick one row per
+    key anyway, where an exact repeat cannot change the pick.
+    """
+    df = raw.distinct() if dedupe else raw
     if feed == "exit_velo":
         df = df.filter(F.col("attempts") >= EXIT_VELO_MIN_ATTEMPTS)
     elif feed == "expected_stats":
