@@ -230,19 +230,27 @@ def next_period_lags(lagged: DataFrame, cols: list[str], spec: PanelSpec) -> Dat
     return out.withColumn(spec.period, F.col(spec.period) + 1)
 
 
+def next_period_lagged(panel: DataFrame, spec: PanelSpec) -> DataFrame:
+    """Lag columns for period M + 1, one row per entity present at the newest period M;
+    ``team``, ``age`` and the other current values of the row at M are kept as ``*_now``."""
+    cols = [c for c in lag_columns(spec) if c in panel.columns]
+    newest_period = panel.select(F.max(spec.period)).scalar()
+    recent = panel.filter(F.col(spec.period) >= newest_period - 2)
+    lagged = calendar_lags(recent, cols, (1, 2), spec.entity, spec.period)
+    current = lagged.filter(F.col(spec.period) == newest_period).select(
+        spec.entity, spec.name, spec.period, *[F.col(c) for c in cols],
+        *[F.col(c).alias(f"{c}_now") for c in (spec.group, spec.age, spec.target)],
+        *[F.col(f"{c}_y{k}") for c in cols for k in (1, 2)], "has_y1", "has_y2")
+    return next_period_lags(current, cols, spec).drop(*cols)
+
+
 def scoring_frame(panel: DataFrame, park_index: DataFrame, spec: PanelSpec) -> DataFrame:
     """Feature rows for period M + 1, one per entity present at the newest period M.
 
     The same feature expressions as :func:`training_frame` (no exposure filter);
     the baseline falls back to the prior mean when it is missing.
     """
-    cols = [c for c in lag_columns(spec) if c in panel.columns]
-    lagged = calendar_lags(panel, cols, (1, 2), spec.entity, spec.period)
-    newest = latest_period(lagged, spec.period)
-    current = newest.select(spec.entity, spec.name, spec.period,
-                            *[F.col(c) for c in cols],
-                            *[F.col(f"{c}_y{k}") for c in cols for k in (1, 2)], "has_y1", "has_y2")
-    nxt = next_period_lags(current, cols, spec).drop(*cols)
+    nxt = next_period_lagged(panel, spec)
     framed = park_factor_lookup(feature_columns(nxt, spec), park_index, spec)
     base = f"marcel_{spec.target}"
     return (framed.withColumn(base, F.coalesce(F.col(base), F.lit(spec.prior_mean)))

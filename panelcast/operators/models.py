@@ -9,6 +9,7 @@ scanned by many fits are checkpointed to the shared checkpoint folder first.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -17,6 +18,18 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Independent fits (folds, trials, grid points) submitted at once, as MLlib's tuning
+# estimators do with their ``parallelism`` parameter; each fit is itself distributed.
+DEFAULT_PARALLELISM = 4
+
+
+def parallel_map(fn, items: list, parallelism: int = DEFAULT_PARALLELISM) -> list:
+    if parallelism <= 1 or len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 # Trees cannot take NULL; a sentinel far outside every feature's range sends missing values
 # to their own side of a split.
 TREE_MISSING = -999.0
@@ -195,7 +208,8 @@ def _label_scale(train: DataFrame) -> tuple[float, float]:
 
 def boosted_oof(frame: DataFrame, features: list[str], keys: list[str], params: TreeParams,
                 period: str = "season", loss: str = "squared", standardize_label: bool = False,
-                min_train: int = 2, refit: bool = True) -> OofResult:
+                min_train: int = 2, refit: bool = True,
+                parallelism: int = DEFAULT_PARALLELISM) -> OofResult:
     """Walk-forward out-of-fold predictions of boosted trees, the pooled MAE and a full refit.
 
     ``frame`` carries ``label`` and ``weight``.  With ``standardize_label`` the trees fit
@@ -203,15 +217,16 @@ def boosted_oof(frame: DataFrame, features: list[str], keys: list[str], params:
     small-scale targets; predictions are mapped back.
     """
     data = tree_vectors(frame, features)
-    parts = []
-    for v in fold_periods(frame, period, min_train):
+
+    def fold(v):
         train = data.filter(F.col(period) < v)
         valid = data.filter(F.col(period) == v)
         mu, sd = _label_scale(train) if standardize_label else (0.0, 1.0)
         model = gbt(params, loss).fit(train.withColumn("label", (F.col("label") - mu) / sd))
-        pred = model.transform(valid).select(*keys, (F.col("prediction") * sd + mu).alias("prediction"),
+        return model.transform(valid).select(*keys, (F.col("prediction") * sd + mu).alias("prediction"),
                                              "label")
-        parts.append(pred)
+
+    parts = parallel_map(fold, fold_periods(frame, period, min_train), parallelism)
     if not parts:
         empty = frame.sparkSession.createDataFrame([], frame.select(*keys).schema.add("prediction", "double"))
         return OofResult(empty, None, None)
@@ -231,7 +246,8 @@ def boosted_oof(frame: DataFrame, features: list[str], keys: list[str], params:
 def tree_predict(model, df: DataFrame, features: list[str], shift: tuple[float, float] = (0.0, 1.0),
                  out: str = "prediction") -> DataFrame:
     scored = model.transform(tree_vectors(df, features))
-    return scored.withColumn(out, F.col("prediction") * shift[1] + shift[0]).drop("features")
+    scored = scored.withColumn("_p", F.col("prediction") * shift[1] + shift[0]).drop("features", "prediction")
+    return scored.withColumnRenamed("_p", out)
 
 
 def sample_params(space: dict[str, tuple], trials: int, seed: int = 42) -> list[TreeParams]:
@@ -298,7 +314,7 @@ def elastic_net(alpha: float, l1_ratio: float, sigma_y: float, weight: str | Non
     enet = (alpha * l1_ratio / reg) if reg > 0 else 0.0
     kw = dict(featuresCol="features", labelCol="label", predictionCol="prediction", regParam=reg,
               elasticNetParam=enet, standardization=False, fitIntercept=True, maxIter=200, tol=1e-9,
-              solver="normal" if l1_ratio == 0 else "auto")
+              solver="normal")
     if weight:
         kw["weightCol"] = weight
     return LinearRegression(**kw)
@@ -311,37 +327,39 @@ def ridge(alpha: float, sigma_y: float, n: int) -> LinearRegression:
 
 
 def elastic_net_grid(frame: DataFrame, features: list[str], alphas: list[float], l1_ratios: list[float],
-                     period: str = "season", min_train: int = 2) -> tuple[DataFrame, tuple[float, float]]:
+                     period: str = "season", min_train: int = 2,
+                     parallelism: int = DEFAULT_PARALLELISM) -> tuple[DataFrame, tuple[float, float]]:
     """Walk-forward unweighted MAE for every (alpha, l1_ratio); the first minimum in
     alpha-major order wins.  Scaling is fitted on each fold's training rows."""
-    rows = []
-    folds = fold_periods(frame, period, min_train)
-    prepared = []
-    for v in folds:
+    def prepare(v):
         train = frame.filter(F.col(period) < v)
         valid = frame.filter(F.col(period) == v)
         stats = impute_scale_fit(train, features)
-        tv = reliable(linear_vectors(train, stats, features).select("features", "label"))
-        vv = reliable(linear_vectors(valid, stats, features).select("features", "label"))
+        tv = linear_vectors(train, stats, features).select("features", "label").persist()
+        vv = linear_vectors(valid, stats, features).select("features", "label").persist()
         sigma, _ = label_deviation(tv, None)
-        prepared.append((tv, vv, sigma))
+        return tv, vv, sigma
+
+    prepared = parallel_map(prepare, fold_periods(frame, period, min_train), parallelism)
+
+    def score(point):
+        a, r = point
+        parts = []
+        for tv, vv, sigma in prepared:
+            m = elastic_net(a, r, sigma).fit(tv)
+            parts.append(m.transform(vv).select(F.abs(F.col("label") - F.col("prediction")).alias("e")))
+        if not parts:
+            return a, r, None
+        allp = parts[0]
+        for p in parts[1:]:
+            allp = allp.unionByName(p)
+        return a, r, allp.agg(F.avg("e")).first()[0]
+
+    rows = parallel_map(score, [(a, r) for a in alphas for r in l1_ratios], parallelism)
     best = None
-    for a in alphas:
-        for r in l1_ratios:
-            parts = []
-            for tv, vv, sigma in prepared:
-                m = elastic_net(a, r, sigma).fit(tv)
-                parts.append(m.transform(vv).select(F.abs(F.col("label") - F.col("prediction")).alias("e")))
-            if parts:
-                allp = parts[0]
-                for p in parts[1:]:
-                    allp = allp.unionByName(p)
-                mae = allp.agg(F.avg("e")).first()[0]
-            else:
-                mae = None
-            rows.append((a, r, mae))
-            if mae is not None and (best is None or mae < best[0]):
-                best = (mae, a, r)
+    for a, r, mae in rows:
+        if mae is not None and (best is None or mae < best[0]):
+            best = (mae, a, r)
     for tv, vv, _ in prepared:
         tv.unpersist()
         vv.unpersist()

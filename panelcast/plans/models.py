@@ -199,34 +199,45 @@ def residual_columns(spec: PanelSpec) -> list[str]:
     return [*[f"{c}_y1" for c in lag1], *extra]
 
 
-def residual_frame_from(lagged: DataFrame, park_index: DataFrame, oof: DataFrame | None, spec: PanelSpec,
-                        first_prior: int = RESIDUAL_FIRST_PRIOR) -> DataFrame:
-    """Rows with a label and a row at t-1 (t-1 >= ``first_prior``); label = actual - baseline.
+def residual_features(lagged: DataFrame, park_index: DataFrame, model_preds: DataFrame | None,
+                      spec: PanelSpec, base_fallback: bool = False) -> DataFrame:
+    """Residual-model features of lagged rows that have a row at t-1.
 
     Age and exposure default to 28 and 0 when the previous row lacks them; the park factor
-    falls back to the team's long-run factor, then 100; the boosted model's out-of-fold
-    delta (its prediction minus the baseline) is NULL where it has none.
+    falls back to the team's long-run factor, then 100; ``oof_delta`` is the boosted model's
+    prediction for the row's period minus the baseline (out-of-fold in training, the model's
+    forecast when scoring), NULL where it has none.
     """
     base = f"marcel_{spec.target}"
-    framed = fx.feature_columns(lagged, spec)
-    framed = framed.filter(F.col("has_y1") & (F.col(spec.period) - 1 >= first_prior)
-                           & F.col(spec.target).isNotNull() & F.col(base).isNotNull())
+    framed = fx.feature_columns(lagged.filter(F.col("has_y1")), spec)
+    if base_fallback:
+        framed = framed.withColumn(base, F.coalesce(F.col(base), F.lit(spec.prior_mean)))
     framed = fx.park_factor_fallback(framed, park_index, spec)
     age1 = F.coalesce(F.col(f"{spec.age}_y1"), F.lit(spec.default_age))
     expo1 = F.coalesce(F.col(f"{spec.exposure}_y1").cast("double"), F.lit(0.0))
     cols = {"age_from_peak": age1 - F.lit(spec.peak_age),
             "age_sq": (age1 - F.lit(spec.peak_age)) * (age1 - F.lit(spec.peak_age)),
-            spec.exposure_rate_name: expo1 / F.lit(float(spec.full_exposure)),
-            "label": F.col(spec.target) - F.col(base)}
+            spec.exposure_rate_name: expo1 / F.lit(float(spec.full_exposure))}
     if spec.kind == "bat":
         cols["luck"] = F.col("est_woba_y1") - F.col("woba_y1")
     framed = framed.withColumns(cols)
-    if oof is not None:
-        deltas = oof.select(spec.entity, spec.period, F.col("oof_prediction").alias("_oof"))
+    if model_preds is not None:
+        deltas = model_preds.select(spec.entity, spec.period, F.col("oof_prediction").alias("_oof"))
         framed = framed.join(deltas, [spec.entity, spec.period], "left")
         framed = framed.withColumn("oof_delta", F.col("_oof") - F.col(base)).drop("_oof")
     else:
         framed = framed.withColumn("oof_delta", F.lit(None).cast("double"))
+    return framed
+
+
+def residual_frame_from(lagged: DataFrame, park_index: DataFrame, oof: DataFrame | None, spec: PanelSpec,
+                        first_prior: int = RESIDUAL_FIRST_PRIOR) -> DataFrame:
+    """Rows with a label and a row at t-1 (t-1 >= ``first_prior``); label = actual - baseline."""
+    base = f"marcel_{spec.target}"
+    recent = lagged.filter(F.col(spec.period) - 1 >= first_prior)
+    framed = residual_features(recent, park_index, oof, spec)
+    framed = framed.filter(F.col(spec.target).isNotNull() & F.col(base).isNotNull())
+    framed = framed.withColumn("label", F.col(spec.target) - F.col(base))
     return ml.with_recency(framed, spec.period, spec.decay)
 
 
