@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Independent fits (folds, trials, grid points) submitted at once, as MLlib's tuning
@@ -55,10 +55,23 @@ def walk_forward_folds(frame: DataFrame, keys: list[str], period: str = "season"
     return joined.select("fold_season", *keys, side.alias("side"))
 
 
+# Rows per hash bucket when dealing shuffled folds; a bucket is ranked within one task.
+KFOLD_BUCKET_ROWS = 1_000_000
+
+
 def kfold_assign(frame: DataFrame, keys: list[str], k: int = 5, seed: int = 42) -> DataFrame:
-    """Deterministic shuffled folds: ``pmod(xxhash64(keys, seed), k)``."""
-    return frame.select(*keys, F.pmod(F.xxhash64(*[F.col(c) for c in keys], F.lit(seed)), F.lit(k))
-                        .cast("int").alias("fold"))
+    """Deterministic shuffled folds of (nearly) equal size.
+
+    Rows are ordered by a seeded hash of their key inside hash buckets of about a
+    million rows and dealt to the folds in turn, each bucket starting one fold later
+    than the previous one, so fold sizes differ by a few rows at most.
+    """
+    rows = frame.select(*keys)
+    buckets = max(1, math.ceil(rows.count() / KFOLD_BUCKET_ROWS))
+    h = F.xxhash64(*[F.col(c) for c in keys], F.lit(seed))
+    keyed = rows.withColumns({"_h": h, "_b": F.pmod(h, F.lit(buckets))})
+    rank = F.row_number().over(Window.partitionBy("_b").orderBy("_h", *keys))
+    return keyed.select(*keys, F.pmod(rank - 1 + F.col("_b"), F.lit(k)).cast("int").alias("fold"))
 
 
 def with_recency(frame: DataFrame, period: str = "season", decay: float = 0.85) -> DataFrame:
