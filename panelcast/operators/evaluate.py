@@ -114,30 +114,68 @@ def with_interval(forecasts: DataFrame, sigma: Column, digits: int, forecast: st
     })
 
 
-def exact_median(df: DataFrame, col: str, accuracy: int = 10_000) -> Column:
+def interval_calibration(rows: DataFrame, holdout: Column, period: str = "season") -> DataFrame:
+    """Coverage of the closed-form 80% interval on a held-out period.
+
+    ``rows`` carry ``actual`` and ``pred``. The deviation comes from rows before the
+    holdout only; on holdout rows, the shares of actuals inside ``pred -/+ Z80 * sigma``
+    (bounds included), below it and above it. One output row; two global aggregates.
+    """
+    sigma = rows.filter(F.col(period) < holdout).select(F.stddev_pop(F.col("actual") - F.col("pred"))).scalar()
+    test = rows.filter(F.col(period) == holdout).withColumns(
+        {"_err": F.col("actual") - F.col("pred"), "_half": F.lit(Z80) * sigma})
+
+    def share(cond: Column) -> Column:
+        return F.avg(F.when(cond, 1.0).otherwise(0.0))
+
+    out = test.agg(F.count(F.lit(1)).alias("n"),
+                   share(F.abs(F.col("_err")) <= F.col("_half")).alias("coverage"),
+                   share(F.col("_err") < -F.col("_half")).alias("below_share"),
+                   share(F.col("_err") > F.col("_half")).alias("above_share"))
+    return out.select("n", sigma.alias("sigma"), "coverage", "below_share", "above_share")
+
+
+def exact_median(df: DataFrame, col: str, accuracy: int = 10_000, max_band: int = 100_000) -> Column:
     """Exact median (mean of the two middle values for an even count) as a scalar column.
 
-    An approximate quantile sketch narrows the answer to a band of about
-    ``2n/accuracy`` values; only the band is counted and ranked exactly, so no
-    task holds more than the band however large the input.
+    The non-null values are checkpointed once to the shared checkpoint folder, so the
+    upstream plan runs a single time and an executor loss does not recompute it. While more
+    than ``max_band`` values remain, a quantile sketch (rank error at most ``m/accuracy`` on
+    ``m`` values) bounds a value band that still holds both middle ranks; each narrowing
+    shrinks the band about ``accuracy/8``-fold, so 10^12 values need three rounds of two
+    passes. The last band is counted per distinct value and only those counts reach the
+    driver, which keeps ties exact and bounded.
     """
-    vals = df.select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
+    vals = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    vals = vals.checkpoint(eager=True)
     n = vals.count()
     if n == 0:
         return F.lit(None).cast("double")
-    lo_rank, hi_rank = (n - 1) // 2, n // 2
-    q_lo = max(0.0, lo_rank / n - 2.0 / accuracy)
-    q_hi = min(1.0, (hi_rank + 1) / n + 2.0 / accuracy)
-    lo_v, hi_v = vals.agg(F.percentile_approx("v", [q_lo, q_hi], accuracy)).first()[0]
-    below = vals.filter(F.col("v") < lo_v).count()
-    band = vals.filter((F.col("v") >= lo_v) & (F.col("v") <= hi_v))
-    need = [lo_rank - below, hi_rank - below]
-    if need[0] < 0 or need[1] >= band.count():
-        # The sketch's band missed the middle (cannot happen within its error bound); widen fully.
-        band, below, need = vals, 0, [lo_rank, hi_rank]
-    picked = band.orderBy("v").limit(need[1] + 1).tail(need[1] - need[0] + 1)
-    values = [row.v for row in picked]
-    return F.lit((values[0] + values[-1]) / 2.0)
+    ranks = [(n - 1) // 2, n // 2]
+    lo_v, hi_v, below, inside = float("-inf"), float("inf"), 0, n
+    margin = 4.0 / accuracy
+    while inside > max_band and lo_v < hi_v and margin < 1.0:
+        band = vals.filter(F.col("v").between(lo_v, hi_v))
+        q = [max(0.0, (ranks[0] - below) / inside - margin),
+             min(1.0, (ranks[1] - below + 1) / inside + margin)]
+        new_lo, new_hi = band.agg(F.percentile_approx("v", q, accuracy)).first()[0]
+        b, i = vals.agg(F.count(F.when(F.col("v") < new_lo, 1)),
+                        F.count(F.when(F.col("v").between(new_lo, new_hi), 1))).first()
+        if not (b <= ranks[0] and b + i > ranks[1]):
+            margin *= 4  # outside the sketch's error bound (not expected): widen and retry
+        elif i < inside:
+            lo_v, hi_v, below, inside = new_lo, new_hi, b, i
+        else:
+            break  # the band is held by a few repeated values; counting them is small
+    counts = (vals.filter(F.col("v").between(lo_v, hi_v)).groupBy("v").count()
+              .orderBy("v").collect())
+    picked, seen = [], below
+    for row in counts:
+        for r in ranks:
+            if seen <= r < seen + row["count"]:
+                picked.append(row.v)
+        seen += row["count"]
+    return F.lit((picked[0] + picked[-1]) / 2.0)
 
 
 def regression_metrics(rows: DataFrame, median: Column | None = None) -> DataFrame:

@@ -89,7 +89,7 @@ def coverage(panel: DataFrame, measures: dict[str, str], entity: str = "playerid
     The panel has one row per (entity, period), so plain counts are distinct counts
     and no distinct-aggregate expansion is needed.
     """
-    aggs = [F.count(F.col(entity)).alias("players"), F.avg(exposure).alias("mean_pa")]
+    aggs = [F.count(F.col(entity)).alias("players"), F.avg(exposure).alias(f"mean_{exposure}")]
     aggs += [F.count(F.when(F.col(c).isNotNull(), F.col(entity))).alias(out) for out, c in measures.items()]
     return panel.groupBy(period).agg(*aggs).orderBy(period)
 

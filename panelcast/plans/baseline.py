@@ -11,7 +11,7 @@ from panelcast.operators.baseline import marcel_from_lagged, marcel_projection
 from panelcast.operators.features import drop_warmup
 from panelcast.operators.lags import calendar_lags
 from panelcast.plans import inputs
-from panelcast.plans.features import BAT_LAGS_CTE, _marcel_sql, marcel_at_row_sql
+from panelcast.plans.features import BAT_LAGS_CTE, BOTH_LAGS_CTE, _marcel_sql, marcel_at_row_sql
 from panelcast.plans.inputs import BAT_PANEL_CTE, BOTH_PANELS_CTE, PITCH_PANEL_CTE
 from panelcast.functions import round_half_even
 from panelcast.plans.sqltext import clean, rhe, with_ctes
@@ -150,6 +150,12 @@ def bat_eval_frame(spark: SparkSession, root: str) -> DataFrame:
     return marcel_from_lagged(lagged, BATTER, "marcel_woba")
 
 
+def eval_frame(spark: SparkSession, root: str, spec: PanelSpec) -> DataFrame:
+    """Panel rows of either preset with their baseline for their own season."""
+    lagged = calendar_lags(inputs.panel_for(spark, root, spec.kind), [spec.target, spec.exposure, spec.age])
+    return marcel_from_lagged(lagged, spec, f"marcel_{spec.target}")
+
+
 def bat_eval_rows(spark: SparkSession, root: str) -> DataFrame:
     return ev.evaluation_rows(bat_eval_frame(spark, root), BATTER)
 
@@ -277,9 +283,11 @@ def baseline_regression_metrics(spark: SparkSession, root: str) -> DataFrame:
     """MAE, MSE, MSLE, median error, R^2 and explained variance of the baseline in the
     evaluation season (the season before the newest)."""
     frame = bat_eval_frame(spark, root)
-    newest = frame.agg(F.max("season")).first()[0]
+    newest = frame.select(F.max("season")).scalar()
     rows = ev.evaluation_rows(frame, BATTER).filter(F.col("season") == newest - 1)
-    rows = rows.withColumn("_abs_err", F.abs(F.col("actual") - F.col("pred")))
+    # One season's errors: written once, then read by the metrics and the median passes.
+    rows = rows.select("actual", "pred", F.abs(F.col("actual") - F.col("pred")).alias("_abs_err"))
+    rows = rows.checkpoint(eager=True)
     return ev.regression_metrics(rows, ev.exact_median(rows, "_abs_err"))
 
 
@@ -349,3 +357,39 @@ def spring_live_mae(spark: SparkSession, root: str) -> DataFrame:
 SPRING_LIVE_MAE_SQL = with_ctes(BAT_PANEL_CTE, BAT_FORECAST_CTE, SPRING_ERRORS_CTE, select="""
 SELECT count(*) AS n, avg(abs(err_model)) AS mae_model, avg(abs(err_last)) AS mae_last,
        avg(abs(err_last)) - avg(abs(err_model)) AS edge FROM se""")
+
+
+def interval_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Per preset, how often the baseline's 80% interval holds the actual value of the newest
+    season, with the deviation taken from earlier seasons only: a check that the published
+    intervals are neither too narrow nor too wide."""
+    parts = []
+    for spec in (BATTER, PITCHER):
+        frame = eval_frame(spark, root, spec)
+        holdout = frame.select(F.max(spec.period)).scalar()
+        rows = ev.evaluation_rows(frame, spec)
+        parts.append(ev.interval_calibration(rows, holdout, spec.period).select(
+            F.lit(spec.target).alias("target"), holdout.alias("holdout_season"), F.lit(0.8).alias("nominal"),
+            "*"))
+    return parts[0].unionByName(parts[1])
+
+
+def _calibration_sql(spec: PanelSpec, lags: str, panel: str) -> str:
+    t, n = spec.target, spec.kind
+    return f"""
+{n}_ev AS (SELECT season, {t} AS actual, {marcel_at_row_sql(spec)} AS pred FROM {lags}
+           WHERE {spec.exposure} >= {spec.min_exposure} AND {t} IS NOT NULL),
+{n}_h AS (SELECT max(season) AS h FROM {panel}),
+{n}_s AS (SELECT stddev_pop(actual - pred) AS sigma FROM {n}_ev WHERE pred IS NOT NULL
+          AND season < (SELECT h FROM {n}_h)),
+{n}_c AS (SELECT '{t}' AS target, (SELECT h FROM {n}_h) AS holdout_season, 0.8 AS nominal, count(*) AS n,
+                 (SELECT sigma FROM {n}_s) AS sigma,
+                 avg(CASE WHEN abs(actual - pred) <= 1.2815515655 * (SELECT sigma FROM {n}_s) THEN 1.0 ELSE 0.0 END) AS coverage,
+                 avg(CASE WHEN actual - pred < -(1.2815515655 * (SELECT sigma FROM {n}_s)) THEN 1.0 ELSE 0.0 END) AS below_share,
+                 avg(CASE WHEN actual - pred > 1.2815515655 * (SELECT sigma FROM {n}_s) THEN 1.0 ELSE 0.0 END) AS above_share
+          FROM {n}_ev WHERE pred IS NOT NULL AND season = (SELECT h FROM {n}_h))"""
+
+
+INTERVAL_CALIBRATION_SQL = with_ctes(BOTH_LAGS_CTE, _calibration_sql(BATTER, "bl", "bp"),
+                                     _calibration_sql(PITCHER, "pl", "pp"),
+                                     select="SELECT * FROM bat_c UNION ALL SELECT * FROM pitch_c")

@@ -89,18 +89,25 @@ def impute_scale(spark: SparkSession, root: str) -> DataFrame:
 RIDGE_TERMS = ["k_pct", "bb_pct", "babip", "iso"]
 
 
-def ridge_recompose(spark: SparkSession, root: str) -> DataFrame:
-    """Ridge weights (penalty 1 on unscaled inputs, free intercept) recomposing wOBA from its
-    strikeout, walk, BABIP and power components."""
+def recompose_weights(board: DataFrame, terms: list[str], target: str) -> dict[str, float]:
+    """Ridge weights (penalty 1 on unscaled inputs, free intercept) of ``target`` on its
+    components, fitted on every board row that has all of them; key ``intercept`` included."""
     from pyspark.ml.feature import VectorAssembler
 
-    rows = inputs.bat_board(spark, root).select(*RIDGE_TERMS, F.col("woba").alias("label")).dropna()
-    vec = VectorAssembler(inputCols=RIDGE_TERMS, outputCol="features").transform(rows).select("features", "label")
+    rows = board.select(*terms, F.col(target).alias("label")).dropna()
+    vec = VectorAssembler(inputCols=terms, outputCol="features").transform(rows).select("features", "label")
     vec = vec.persist()
     sigma, n = ml.label_deviation(vec, None)
     model = ml.ridge(1.0, sigma, n).fit(vec)
-    terms = [*ml.coefficients(model, RIDGE_TERMS), ("intercept", float(model.intercept))]
-    return spark.createDataFrame(terms, "term string, coef double")
+    vec.unpersist()
+    return {**dict(ml.coefficients(model, terms)), "intercept": float(model.intercept)}
+
+
+def ridge_recompose(spark: SparkSession, root: str) -> DataFrame:
+    """Ridge weights (penalty 1 on unscaled inputs, free intercept) recomposing wOBA from its
+    strikeout, walk, BABIP and power components."""
+    weights = recompose_weights(inputs.bat_board(spark, root), RIDGE_TERMS, "woba")
+    return spark.createDataFrame(list(weights.items()), "term string, coef double")
 
 
 # Closed-form reference: centred normal equations with 1.0 added to the diagonal.

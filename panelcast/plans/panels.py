@@ -172,6 +172,23 @@ SELECT season, count(DISTINCT playerid) AS players, avg(pa) AS mean_pa,
 FROM bp GROUP BY season ORDER BY season""")
 
 
+def pitcher_season_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per season: pitchers, mean innings, and pitchers having exit velocity against,
+    expected stats, an arsenal profile and pitch-quality grades."""
+    return reports.coverage(inputs.pitch_panel(spark, root), {
+        "with_exit_velo": "avg_hit_speed", "with_expected": "est_era", "with_arsenal": "n_pitch_types",
+        "with_stuff": "stuff_plus"}, exposure="ip")
+
+
+PITCHER_SEASON_COVERAGE_SQL = with_ctes(PITCH_PANEL_CTE, select="""
+SELECT season, count(DISTINCT playerid) AS players, avg(ip) AS mean_ip,
+       count(DISTINCT CASE WHEN avg_hit_speed IS NOT NULL THEN playerid END) AS with_exit_velo,
+       count(DISTINCT CASE WHEN est_era IS NOT NULL THEN playerid END) AS with_expected,
+       count(DISTINCT CASE WHEN n_pitch_types IS NOT NULL THEN playerid END) AS with_arsenal,
+       count(DISTINCT CASE WHEN stuff_plus IS NOT NULL THEN playerid END) AS with_stuff
+FROM pp GROUP BY season ORDER BY season""")
+
+
 def batted_ball_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Contact-quality leaderboard: every qualifying exit-velocity batter row with expected
     wOBA, sprint speed, bat speed and the board's wOBA and PA, strongest contact first."""

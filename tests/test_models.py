@@ -75,3 +75,31 @@ def test_boosted_oof_protocol(spark):
 def test_sample_params_is_seeded():
     space = {"step_size": (0.01, 0.1, "log"), "max_depth": (3, 5, "int")}
     assert ml.sample_params(space, 3, 42) == ml.sample_params(space, 3, 42)
+
+
+@pytest.mark.parametrize("kind", ["bat", "pitch"])
+def test_component_forecasts_recompose_with_ridge_weights(spark, kind):
+    from panelcast.plans import forecast, inputs
+    from panelcast.plans.models import BAT_COMPONENTS, PITCH_COMPONENTS, recompose_weights
+    from tests.conftest import data_root
+
+    root = data_root("sf0.001")
+    if kind == "bat":
+        out, comps, target = forecast.component_forecasts(spark, root), BAT_COMPONENTS, "woba"
+        board = inputs.bat_board(spark, root)
+    else:
+        out, comps, target = forecast.pitcher_component_forecasts(spark, root), PITCH_COMPONENTS, "xfip"
+        board = inputs.pitch_board(spark, root)
+    rows = out.collect()
+    panel = inputs.panel_for(spark, root, kind)
+    newest = panel.agg(F.max("season")).first()[0]
+    current = {r.playerid for r in panel.filter(F.col("season") == newest).select("playerid").collect()}
+    assert sorted(r.playerid for r in rows) == sorted(current)
+    assert all(r.pred_year == newest + 1 for r in rows)
+    w = recompose_weights(board, comps, target)
+    for r in rows:
+        if all(r[f"{c}_pred"] is not None for c in comps):
+            want = w["intercept"] + sum(w[c] * r[f"{c}_pred"] for c in comps)
+            assert r[f"component_{target}"] == pytest.approx(want, abs=1e-9)
+        else:
+            assert r[f"component_{target}"] is None

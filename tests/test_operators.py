@@ -243,3 +243,27 @@ def test_champion_rule(spark):
     best = F.min("mae").over(w.rowsBetween(Window.unboundedPreceding, -1))
     got = [r.p for r in df.select((best.isNull() | (F.col("mae") < best)).alias("p")).orderBy("run").collect()]
     assert got == [True, False, False, True]
+
+
+@pytest.mark.parametrize("case", ["odd", "even", "ties", "one", "narrowed", "narrowed_ties"])
+def test_exact_median_matches_brute_force(spark, case):
+    import random
+    import statistics
+    rng = random.Random(7)
+    xs = {
+        "odd": [rng.random() for _ in range(1001)],
+        "even": [rng.random() for _ in range(2000)],
+        "ties": [1.0] * 3000 + [2.0] * 2999 + [0.5] * 10,
+        "one": [3.0],
+        "narrowed": [rng.gauss(0, 1) for _ in range(60_000)],
+        "narrowed_ties": [float(rng.randint(0, 5)) for _ in range(60_000)],
+    }[case]
+    df = spark.createDataFrame([(x,) for x in xs] + [(None,)], "x double")
+    # A small band limit forces the sketch narrowing on the larger cases.
+    got = spark.range(1).select(ev.exact_median(df, "x", accuracy=1000, max_band=2000).alias("m")).first().m
+    assert got == statistics.median(xs)
+
+
+def test_exact_median_of_nothing_is_null(spark):
+    df = spark.createDataFrame([(None,)], "x double")
+    assert spark.range(1).select(ev.exact_median(df, "x").alias("m")).first().m is None
