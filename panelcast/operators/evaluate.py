@@ -136,7 +136,15 @@ def interval_calibration(rows: DataFrame, holdout: Column, period: str = "season
 
 
 def exact_median(df: DataFrame, col: str, accuracy: int = 10_000, max_band: int = 100_000) -> Column:
-    """Exact median (mean of the two middle values for an even count) as a scalar column.
+    """Exact median of ``col`` as a literal column (NULL when there are no values);
+    see :func:`exact_median_value`."""
+    value = exact_median_value(df, col, accuracy, max_band)
+    return F.lit(value).cast("double")
+
+
+def exact_median_value(df: DataFrame, col: str, accuracy: int = 10_000,
+                       max_band: int = 100_000) -> float | None:
+    """Exact median (mean of the two middle values for an even count) of a column.
 
     The non-null values are checkpointed once to the shared checkpoint folder, so the
     upstream plan runs a single time and an executor loss does not recompute it. While more
@@ -150,7 +158,7 @@ def exact_median(df: DataFrame, col: str, accuracy: int = 10_000, max_band: int
     vals = vals.checkpoint(eager=True)
     n = vals.count()
     if n == 0:
-        return F.lit(None).cast("double")
+        return None
     ranks = [(n - 1) // 2, n // 2]
     lo_v, hi_v, below, inside = float("-inf"), float("inf"), 0, n
     margin = 4.0 / accuracy
@@ -175,7 +183,7 @@ def exact_median(df: DataFrame, col: str, accuracy: int = 10_000, max_band: int
             if seen <= r < seen + row["count"]:
                 picked.append(row.v)
         seen += row["count"]
-    return F.lit((picked[0] + picked[-1]) / 2.0)
+    return (picked[0] + picked[-1]) / 2.0
 
 
 def regression_metrics(rows: DataFrame, median: Column | None = None) -> DataFrame:

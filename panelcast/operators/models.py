@@ -18,6 +18,8 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelcast.operators.evaluate import exact_median_value
+
 # Independent fits (folds, trials, grid points) submitted at once, as MLlib's tuning
 # estimators do with their ``parallelism`` parameter; each fit is itself distributed.
 DEFAULT_PARALLELISM = 4
@@ -86,42 +88,48 @@ def reliable(frame: DataFrame) -> DataFrame:
 
 # Medians, imputation and scaling -------------------------------------------------------
 
-def exact_medians(df: DataFrame, cols: list[str], accuracy: int = 100_000) -> dict[str, float | None]:
+def exact_medians(df: DataFrame, cols: list[str], accuracy: int = 100_000,
+                  max_band: int = 100_000) -> dict[str, float | None]:
     """Exact medians (mean of the two middle values for even counts) of several columns.
 
     A quantile sketch bounds each median to a narrow band (rank error <= n/accuracy);
-    one pass counts the values below and inside the bands and gathers only the band
-    values, which are ranked on the driver.  No task or the driver holds a whole column.
+    one pass counts the values below the bands and gathers only the band values, which
+    are ranked on the driver. A column whose band could exceed ``max_band`` values, or
+    whose band missed the middle, gets the single-column narrowing median instead, so no
+    task or the driver ever holds more than a bounded band.
     """
     eps = 3.0 / accuracy
     first = df.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(cols)],
                    *[F.percentile_approx(c, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy)
                      .alias(f"q{i}") for i, c in enumerate(cols)]).first()
-    bounds = {}
+    out: dict[str, float | None] = {c: None for c in cols}
+    bounds, large = {}, []
     for i, c in enumerate(cols):
         n = first[f"n{i}"]
         if n == 0:
             continue
         lo, hi = first[f"q{i}"]
-        bounds[c] = (n, lo, hi)
-    if not bounds:
-        return {c: None for c in cols}
-    aggs = []
-    for i, (c, (n, lo, hi)) in enumerate(bounds.items()):
-        inside = (F.col(c) >= lo) & (F.col(c) <= hi)
-        aggs += [F.count_if(F.col(c) < lo).alias(f"b{i}"),
-                 F.collect_list(F.when(inside, F.col(c))).alias(f"v{i}")]
-    second = df.agg(*aggs).first()
-    out = {c: None for c in cols}
-    for i, (c, (n, lo, hi)) in enumerate(bounds.items()):
-        below = second[f"b{i}"]
-        band = sorted(second[f"v{i}"])
-        r_lo, r_hi = (n - 1) // 2 - below, n // 2 - below
-        if r_lo < 0 or r_hi >= len(band):
-            exact = df.agg(F.percentile(c, 0.5)).first()[0]
-            out[c] = float(exact)
+        if 2 * eps * n + 2 * n / accuracy + 2 > max_band:
+            large.append(c)
         else:
-            out[c] = (band[r_lo] + band[r_hi]) / 2.0
+            bounds[c] = (n, lo, hi)
+    if bounds:
+        aggs = []
+        for i, (c, (n, lo, hi)) in enumerate(bounds.items()):
+            inside = (F.col(c) >= lo) & (F.col(c) <= hi)
+            aggs += [F.count_if(F.col(c) < lo).alias(f"b{i}"),
+                     F.collect_list(F.when(inside, F.col(c))).alias(f"v{i}")]
+        second = df.agg(*aggs).first()
+        for i, (c, (n, lo, hi)) in enumerate(bounds.items()):
+            below = second[f"b{i}"]
+            band = sorted(second[f"v{i}"])
+            r_lo, r_hi = (n - 1) // 2 - below, n // 2 - below
+            if r_lo < 0 or r_hi >= len(band):
+                large.append(c)
+            else:
+                out[c] = (band[r_lo] + band[r_hi]) / 2.0
+    for c in large:
+        out[c] = exact_median_value(df, c, max_band=max_band)
     return out
 
 

@@ -267,3 +267,16 @@ def test_exact_median_matches_brute_force(spark, case):
 def test_exact_median_of_nothing_is_null(spark):
     df = spark.createDataFrame([(None,)], "x double")
     assert spark.range(1).select(ev.exact_median(df, "x").alias("m")).first().m is None
+
+
+def test_exact_medians_large_columns_take_the_narrowing_route(spark):
+    import random
+    import statistics
+    rng = random.Random(3)
+    a = [rng.gauss(0, 1) for _ in range(20_000)]
+    b = [float(rng.randint(0, 3)) if i % 7 else None for i in range(20_000)]
+    df = spark.createDataFrame(list(zip(a, b)), "a double, b double")
+    # A band limit below the expected band size sends both columns to the narrowing median.
+    got = ml.exact_medians(df, ["a", "b"], accuracy=1000, max_band=500)
+    assert got["a"] == statistics.median(a)
+    assert got["b"] == statistics.median([x for x in b if x is not None])
