@@ -195,7 +195,7 @@ def regression_metrics(rows: DataFrame, median: Column | None = None) -> DataFra
                    F.sum(err * err).alias("_sse"), F.var_pop("actual").alias("_vy"),
                    F.var_pop(err).alias("_ve"))
     if median is None:
-        median = rows.select(F.median(F.abs(err))).scalar()
+        median = exact_median(rows.select(F.abs(err).alias("_ae")), "_ae")
     return agg.select(
         "n", "mae", "mse", "msle", median.alias("median_ae"),
         (F.lit(1.0) - F.try_divide(F.col("_sse"), F.col("_vy") * F.col("n"))).alias("r2"),
