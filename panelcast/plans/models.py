@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions import round_half_even
 from panelcast.operators import features as fx
+from panelcast.operators import evaluate as ev
 from panelcast.operators import models as ml
 from panelcast.operators.evaluate import Z80
 from panelcast.plans import inputs
@@ -294,6 +295,35 @@ def residual_model(spark: SparkSession, root: str, alpha: float = 0.1, l1: float
                          F.lit(sigma).alias("sigma"))
 
 
+def residual_calibration(spark: SparkSession, root: str, spec: PanelSpec, alpha: float = 0.1,
+                         l1: float = 0.5) -> DataFrame:
+    """Coverage of the residual model's 80% interval on the newest season of its frame.
+
+    The scaling, the elastic net and the in-sample deviation come from earlier seasons only;
+    every row is then scored, so the deviation of (label - delta) before the holdout is the
+    model's own sigma and the holdout rows give the coverage. The boosted deltas in the
+    frame are walk-forward out-of-fold, so no holdout label reaches the fit.
+    """
+    frame = residual_inputs(spark, root, spec)
+    holdout = frame.agg(F.max(spec.period)).first()[0]
+    if holdout is None:
+        empty = "target string, holdout_season int, nominal double, n bigint, sigma double, " \
+                "coverage double, below_share double, above_share double"
+        return spark.createDataFrame([], empty)
+    model, stats, _, _ = fit_residual(frame.filter(F.col(spec.period) < holdout), spec, alpha, l1)
+    scored = model.transform(ml.linear_vectors(frame, stats, residual_columns(spec)))
+    rows = scored.select(spec.period, F.col("label").alias("actual"), F.col("prediction").alias("pred"))
+    return ev.interval_calibration(rows, F.lit(holdout), spec.period).select(
+        F.lit(spec.target).alias("target"), F.lit(holdout).cast("int").alias("holdout_season"),
+        F.lit(0.8).alias("nominal"), "*")
+
+
+def residual_interval_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Per preset, the share of newest-season actuals inside the residual model's 80% interval
+    when the model is fitted on earlier seasons, with the shares below and above."""
+    return residual_calibration(spark, root, BATTER).unionByName(residual_calibration(spark, root, PITCHER))
+
+
 def coefficient_report(spark: SparkSession, root: str, alpha: float = 0.1, l1: float = 0.5) -> DataFrame:
     """Per feature: coefficient, fill-and-scale mean and deviation (4 digits), ranked by |coef|."""
     spec = BATTER

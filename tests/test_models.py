@@ -103,3 +103,27 @@ def test_component_forecasts_recompose_with_ridge_weights(spark, kind):
             assert r[f"component_{target}"] == pytest.approx(want, abs=1e-9)
         else:
             assert r[f"component_{target}"] is None
+
+
+def test_residual_calibration_uses_earlier_seasons_only(spark):
+    from panelcast.operators.evaluate import Z80
+    from panelcast.plans import models
+    from panelcast.spec import BATTER
+    from tests.conftest import data_root
+
+    root = data_root("sf0.001")
+    out = models.residual_calibration(spark, root, BATTER).first()
+    frame = models.residual_inputs(spark, root, BATTER)
+    holdout = frame.agg(F.max("season")).first()[0]
+    assert out.holdout_season == holdout
+    _, _, sigma, _ = models.fit_residual(frame.filter(F.col("season") < holdout), BATTER, 0.1, 0.5)
+    assert out.sigma == pytest.approx(sigma, rel=1e-9)
+    test_rows = frame.filter(F.col("season") == holdout).count()
+    assert out.n == test_rows
+    assert out.coverage + out.below_share + out.above_share == pytest.approx(1.0)
+    model, stats, _, _ = models.fit_residual(frame.filter(F.col("season") < holdout), BATTER, 0.1, 0.5)
+    scored = model.transform(ml.linear_vectors(frame.filter(F.col("season") == holdout), stats,
+                                               models.residual_columns(BATTER)))
+    errs = [r.label - r.prediction for r in scored.select("label", "prediction").collect()]
+    inside = sum(abs(e) <= Z80 * sigma for e in errs) / len(errs)
+    assert out.coverage == pytest.approx(inside)
