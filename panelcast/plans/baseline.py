@@ -14,8 +14,8 @@ from panelcast.plans import inputs
 from panelcast.plans.features import BAT_LAGS_CTE, BOTH_LAGS_CTE, _marcel_sql, marcel_at_row_sql
 from panelcast.plans.inputs import BAT_PANEL_CTE, BOTH_PANELS_CTE, PITCH_PANEL_CTE
 from panelcast.functions import round_half_even
-from panelcast.plans.sqltext import clean, rhe, with_ctes
-from panelcast.sources.spring import spring_batting
+from panelcast.plans.sqltext import clean, innings, nan_null, rhe, with_ctes
+from panelcast.sources.spring import spring_batting, spring_pitching
 from panelcast.sources.tables import read_table
 from panelcast.spec import BATTER, PITCHER, PanelSpec
 
@@ -359,6 +359,45 @@ SELECT count(*) AS n, avg(abs(err_model)) AS mae_model, avg(abs(err_last)) AS ma
        avg(abs(err_last)) - avg(abs(err_model)) AS edge FROM se""")
 
 
+def spring_pitching_live_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Spring pitching so far (latest snapshot, at least two innings) against each pitcher's
+    baseline xFIP forecast and last-season value, matched by name; most innings first."""
+    spring = spring_pitching(read_table(spark, root, "spring_pit")).select(
+        "player", "ip", F.col("xfip").alias("spring_xfip"))
+    fc = pitch_forecasts(spark, root).select("player", "playerid", "forecast", "value_last")
+    joined = spring.join(fc, "player", "inner")
+    return (joined.select("player", "playerid", "ip", "spring_xfip", "forecast", "value_last",
+                          round_half_even(F.col("spring_xfip") - F.col("forecast"), 3).alias("err_model"),
+                          round_half_even(F.col("spring_xfip") - F.col("value_last"), 3).alias("err_last"))
+            .orderBy(F.col("ip").desc(), "player", "playerid"))
+
+
+SPRING_PITCHING_ERRORS_CTE = f"""
+fp AS ({_forecast_sql(PITCHER, 'pp')}),
+spw AS (SELECT {clean('name')} AS player, {innings('ip')} AS ip, {nan_null('xfip')} AS spring_xfip
+        FROM spring_pit WHERE snapshot_date = (SELECT max(snapshot_date) FROM spring_pit)),
+spe AS (SELECT s.player, fp.playerid, s.ip, s.spring_xfip, fp.forecast, fp.value_last,
+               {rhe('s.spring_xfip - fp.forecast', 3)} AS err_model, {rhe('s.spring_xfip - fp.value_last', 3)} AS err_last
+        FROM spw s JOIN fp ON fp.player = s.player WHERE s.ip >= 2)"""
+
+SPRING_PITCHING_LIVE_ERRORS_SQL = with_ctes(PITCH_PANEL_CTE, SPRING_PITCHING_ERRORS_CTE,
+                                            select="SELECT * FROM spe ORDER BY ip DESC, player, playerid")
+
+
+def spring_pitching_live_mae(spark: SparkSession, root: str) -> DataFrame:
+    """Mean absolute spring xFIP error of the forecast and of last season's value, and the
+    edge of the forecast over last season's value (positive when the forecast is closer)."""
+    errs = spring_pitching_live_errors(spark, root)
+    return errs.agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs("err_model")).alias("mae_model"),
+                    F.avg(F.abs("err_last")).alias("mae_last")).withColumn(
+        "edge", F.col("mae_last") - F.col("mae_model"))
+
+
+SPRING_PITCHING_LIVE_MAE_SQL = with_ctes(PITCH_PANEL_CTE, SPRING_PITCHING_ERRORS_CTE, select="""
+SELECT count(*) AS n, avg(abs(err_model)) AS mae_model, avg(abs(err_last)) AS mae_last,
+       avg(abs(err_last)) - avg(abs(err_model)) AS edge FROM spe""")
+
+
 def interval_calibration(spark: SparkSession, root: str) -> DataFrame:
     """Per preset, how often the baseline's 80% interval holds the actual value of the newest
     season, with the deviation taken from earlier seasons only: a check that the published
