@@ -322,6 +322,27 @@ m AS (SELECT pat.pattern, c.*, row_number() OVER (PARTITION BY pat.pattern ORDER
 """, select="SELECT pattern, playerid, player, marcel_woba, woba_last FROM m WHERE rn = 1")
 
 
+def pitcher_lookup(spark: SparkSession, root: str, patterns: list[str] | None = None) -> DataFrame:
+    """Answer name patterns with the first matching pitcher's latest baseline xFIP projection
+    and last-season xFIP (smallest playerid among the matches)."""
+    panel = inputs.pitch_panel(spark, root)
+    proj = marcel_projection(panel, PITCHER, keep=["player", "xfip"])
+    newest = proj.select(F.max("target_season")).scalar()
+    cands = proj.filter(F.col("target_season") == newest).select(
+        "playerid", "player", "marcel_xfip", F.col("xfip").alias("xfip_last"))
+    pats = spark.createDataFrame([(p,) for p in (patterns or DEFAULT_PATTERNS)], "pattern string")
+    return reports.entity_lookup(cands, pats)
+
+
+PITCHER_LOOKUP_SQL = with_ctes(PITCH_PANEL_CTE, f"mp AS ({_marcel_targets_sql(PITCHER, 'pp')})", f"""
+c AS (SELECT playerid, player, marcel_xfip, value_last AS xfip_last FROM mp
+      WHERE target_season = (SELECT max(target_season) FROM mp)),
+pat AS (SELECT * FROM (VALUES {_PATTERN_VALUES}) AS t(pattern)),
+m AS (SELECT pat.pattern, c.*, row_number() OVER (PARTITION BY pat.pattern ORDER BY c.playerid) AS rn
+      FROM pat JOIN c ON regexp_matches(lower(c.player), pat.pattern, 'i'))
+""", select="SELECT pattern, playerid, player, marcel_xfip, xfip_last FROM m WHERE rn = 1")
+
+
 def spring_live_errors(spark: SparkSession, root: str) -> DataFrame:
     """Spring batting so far against each player's baseline forecast and last-season value."""
     spring = spring_batting(read_table(spark, root, "spring_bat")).select(
