@@ -11,7 +11,7 @@ from panelcast.operators.baseline import marcel_from_lagged, marcel_projection
 from panelcast.operators.features import drop_warmup
 from panelcast.operators.lags import calendar_lags
 from panelcast.plans import inputs
-from panelcast.plans.features import BAT_LAGS_CTE, BOTH_LAGS_CTE, _marcel_sql, marcel_at_row_sql
+from panelcast.plans.features import BAT_LAGS_CTE, BOTH_LAGS_CTE, PITCH_LAGS_CTE, _marcel_sql, marcel_at_row_sql
 from panelcast.plans.inputs import BAT_PANEL_CTE, BOTH_PANELS_CTE, PITCH_PANEL_CTE
 from panelcast.functions import round_half_even
 from panelcast.plans.sqltext import clean, innings, nan_null, rhe, with_ctes
@@ -279,6 +279,59 @@ FROM t JOIN iv USING (playerid) WHERE t.r <= 50 AND iv.ci_lo80 IS NOT NULL AND i
 ORDER BY t.r LIMIT 30""")
 
 
+# The same reports for pitchers (xFIP, lower is better) --------------------------------------
+
+def pitcher_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """Among the 50 lowest projected pitcher xFIPs, the 10 that move most from last season."""
+    return reports.top_divergence(pitch_forecasts(spark, root), PITCHER, 50, 10)
+
+
+PITCH_FORECAST_CTE = f"fp AS ({_forecast_sql(PITCHER, 'pp')})"
+
+PITCHER_DIVERGENCE_SQL = with_ctes(PITCH_PANEL_CTE, PITCH_FORECAST_CTE, """
+t AS (SELECT * FROM fp ORDER BY forecast ASC NULLS LAST, playerid LIMIT 50)
+""", select="""
+SELECT playerid, player, forecast, value_last, abs(forecast - value_last) AS abs_diff
+FROM t ORDER BY abs_diff DESC NULLS LAST, playerid LIMIT 10""")
+
+
+def pitch_intervals(spark: SparkSession, root: str) -> DataFrame:
+    sigma = ev.residual_sigma(ev.evaluation_rows(eval_frame(spark, root, PITCHER), PITCHER))
+    return ev.with_interval(pitch_forecasts(spark, root), sigma, PITCHER.digits)
+
+
+def pitcher_interval(spark: SparkSession, root: str) -> DataFrame:
+    """80% interval around each pitcher's next-season baseline xFIP from the baseline's own
+    errors over every evaluation row, rounded to two digits."""
+    return pitch_intervals(spark, root).select("playerid", "forecast", "sigma", "ci_lo80", "ci_hi80")
+
+
+PITCH_INTERVAL_CTE = f"""
+pevf AS (SELECT *, {marcel_at_row_sql(PITCHER)} AS marcel_xfip FROM pl),
+pevr AS (SELECT xfip AS actual, marcel_xfip AS pred FROM pevf
+         WHERE ip >= {PITCHER.min_exposure} AND xfip IS NOT NULL AND marcel_xfip IS NOT NULL),
+psg AS (SELECT stddev_pop(actual - pred) AS sigma FROM pevr),
+piv AS (SELECT fp.playerid, fp.forecast, psg.sigma, {rhe('fp.forecast - 1.2815515655 * psg.sigma', 2)} AS ci_lo80,
+               {rhe('fp.forecast + 1.2815515655 * psg.sigma', 2)} AS ci_hi80 FROM fp, psg)"""
+
+PITCHER_INTERVAL_SQL = with_ctes(PITCH_LAGS_CTE, PITCH_FORECAST_CTE, PITCH_INTERVAL_CTE, select="SELECT * FROM piv")
+
+
+def pitcher_interval_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """First 30 of the 50 lowest projected pitcher xFIPs with a complete interval, and bound
+    distances."""
+    return reports.interval_leaderboard(pitch_forecasts(spark, root), pitch_intervals(spark, root), PITCHER)
+
+
+PITCHER_INTERVAL_LEADERBOARD_SQL = with_ctes(PITCH_LAGS_CTE, PITCH_FORECAST_CTE, PITCH_INTERVAL_CTE, """
+t AS (SELECT playerid, forecast, row_number() OVER (ORDER BY forecast ASC NULLS LAST, playerid) AS r FROM fp)
+""", select="""
+SELECT t.playerid, t.forecast, piv.ci_lo80, piv.ci_hi80, greatest(t.forecast - piv.ci_lo80, 0.0) AS down,
+       greatest(piv.ci_hi80 - t.forecast, 0.0) AS up
+FROM t JOIN piv USING (playerid) WHERE t.r <= 50 AND piv.ci_lo80 IS NOT NULL AND piv.ci_hi80 IS NOT NULL
+ORDER BY t.r LIMIT 30""")
+
+
 def baseline_regression_metrics(spark: SparkSession, root: str) -> DataFrame:
     """MAE, MSE, MSLE, median error, R^2 and explained variance of the baseline in the
     evaluation season (the season before the newest)."""
