@@ -1,8 +1,8 @@
-"""Following cumulative spring batting snapshots as they arrive.
+"""Following cumulative spring snapshots (batting or pitching) as they arrive.
 
 The snapshot files are read as a stream.  A stateful aggregation keeps, per
-(player, team), the line with the latest snapshot date (ties: larger PA, then
-larger wOBA) and the set of dates seen; the set is bounded by the number of
+(player, team), the line with the latest snapshot date (ties: larger exposure,
+then larger value) and the set of dates seen; the set is bounded by the number of
 snapshot dates.  Each micro-batch's updated keys are merged into a versioned
 result table: batch ``b`` writes version ``b`` from version ``b - 1`` plus its
 updates, so replaying a batch after a restart rewrites the same version and
@@ -11,23 +11,53 @@ nothing is counted twice.  Progress and state live in the checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelcast.functions import clean_name, nan_to_null
+from panelcast.functions import clean_name, innings_to_decimal, nan_to_null
 
 KEYS = ["player", "team"]
-OUTPUT = ["player", "team", "snapshot_date", "pa", "woba", "snapshots"]
 
 
-def leaders(stream: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class SnapshotLine:
+    """The cumulative line kept per player: an exposure (tie-breaker) and a value."""
+
+    exposure: str
+    exposure_type: str
+    value: str
+
+    def exposure_column(self) -> Column:
+        if self.exposure == "ip":
+            return innings_to_decimal("ip")
+        return F.col(self.exposure)
+
+    @property
+    def output(self) -> list[str]:
+        return [*KEYS, "snapshot_date", self.exposure, self.value, "snapshots"]
+
+    @property
+    def schema(self) -> str:
+        return (f"player string, team string, snapshot_date date, {self.exposure} {self.exposure_type}, "
+                f"{self.value} double, snapshots bigint")
+
+
+# Batting: plate appearances and wOBA; pitching: innings as true decimals and xFIP.
+BATTING = SnapshotLine("pa", "bigint", "woba")
+PITCHING = SnapshotLine("ip", "double", "xfip")
+
+
+def leaders(stream: DataFrame, line: SnapshotLine = BATTING) -> DataFrame:
     """Per (player, team): the latest line and the number of distinct snapshot dates."""
-    rows = stream.select(clean_name("name").alias("player"), "team", "snapshot_date", "pa",
-                         nan_to_null("woba").alias("woba"))
-    agg = rows.groupBy(*KEYS).agg(F.max(F.struct("snapshot_date", "pa", "woba")).alias("latest"),
+    e, v = line.exposure, line.value
+    rows = stream.select(clean_name("name").alias("player"), "team", "snapshot_date",
+                         line.exposure_column().alias(e), nan_to_null(v).alias(v))
+    agg = rows.groupBy(*KEYS).agg(F.max(F.struct("snapshot_date", e, v)).alias("latest"),
                                   F.collect_set("snapshot_date").alias("dates"))
-    return agg.select(*KEYS, "latest.snapshot_date", "latest.pa", "latest.woba",
+    return agg.select(*KEYS, "latest.snapshot_date", f"latest.{e}", f"latest.{v}",
                       F.size("dates").cast("bigint").alias("snapshots"))
 
 
@@ -50,19 +80,18 @@ def versions(spark: SparkSession, sink: str) -> list[tuple[int, str]]:
     return sorted(out)
 
 
-def latest_table(spark: SparkSession, sink: str, schema: str | None = None) -> DataFrame:
+def latest_table(spark: SparkSession, sink: str, line: SnapshotLine = BATTING) -> DataFrame:
     done = versions(spark, sink)
     if not done:
-        return spark.createDataFrame([], schema or "player string, team string, snapshot_date date, "
-                                                     "pa bigint, woba double, snapshots bigint")
+        return spark.createDataFrame([], line.schema)
     return spark.read.parquet(done[-1][1])
 
 
-def _merge_into(sink: str):
+def _merge_into(sink: str, line: SnapshotLine):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         earlier = [path for v, path in versions(spark, sink) if v < batch_id]
-        updates = batch.select(*OUTPUT)
+        updates = batch.select(*line.output)
         if earlier:
             kept = spark.read.parquet(earlier[-1]).join(updates.select(*KEYS), KEYS, "left_anti")
             updates = kept.unionByName(updates)
@@ -71,7 +100,8 @@ def _merge_into(sink: str):
 
 
 def start(spark: SparkSession, source: str, checkpoint: str, sink: str,
-          max_files_per_trigger: int | None = None, file_glob: str | None = None) -> StreamingQuery:
+          max_files_per_trigger: int | None = None, file_glob: str | None = None,
+          line: SnapshotLine = BATTING) -> StreamingQuery:
     """Process every snapshot file available under the folder ``source`` (then stop) into
     ``sink``; ``file_glob`` restricts the files read within the folder."""
     reader = spark.readStream
@@ -82,8 +112,8 @@ def start(spark: SparkSession, source: str, checkpoint: str, sink: str,
     reader = reader.schema(batch_reader.parquet(source).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (leaders(reader.parquet(source)).writeStream.outputMode("update")
-             .foreachBatch(_merge_into(sink))
+    query = (leaders(reader.parquet(source), line).writeStream.outputMode("update")
+             .foreachBatch(_merge_into(sink, line))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
@@ -91,10 +121,10 @@ def start(spark: SparkSession, source: str, checkpoint: str, sink: str,
 
 
 def run(spark: SparkSession, source: str, checkpoint: str, sink: str,
-        file_glob: str | None = None) -> DataFrame:
+        file_glob: str | None = None, line: SnapshotLine = BATTING) -> DataFrame:
     """Run the stream to the end of the available input and return the current result."""
-    query = start(spark, source, checkpoint, sink, file_glob=file_glob)
+    query = start(spark, source, checkpoint, sink, file_glob=file_glob, line=line)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    return latest_table(spark, sink)
+    return latest_table(spark, sink, line)

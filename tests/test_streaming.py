@@ -27,3 +27,24 @@ def test_restart_does_not_double_count(spark, tmp_path):
     _land(spark, [(d3, "Al Roe", "BBB", 20, .400)], str(src))
     third = {r.player: r for r in spring_leaders.run(spark, str(src), ck, sink).collect()}
     assert third["Al Roe"].snapshots == 2 and third["Al Roe"].pa == 20 and third["Sam Doe"].snapshots == 2
+
+
+def test_pitching_line_restarts_with_decimal_innings(spark, tmp_path):
+    # Invented pitchers for the test; innings in baseball notation (.1 is one out).
+    schema = "snapshot_date date, name string, team string, ip double, xfip double"
+    d1, d2 = dt.date(2026, 2, 24), dt.date(2026, 3, 3)
+    src = tmp_path / "src"
+
+    def land(rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(src))
+
+    land([(d1, "Ed Poe", "AAA", 2.1, 3.9), (d1, "Lu Ray", "BBB", 4.2, float("nan"))])
+    ck, sink = str(tmp_path / "ck"), str(tmp_path / "sink")
+    line = spring_leaders.PITCHING
+    first = {r.player: r for r in spring_leaders.run(spark, str(src), ck, sink, line=line).collect()}
+    assert abs(first["Ed Poe"].ip - (2 + 1 / 3)) < 1e-12 and first["Lu Ray"].xfip is None
+    land([(d2, "Ed Poe", "AAA", 5.0, 4.1)])
+    second = {r.player: r for r in spring_leaders.run(spark, str(src), ck, sink, line=line).collect()}
+    again = {r.player: r for r in spring_leaders.run(spark, str(src), ck, sink, line=line).collect()}
+    assert second == again
+    assert second["Ed Poe"].ip == 5.0 and second["Ed Poe"].snapshots == 2 and second["Lu Ray"].snapshots == 1
