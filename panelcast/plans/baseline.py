@@ -335,9 +335,12 @@ ORDER BY t.r LIMIT 30""")
 def baseline_regression_metrics(spark: SparkSession, root: str) -> DataFrame:
     """MAE, MSE, MSLE, median error, R^2 and explained variance of the baseline in the
     evaluation season (the season before the newest)."""
-    frame = bat_eval_frame(spark, root)
-    newest = frame.select(F.max("season")).scalar()
-    rows = ev.evaluation_rows(frame, BATTER).filter(F.col("season") == newest - 1)
+    return eval_season_metrics(eval_frame(spark, root, BATTER), BATTER)
+
+
+def eval_season_metrics(frame: DataFrame, spec: PanelSpec) -> DataFrame:
+    newest = frame.select(F.max(spec.period)).scalar()
+    rows = ev.evaluation_rows(frame, spec).filter(F.col(spec.period) == newest - 1)
     # One season's errors: written once, then read by the metrics and the median passes.
     rows = rows.select("actual", "pred", F.abs(F.col("actual") - F.col("pred")).alias("_abs_err"))
     rows = rows.checkpoint(eager=True)
@@ -354,6 +357,25 @@ SELECT count(*) AS n, avg(abs(actual - pred)) AS mae, avg((actual - pred) * (act
 FROM r""")
 
 
+def pitcher_regression_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """MAE, MSE, MSLE, median error, R^2 and explained variance of the pitcher baseline (xFIP)
+    in the evaluation season (the season before the newest)."""
+    return eval_season_metrics(eval_frame(spark, root, PITCHER), PITCHER)
+
+
+PITCHER_REGRESSION_METRICS_SQL = with_ctes(PITCH_LAGS_CTE, f"""
+pevf AS (SELECT *, {marcel_at_row_sql(PITCHER)} AS marcel_xfip FROM pl),
+r AS (SELECT xfip AS actual, marcel_xfip AS pred FROM pevf
+      WHERE ip >= {PITCHER.min_exposure} AND xfip IS NOT NULL AND marcel_xfip IS NOT NULL
+        AND season = (SELECT max(season) FROM pp) - 1)
+""", select="""
+SELECT count(*) AS n, avg(abs(actual - pred)) AS mae, avg((actual - pred) * (actual - pred)) AS mse,
+       avg(pow(ln(1 + actual) - ln(1 + pred), 2)) AS msle, median(abs(actual - pred)) AS median_ae,
+       1 - sum((actual - pred) * (actual - pred)) / (var_pop(actual) * count(*)) AS r2,
+       1 - var_pop(actual - pred) / var_pop(actual) AS explained_variance
+FROM r""")
+
+
 def player_lookup(spark: SparkSession, root: str, patterns: list[str] | None = None) -> DataFrame:
     """Answer name patterns with the first matching batter's latest baseline projection."""
     panel = inputs.bat_panel(spark, root)
