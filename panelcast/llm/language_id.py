@@ -74,7 +74,7 @@ def train(labelled: DataFrame, documents_per_language: int = 4000, max_words: in
             F.sequence(F.lit(1), F.length(padded) - (k - 1)), lambda i, k=k: F.substring(padded, i, F.lit(k))))
         .otherwise(F.array().cast("array<string>")) for k in range(1, longest_gram + 1)]))
     gram_rows, gram_scores = _scores(
-        words.select("lang", "n", F.explode(grams).alias("gram")).groupBy("lang", "gram").agg(F.sum("n").alias("n")),
+        words.select("lang", "n", F.explode(grams).alias("gram")).where("gram != ' '").groupBy("lang", "gram").agg(F.sum("n").alias("n")),
         "gram", languages, max_grams)
     words.unpersist()
     return LanguageModel(languages, word_rows, word_scores, gram_rows, gram_scores, longest_gram)
