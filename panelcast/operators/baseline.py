@@ -52,25 +52,58 @@ def lag_count(present: list[Column]) -> Column:
     return out
 
 
-def marcel_from_lagged(frame: DataFrame, spec: PanelSpec, out_col: str) -> DataFrame:
+def panel_seasons(panel: DataFrame, spec: PanelSpec) -> Column:
+    """The distinct periods of the whole panel, as one array."""
+    return panel.select(F.collect_set(spec.period)).scalar()
+
+
+def marcel_from_lagged(frame: DataFrame, spec: PanelSpec, out_col: str, seasons: Column | None = None) -> DataFrame:
     """Projection for each frame row's own period from its calendar lags ``_y1.._y3``.
 
-    The projection exists only when the row at t-1 exists (targets are the
-    periods after a panel row).
+    Targets are the periods that follow one of ``seasons``, whoever has a row there; without
+    ``seasons`` only rows with a row of their own at t-1 get a projection.
     """
     present = [F.col(f"has_y{k}") for k in (1, 2, 3)]
     target = [F.col(f"{spec.target}_y{k}") for k in (1, 2, 3)]
     exposure = [F.col(f"{spec.exposure}_y{k}") for k in (1, 2, 3)]
     proj = marcel_expr(present, target, exposure, F.col(f"{spec.age}_y1"), spec)
-    return frame.withColumn(out_col, F.when(F.col("has_y1"), proj))
+    is_target = F.col("has_y1")
+    if seasons is not None:
+        is_target = is_target | F.array_contains(seasons, F.col(spec.period) - 1)
+    return frame.withColumn(out_col, F.when(is_target, proj))
+
+
+def marcel_projection(panel: DataFrame, spec: PanelSpec, latest: list[str] | None = None) -> DataFrame:
+    """Projection for every season t that follows a season of the panel.
+
+    An entity needs any row at t-1 to t-3, not one at t-1.  Each row is handed to its three
+    targets and grouped there.  Output: (entity, target_season, marcel_<target>, n_lags) plus
+    ``latest`` columns from the entity's newest row before t.
+    """
+    ent, per = spec.entity, spec.period
+    latest = latest or []
+    row = F.struct(F.col(spec.target).alias("t"), F.col(spec.exposure).alias("e"), F.col(spec.age).alias("age"))
+    handed = panel.select(ent, per, row.alias("_row"), F.struct(F.lit(0), *latest).alias("_latest"),
+                          F.explode(F.array(*[F.lit(k) for k in (1, 2, 3)])).alias("_k"))
+    grouped = (
+        handed.groupBy(ent, (F.col(per) + F.col("_k")).alias("target_season"))
+        .agg(*[F.max(F.when(F.col("_k") == k, F.col("_row"))).alias(f"_l{k}") for k in (1, 2, 3)],
+             F.max_by("_latest", per).alias("_latest"))
+        .filter(F.array_contains(panel_seasons(panel, spec), F.col("target_season") - 1)))
+    present = [F.col(f"_l{k}").isNotNull() for k in (1, 2, 3)]
+    target = [F.col(f"_l{k}.t") for k in (1, 2, 3)]
+    exposure = [F.col(f"_l{k}.e") for k in (1, 2, 3)]
+    return grouped.select(
+        ent, "target_season",
+        marcel_expr(present, target, exposure, F.col("_l1.age"), spec).alias(f"marcel_{spec.target}"),
+        lag_count(present).alias("n_lags"), *[F.col(f"_latest.{c}") for c in latest])
 
 
-def marcel_projection(panel: DataFrame, spec: PanelSpec, keep: list[str] | None = None) -> DataFrame:
-    """Projection for every target season t = s + 1 after a panel season s.
+def marcel_after_rows(panel: DataFrame, spec: PanelSpec, keep: list[str] | None = None) -> DataFrame:
+    """For every panel row at s, the projection for s + 1 with ``keep`` columns of that row.
 
-    The lags of target s + 1 are the row at s itself and the rows at s - 1 and
-    s - 2, so one window pass over the panel gives every target.
-    Output: (entity, target_season, marcel_<target>, n_lags) plus ``keep`` columns of the row at s.
+    The lags of target s + 1 are the row itself and the rows at s - 1 and s - 2, so one window
+    pass gives them all.
     """
     ent, per = spec.entity, spec.period
     keep = [c for c in (keep or []) if c not in (ent, per, spec.age)]
@@ -86,4 +119,4 @@ def marcel_projection(panel: DataFrame, spec: PanelSpec, keep: list[str] | None
     return lagged.select(
         F.col(ent), (F.col(per) + 1).alias("target_season"),
         marcel_expr(present, target, exposure, F.col(spec.age), spec).alias(f"marcel_{spec.target}"),
-        lag_count(present).alias("n_lags"), *[F.col(c) for c in keep], F.col(per), F.col(spec.age))
+        *[F.col(c) for c in keep], F.col(per), F.col(spec.age))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions import nan_to_null, round_half_even
-from panelcast.operators.baseline import marcel_from_lagged
+from panelcast.operators.baseline import marcel_from_lagged, panel_seasons
 from panelcast.operators.lags import calendar_lags
 from panelcast.spec import BATTER, PanelSpec
 
@@ -194,15 +194,16 @@ def eval_flag(frame: DataFrame, panel: DataFrame, period: str = "season") -> Dat
 
 # Frames ------------------------------------------------------------------------------
 
-def feature_columns(frame: DataFrame, spec: PanelSpec) -> DataFrame:
-    """Every derived feature of a lagged frame, and the baseline for the row's period."""
+def feature_columns(frame: DataFrame, spec: PanelSpec, seasons: Column | None = None) -> DataFrame:
+    """Every derived feature of a lagged frame, and the baseline for the row's period (see
+    :func:`panelcast.operators.baseline.marcel_from_lagged` for ``seasons``)."""
     out = lag_deltas(frame, spec)
     out = age_exposure_features(out, spec)
     out = gap_interactions(out, spec)
     out = team_changed(out, spec)
     if spec.kind == "pitch":
         out = games_change_rate(out)
-    return marcel_from_lagged(out, spec, f"marcel_{spec.target}")
+    return marcel_from_lagged(out, spec, f"marcel_{spec.target}", seasons)
 
 
 def training_frame(panel: DataFrame, park_index: DataFrame, spec: PanelSpec) -> DataFrame:
@@ -211,7 +212,7 @@ def training_frame(panel: DataFrame, park_index: DataFrame, spec: PanelSpec) ->
     Entities without history stay, with NULL lags and a NULL baseline.
     """
     lagged = lagged_panel(panel, spec)
-    framed = park_factor_lookup(feature_columns(lagged, spec), park_index, spec)
+    framed = park_factor_lookup(feature_columns(lagged, spec, panel_seasons(panel, spec)), park_index, spec)
     framed = framed.withColumn("label", F.col(spec.target))
     return eligible_rows(framed, panel, spec)
 

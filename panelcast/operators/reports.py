@@ -94,19 +94,19 @@ def coverage(panel: DataFrame, measures: dict[str, str], entity: str = "playerid
     return panel.groupBy(period).agg(*aggs).orderBy(period)
 
 
-def entity_lookup(candidates: DataFrame, patterns: DataFrame, entity: str = "playerid",
+def entity_lookup(candidates: DataFrame, patterns: list[str], entity: str = "playerid",
                   name: str = "player") -> DataFrame:
     """Per pattern, the candidate with the smallest key whose lower-cased name matches it.
 
-    The pattern list is small and broadcast; each candidate partition is matched
-    against it, and the winners combine map-side per pattern.
+    One pass over the candidates with one aggregate per pattern; a pattern without a match
+    gives no row.
     """
-    pats = F.broadcast(patterns.select(F.col("pattern")))
-    cond = F.regexp_like(F.lower(F.col(name)), F.concat(F.lit("(?i)"), F.col("pattern")))
-    matched = candidates.join(pats, cond, "inner")
-    cols = [c for c in candidates.columns if c != entity]
-    best = matched.groupBy("pattern").agg(F.min_by(F.struct(entity, *cols), F.col(entity)).alias("_b"))
-    return best.select("pattern", *[F.col(f"_b.{c}").alias(c) for c in [entity, *cols]])
+    low, row = F.lower(F.col(name)), F.struct(entity, *[c for c in candidates.columns if c != entity])
+    distinct = list(dict.fromkeys(patterns))
+    found = candidates.agg(*[
+        F.min_by(row, F.when(low.rlike(f"(?i){p}"), F.col(entity))).alias(f"p{i}") for i, p in enumerate(distinct)])
+    each = F.array(*[F.struct(F.lit(p).alias("pattern"), F.col(f"p{i}").alias("best")) for i, p in enumerate(distinct)])
+    return found.select(F.inline(each)).filter(F.col("best").isNotNull()).select("pattern", "best.*")
 
 
 def nan_audit(tables: dict[str, DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import evaluate as ev
 from panelcast.operators import reports
-from panelcast.operators.baseline import marcel_from_lagged, marcel_projection
+from panelcast.operators.baseline import marcel_after_rows, marcel_from_lagged, marcel_projection, panel_seasons
 from panelcast.operators.features import drop_warmup
 from panelcast.operators.lags import calendar_lags
 from panelcast.plans import inputs
@@ -27,22 +27,34 @@ DEFAULT_PATTERNS = ["^b", "ai", "ck$", "jr\\.", "^zz"]
 
 
 def marcel_table(panel: DataFrame, spec: PanelSpec) -> DataFrame:
-    return marcel_projection(panel, spec).select(spec.entity, "target_season", f"marcel_{spec.target}",
-                                                 F.col("n_lags").cast("int"))
+    return marcel_projection(panel, spec).withColumn("n_lags", F.col("n_lags").cast("int"))
 
 
 def marcel_batter_projection(spark: SparkSession, root: str) -> DataFrame:
-    """Shrinkage projection of each batter's wOBA for every season after a panel season."""
+    """Shrinkage projection of each batter's wOBA for every season with a row in the three before."""
     return marcel_table(inputs.bat_panel(spark, root), BATTER)
 
 
 def _marcel_targets_sql(spec: PanelSpec, src: str) -> str:
+    """Every player and season t after a panel season with one of the player's rows at t-1 to t-3."""
+    t, e = spec.target, spec.exposure
+    lags = [(f"l{k}.playerid IS NOT NULL", f"l{k}.{t}", f"l{k}.{e}") for k in (1, 2, 3)]
+    joins = "\n".join(f"LEFT JOIN {src} l{k} ON l{k}.playerid = q.playerid AND l{k}.season = q.t - {k}" for k in (1, 2, 3))
+    return f"""
+SELECT q.playerid, q.t AS target_season, {_marcel_sql(spec, lags, 'l1.age')} AS marcel_{t},
+       ({' + '.join(f'(l{k}.playerid IS NOT NULL)::INT' for k in (1, 2, 3))})::INT AS n_lags
+FROM (SELECT DISTINCT p.playerid, s.t FROM {src} p JOIN (SELECT DISTINCT season + 1 AS t FROM {src}) s
+      ON p.season BETWEEN s.t - 3 AND s.t - 1) q
+{joins}"""
+
+
+def _marcel_after_rows_sql(spec: PanelSpec, src: str) -> str:
+    """For every row, the projection for the season after it."""
     t, e = spec.target, spec.exposure
     lags = [("true", f"p.{t}", f"p.{e}"), ("l1.playerid IS NOT NULL", f"l1.{t}", f"l1.{e}"),
             ("l2.playerid IS NOT NULL", f"l2.{t}", f"l2.{e}")]
     return f"""
 SELECT p.playerid, p.season + 1 AS target_season, {_marcel_sql(spec, lags, 'p.age')} AS marcel_{t},
-       (1 + (l1.playerid IS NOT NULL)::INT + (l2.playerid IS NOT NULL)::INT)::INT AS n_lags,
        p.player, p.team, p.age, p.season, p.{t} AS value_last
 FROM {src} p LEFT JOIN {src} l1 ON l1.playerid = p.playerid AND l1.season = p.season - 1
              LEFT JOIN {src} l2 ON l2.playerid = p.playerid AND l2.season = p.season - 2"""
@@ -53,7 +65,7 @@ MARCEL_BATTER_PROJECTION_SQL = with_ctes(BAT_PANEL_CTE, f"mb AS ({_marcel_target
 
 
 def marcel_pitcher_projection(spark: SparkSession, root: str) -> DataFrame:
-    """Shrinkage projection of each pitcher's xFIP for every season after a panel season."""
+    """Shrinkage projection of each pitcher's xFIP for every season with a row in the three before."""
     return marcel_table(inputs.pitch_panel(spark, root), PITCHER)
 
 
@@ -69,7 +81,7 @@ def forecast_table(panel: DataFrame, spec: PanelSpec) -> DataFrame:
     """
     newest = panel.select(F.max(spec.period)).scalar()
     recent = panel.filter(F.col(spec.period) >= newest - 2)
-    proj = marcel_projection(recent, spec, keep=[spec.name, spec.group, spec.target])
+    proj = marcel_after_rows(recent, spec, keep=[spec.name, spec.group, spec.target])
     current = proj.filter(F.col(spec.period) == newest)
     forecast = F.coalesce(F.col(f"marcel_{spec.target}"), F.lit(spec.prior_mean))
     return current.select(F.lit(spec.kind).alias("kind"), spec.entity, spec.name, spec.group, spec.age,
@@ -95,7 +107,7 @@ def _forecast_sql(spec: PanelSpec, src: str) -> str:
     return f"""
 SELECT '{spec.kind}' AS kind, playerid, player, team, age, season AS season_last, target_season AS pred_year,
        coalesce(marcel_{spec.target}, {spec.prior_mean}::DOUBLE) AS forecast, value_last
-FROM ({_marcel_targets_sql(spec, src)}) WHERE season = (SELECT max(season) FROM {src})"""
+FROM ({_marcel_after_rows_sql(spec, src)}) WHERE season = (SELECT max(season) FROM {src})"""
 
 
 FORECASTS_CTE = f"fb AS ({_forecast_sql(BATTER, 'bp')}),\nfp AS ({_forecast_sql(PITCHER, 'pp')})"
@@ -146,14 +158,14 @@ FROM t ORDER BY abs_diff DESC NULLS LAST, playerid LIMIT 10""")
 
 def bat_eval_frame(spark: SparkSession, root: str) -> DataFrame:
     """Batter panel rows with their baseline for their own season and last season's value."""
-    lagged = calendar_lags(inputs.bat_panel(spark, root), ["woba", "pa", "age"])
-    return marcel_from_lagged(lagged, BATTER, "marcel_woba")
+    return eval_frame(spark, root, BATTER)
 
 
 def eval_frame(spark: SparkSession, root: str, spec: PanelSpec) -> DataFrame:
     """Panel rows of either preset with their baseline for their own season."""
-    lagged = calendar_lags(inputs.panel_for(spark, root, spec.kind), [spec.target, spec.exposure, spec.age])
-    return marcel_from_lagged(lagged, spec, f"marcel_{spec.target}")
+    panel = inputs.panel_for(spark, root, spec.kind)
+    lagged = calendar_lags(panel, [spec.target, spec.exposure, spec.age])
+    return marcel_from_lagged(lagged, spec, f"marcel_{spec.target}", panel_seasons(panel, spec))
 
 
 def bat_eval_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -376,20 +388,29 @@ SELECT count(*) AS n, avg(abs(actual - pred)) AS mae, avg((actual - pred) * (act
 FROM r""")
 
 
+def lookup(spark: SparkSession, root: str, spec: PanelSpec, patterns: list[str]) -> DataFrame:
+    """Per pattern, the first matching player among those with a projection for next season."""
+    panel = inputs.panel_for(spark, root, spec.kind)
+    newest = panel.select(F.max(spec.period)).scalar()
+    recent = panel.filter(F.col(spec.period) >= newest - 2)
+    proj = marcel_projection(recent, spec, latest=[spec.name, spec.target]).filter(F.col("target_season") == newest + 1)
+    cands = proj.select(spec.entity, spec.name, f"marcel_{spec.target}", F.col(spec.target).alias(f"{spec.target}_last"))
+    return reports.entity_lookup(cands, patterns)
+
+
 def player_lookup(spark: SparkSession, root: str, patterns: list[str] | None = None) -> DataFrame:
-    """Answer name patterns with the first matching batter's latest baseline projection."""
-    panel = inputs.bat_panel(spark, root)
-    proj = marcel_projection(panel, BATTER, keep=["player", "woba"])
-    newest = proj.select(F.max("target_season")).scalar()
-    cands = proj.filter(F.col("target_season") == newest).select(
-        "playerid", "player", "marcel_woba", F.col("woba").alias("woba_last"))
-    pats = spark.createDataFrame([(p,) for p in (patterns or DEFAULT_PATTERNS)], "pattern string")
-    return reports.entity_lookup(cands, pats)
+    """Answer name patterns with the first matching batter's latest baseline projection, and the
+    wOBA of the batter's latest season."""
+    return lookup(spark, root, BATTER, patterns or DEFAULT_PATTERNS)
+
+
+def _latest_sql(src: str) -> str:
+    return f"SELECT * FROM {src} QUALIFY row_number() OVER (PARTITION BY playerid ORDER BY season DESC) = 1"
 
 
 _PATTERN_VALUES = ", ".join("('" + p.replace("'", "''") + "')" for p in DEFAULT_PATTERNS)
 PLAYER_LOOKUP_SQL = with_ctes(BAT_PANEL_CTE, f"mb AS ({_marcel_targets_sql(BATTER, 'bp')})", f"""
-c AS (SELECT playerid, player, marcel_woba, value_last AS woba_last FROM mb
+c AS (SELECT playerid, l.player, marcel_woba, l.woba AS woba_last FROM mb JOIN ({_latest_sql('bp')}) l USING (playerid)
       WHERE target_season = (SELECT max(target_season) FROM mb)),
 pat AS (SELECT * FROM (VALUES {_PATTERN_VALUES}) AS t(pattern)),
 m AS (SELECT pat.pattern, c.*, row_number() OVER (PARTITION BY pat.pattern ORDER BY c.playerid) AS rn
@@ -398,19 +419,13 @@ m AS (SELECT pat.pattern, c.*, row_number() OVER (PARTITION BY pat.pattern ORDER
 
 
 def pitcher_lookup(spark: SparkSession, root: str, patterns: list[str] | None = None) -> DataFrame:
-    """Answer name patterns with the first matching pitcher's latest baseline xFIP projection
-    and last-season xFIP (smallest playerid among the matches)."""
-    panel = inputs.pitch_panel(spark, root)
-    proj = marcel_projection(panel, PITCHER, keep=["player", "xfip"])
-    newest = proj.select(F.max("target_season")).scalar()
-    cands = proj.filter(F.col("target_season") == newest).select(
-        "playerid", "player", "marcel_xfip", F.col("xfip").alias("xfip_last"))
-    pats = spark.createDataFrame([(p,) for p in (patterns or DEFAULT_PATTERNS)], "pattern string")
-    return reports.entity_lookup(cands, pats)
+    """Answer name patterns with the first matching pitcher's latest baseline xFIP projection and
+    latest xFIP (smallest playerid among the matches)."""
+    return lookup(spark, root, PITCHER, patterns or DEFAULT_PATTERNS)
 
 
 PITCHER_LOOKUP_SQL = with_ctes(PITCH_PANEL_CTE, f"mp AS ({_marcel_targets_sql(PITCHER, 'pp')})", f"""
-c AS (SELECT playerid, player, marcel_xfip, value_last AS xfip_last FROM mp
+c AS (SELECT playerid, l.player, marcel_xfip, l.xfip AS xfip_last FROM mp JOIN ({_latest_sql('pp')}) l USING (playerid)
       WHERE target_season = (SELECT max(target_season) FROM mp)),
 pat AS (SELECT * FROM (VALUES {_PATTERN_VALUES}) AS t(pattern)),
 m AS (SELECT pat.pattern, c.*, row_number() OVER (PARTITION BY pat.pattern ORDER BY c.playerid) AS rn

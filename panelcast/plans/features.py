@@ -49,9 +49,10 @@ def _marcel_sql(spec: PanelSpec, lags: list[tuple[str, str, str]], age: str) ->
 
 
 def marcel_at_row_sql(spec: PanelSpec) -> str:
-    """Baseline for the row's own period from its lags; requires the row at t-1."""
+    """Baseline for the row's own period from its lags, if any player has a row at t-1."""
     lags = [(f"has_y{k}", f"{spec.target}_y{k}", f"{spec.exposure}_y{k}") for k in (1, 2, 3)]
-    return f"CASE WHEN has_y1 THEN {_marcel_sql(spec, lags, 'age_y1')} END"
+    panel = "bp" if spec.kind == "bat" else "pp"
+    return f"CASE WHEN season - 1 IN (SELECT season FROM {panel}) THEN {_marcel_sql(spec, lags, 'age_y1')} END"
 
 
 def lag_deltas(spark: SparkSession, root: str) -> DataFrame:
@@ -174,10 +175,12 @@ def training_frame_batters(spark: SparkSession, root: str) -> DataFrame:
 def _frame_sql(spec: PanelSpec, lag_cte: str, src: str, select: str) -> str:
     mx = marcel_at_row_sql(spec)
     return with_ctes(lag_cte, _PARK, f"""
-f AS (SELECT b.*, {mx} AS marcel_{spec.target}, k.pf AS park_factor,
+m AS (SELECT playerid, season, {mx} AS mx FROM {src}),
+f AS (SELECT b.*, m.mx AS marcel_{spec.target}, k.pf AS park_factor,
              CASE WHEN has_y1 AND has_y2 AND team_y1 IS NOT NULL AND team_y2 IS NOT NULL AND team_y1 <> team_y2
                   THEN 1 ELSE 0 END AS team_changed
-      FROM {src} b LEFT JOIN park k ON k.team = CASE WHEN b.has_y1 THEN trim(b.team_y1) END AND k.season = b.season - 1),
+      FROM {src} b JOIN m USING (playerid, season)
+      LEFT JOIN park k ON k.team = CASE WHEN b.has_y1 THEN trim(b.team_y1) END AND k.season = b.season - 1),
 w AS (SELECT season FROM (SELECT season, dense_rank() OVER (ORDER BY season) AS r
                            FROM (SELECT DISTINCT season FROM {src})) WHERE r <= {spec.warmup})
 """, select=select)

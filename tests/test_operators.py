@@ -10,7 +10,7 @@ from panelcast.operators import evaluate as ev
 from panelcast.operators import features as fx
 from panelcast.operators import models as ml
 from panelcast.operators import reports
-from panelcast.operators.baseline import marcel_expr, marcel_from_lagged, marcel_projection
+from panelcast.operators.baseline import marcel_expr, marcel_from_lagged, marcel_projection, panel_seasons
 from panelcast.operators.lags import calendar_lags, row_lags
 from panelcast.operators.panel import batter_panel, mix_profile
 from panelcast.operators.revisions import current_state, merge_arrivals
@@ -59,11 +59,23 @@ def test_marcel_without_row_at_t_minus_1_defaults_age(spark):
     assert row["m"] == pytest.approx(0.335)
 
 
-def test_frame_baseline_needs_row_at_t_minus_1(spark):
-    df = spark.createDataFrame([(1, 2022, .400, 300, 30), (1, 2024, .300, 300, 32)], PANEL)
+def test_marcel_after_a_gap(spark):
+    """Player 1 sat out 2023, which player 2 did not; nobody played in 2020, so 2021 is no target."""
+    rows = [(1, 2022, .400, 300, 30), (1, 2024, .300, 300, 32), (2, 2023, .300, 300, 25), (2, 2019, .300, 300, 21)]
+    df = spark.createDataFrame(rows, PANEL)
+    table = {(r.playerid, r.target_season): (r.marcel_woba, r.n_lags) for r in marcel_projection(df, BATTER).collect()}
+    assert table[1, 2024] == (pytest.approx(0.335), 1)
+    assert {t for _, t in table} == {2020, 2023, 2024, 2025}
     lagged = calendar_lags(df, ["woba", "pa", "age"])
-    row = marcel_from_lagged(lagged, BATTER, "m").filter("season = 2024").first()
-    assert row["m"] is None
+    at_row = {(r.playerid, r.season): r.m for r in marcel_from_lagged(lagged, BATTER, "m", panel_seasons(df, BATTER)).collect()}
+    assert at_row == {k: table.get(k, (None,))[0] for k in at_row}
+    assert at_row[1, 2024] == pytest.approx(0.335)
+
+
+def test_lookup_takes_the_smallest_matching_key(spark):
+    players = spark.createDataFrame([(3, "Ann Bell", .3), (1, "Bo Bell", .2), (2, None, .1)], "playerid long, player string, m double")
+    got = {r.pattern: (r.playerid, r.player, r.m) for r in reports.entity_lookup(players, ["^ANN", "bell$", "^zz", "bell$"]).collect()}
+    assert got == {"^ANN": (3, "Ann Bell", .3), "bell$": (1, "Bo Bell", .2)}
 
 
 def test_calendar_and_row_lags(spark):
