@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -80,48 +81,58 @@ def train(labelled: DataFrame, documents_per_language: int = 4000, max_words: in
     return LanguageModel(languages, word_rows, word_scores, gram_rows, gram_scores, longest_gram)
 
 
-class _Scorer(dict):
-    """Row numbers of words in one score table; unseen words get a row when first looked up."""
+class _Scorer:
+    """Scores of words in one table; unseen words get a row of it when they first occur."""
 
     SPARE = 200_000
 
     def __init__(self, model: LanguageModel):
-        super().__init__(zip(model.words, range(len(model.words))))
         self.model, self.known = model, len(model.words)
+        self.rows = dict(zip(model.words, range(self.known)))
         self.grams = dict(zip(model.grams, range(len(model.grams))))
-        self.table = np.vstack([model.word_scores, np.zeros((self.SPARE, len(model.languages)), "float32")])
+        none = np.zeros((1, len(model.languages)), "float32")
+        self.gram_scores = np.vstack([model.gram_scores, none])
+        self.table = np.vstack([model.word_scores, np.repeat(none, self.SPARE, axis=0)])
 
-    def __missing__(self, word: str) -> int:
-        row = len(self)
-        if row == len(self.table):
-            self.table = np.vstack([self.table, np.zeros((self.SPARE, self.table.shape[1]), "float32")])
-        padded = f" {word} "
+    def _longest_grams(self, word: str) -> list[int]:
+        """Rows of the longest known n-grams in ``word``; the last row, all zero, if there are none."""
+        padded, get = f" {word} ", self.grams.get
         for k in range(min(self.model.longest_gram, len(padded)), 0, -1):
-            found = [g for i in range(len(padded) - k + 1) if (g := self.grams.get(padded[i:i + k])) is not None]
+            found = [g for i in range(len(padded) - k + 1) if (g := get(padded[i:i + k])) is not None]
             if found:
-                self.table[row] = self.model.gram_scores[found].mean(axis=0)
-                break
-        else:
-            self.table[row] = 0
-        self[word] = row
-        return row
-
-    def forget(self) -> None:
-        """Drop the unseen words once they fill the spare rows, so memory stays bounded."""
-        if len(self) > self.known + self.SPARE:
-            for word in list(self)[self.known:]:
-                del self[word]
-            self.table = self.table[: self.known + self.SPARE]
-
-    def best(self, text: str | None) -> tuple[str, float]:
-        words = _WORD.findall(text.lower()) if text else []
-        if not words or not self.model.languages:
-            return UNDETERMINED, 0.0
-        self.forget()
-        rows = [self[w] for w in words]
-        total = self.table[rows].sum(axis=0, dtype=float)
-        odds = np.exp(total - total.max())
-        return self.model.languages[int(total.argmax())], float(1 / odds.sum())
+                return found
+        return [len(self.grams)]
+
+    def learn(self, words: set[str]) -> None:
+        """Score the unseen of ``words``.  Earlier unseen ones go when the spare rows are full."""
+        new = words.difference(self.rows)
+        if len(self.rows) + len(new) > len(self.table):
+            self.rows = dict(zip(self.model.words, range(self.known)))
+            new = words.difference(self.rows)
+            if self.known + len(new) > len(self.table):
+                self.table = np.vstack([self.table[:self.known], np.zeros((len(new), self.table.shape[1]), "float32")])
+        if new:
+            found = [self._longest_grams(w) for w in new]
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            sums = np.add.reduceat(self.gram_scores[list(chain.from_iterable(found))], np.cumsum(sizes) - sizes)
+            first = len(self.rows)
+            self.table[first:first + len(new)] = sums / sizes[:, None]
+            self.rows.update(zip(new, range(first, first + len(new))))
+
+    def best(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """The likeliest language of each text and its probability."""
+        split = [_WORD.findall(x.lower()) if x and self.model.languages else [] for x in texts]
+        self.learn(set().union(*split))
+        out, row = [], self.rows.__getitem__
+        for words in split:
+            if not words:
+                out.append((UNDETERMINED, 0.0))
+                continue
+            rows = list(map(row, words))
+            total = sum(self.table[rows[i:i + 65536]].sum(axis=0, dtype=float) for i in range(0, len(rows), 65536))
+            odds = np.exp(total - total.max())
+            out.append((self.model.languages[int(total.argmax())], float(1 / odds.sum())))
+        return out
 
 
 def identify(text: Column, model: LanguageModel, spark) -> Column:
@@ -135,7 +146,7 @@ def identify(text: Column, model: LanguageModel, spark) -> Column:
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = _Scorer(shared.value)
         for texts in batches:
-            found = [scorer.best(x.as_py()) for x in texts]
+            found = [x for i in range(0, len(texts), 128) for x in scorer.best(texts.slice(i, 128).to_pylist())]
             yield pa.StructArray.from_arrays(
                 [pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())],
                 ["lang", "score"])

@@ -38,7 +38,7 @@ def test_unseen_words_fall_back_to_ngrams(spark, labelled):
     scorer = language_id._Scorer(model)
     word = "schungerschungerungungerschsch"
     assert word not in model.words
-    assert scorer.best(word)[0] == "bb" and scorer.best(word.upper())[0] == "bb"
+    assert [lang for lang, _ in scorer.best([word, word.upper()])] == ["bb", "bb"]
 
 
 def test_texts_without_letters_are_undetermined(spark, labelled):
@@ -61,6 +61,8 @@ def test_memory_for_unseen_words_is_bounded(monkeypatch, spark, labelled):
     monkeypatch.setattr(language_id._Scorer, "SPARE", 50)
     scorer = language_id._Scorer(model)
     rnd = random.Random(4)
-    texts = [text(rnd, "cc") for _ in range(60)]
-    assert [scorer.best(t) for t in texts] == [language_id._Scorer(model).best(t) for t in texts]
-    assert len(scorer) < scorer.known + 200
+    texts = [text(rnd, "cc") for _ in range(60)] + [" ".join(text(rnd, "aa") for _ in range(20))]
+    for x in texts:
+        (lang, score), (want, want_score) = scorer.best([x])[0], language_id._Scorer(model).best([x])[0]
+        assert lang == want and score == pytest.approx(want_score)
+        assert len(scorer.rows) <= len(scorer.table) <= scorer.known + 600
