@@ -147,43 +147,41 @@ def exact_median_value(df: DataFrame, col: str, accuracy: int = 10_000,
     """Exact median (mean of the two middle values for an even count) of a column.
 
     The non-null values are checkpointed once to the shared checkpoint folder, so the
-    upstream plan runs a single time and an executor loss does not recompute it. While more
-    than ``max_band`` values remain, a quantile sketch (rank error at most ``m/accuracy`` on
-    ``m`` values) bounds a value band that still holds both middle ranks; each narrowing
-    shrinks the band about ``accuracy/8``-fold, so 10^12 values need three rounds of two
-    passes. The last band is counted per distinct value and only those counts reach the
-    driver, which keeps ties exact and bounded.
+    upstream plan runs a single time and an executor loss does not recompute it.
     """
     vals = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
     vals = vals.checkpoint(eager=True)
     n = vals.count()
     if n == 0:
         return None
-    ranks = [(n - 1) // 2, n // 2]
-    lo_v, hi_v, below, inside = float("-inf"), float("inf"), 0, n
-    margin = 4.0 / accuracy
-    while inside > max_band and lo_v < hi_v and margin < 1.0:
-        band = vals.filter(F.col("v").between(lo_v, hi_v))
-        q = [max(0.0, (ranks[0] - below) / inside - margin),
-             min(1.0, (ranks[1] - below + 1) / inside + margin)]
-        new_lo, new_hi = band.agg(F.percentile_approx("v", q, accuracy)).first()[0]
-        b, i = vals.agg(F.count(F.when(F.col("v") < new_lo, 1)),
-                        F.count(F.when(F.col("v").between(new_lo, new_hi), 1))).first()
-        if not (b <= ranks[0] and b + i > ranks[1]):
-            margin *= 4  # outside the sketch's error bound (not expected): widen and retry
-        elif i < inside:
-            lo_v, hi_v, below, inside = new_lo, new_hi, b, i
+    middle = {r: value_at_rank(vals, r, n, accuracy, max_band) for r in {(n - 1) // 2, n // 2}}
+    return sum(middle.values()) / len(middle)
+
+
+def value_at_rank(vals: DataFrame, rank: int, n: int, accuracy: int, max_band: int) -> float:
+    """The value of ``v`` at ``rank`` (from 0) among ``n``; at most ``max_band`` reach the driver.
+
+    A quantile sketch bounds the value from both sides.  Rows equal to a bound are only counted,
+    so ties cost nothing, and the search goes on strictly between the bounds, where about
+    8 / ``accuracy`` of the rows remain.
+    """
+    band, below, margin = vals, 0, 4.0 / accuracy
+    while n > max_band:
+        at = (rank - below) / n
+        lo, hi = band.agg(F.percentile_approx("v", [max(0.0, at - margin), min(1.0, at + margin)], accuracy)).first()[0]
+        v = F.col("v")
+        under, at_lo, between, at_hi = band.agg(
+            F.count_if(v < lo), F.count_if(v == lo), F.count_if((v > lo) & (v < hi)), F.count_if((v == hi) & (v > lo))).first()
+        k = rank - below - under
+        if 0 <= k < at_lo:
+            return lo
+        if at_lo <= k < at_lo + between:
+            band, below, n = band.filter((v > lo) & (v < hi)), below + under + at_lo, between
+        elif at_lo + between <= k < at_lo + between + at_hi:
+            return hi
         else:
-            break  # the band is held by a few repeated values; counting them is small
-    counts = (vals.filter(F.col("v").between(lo_v, hi_v)).groupBy("v").count()
-              .orderBy("v").collect())
-    picked, seen = [], below
-    for row in counts:
-        for r in ranks:
-            if seen <= r < seen + row["count"]:
-                picked.append(row.v)
-        seen += row["count"]
-    return (picked[0] + picked[-1]) / 2.0
+            margin *= 4  # outside the sketch's error bound (not expected): widen and retry
+    return sorted(r.v for r in band.collect())[rank - below]
 
 
 def regression_metrics(rows: DataFrame, median: Column | None = None) -> DataFrame:

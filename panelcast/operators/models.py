@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import math
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.evaluate import exact_median_value
@@ -57,23 +58,25 @@ def walk_forward_folds(frame: DataFrame, keys: list[str], period: str = "season"
     return joined.select("fold_season", *keys, side.alias("side"))
 
 
-# Rows per hash bucket when dealing shuffled folds; a bucket is ranked within one task.
-KFOLD_BUCKET_ROWS = 1_000_000
+def kfold_assign(frame: DataFrame, keys: list[str], k: int = 5, seed: int = 42,
+                 rows_per_task: int = 100_000) -> DataFrame:
+    """Shuffled folds that depend only on the set of keys and the seed; sizes differ by one row at most.
 
-
-def kfold_assign(frame: DataFrame, keys: list[str], k: int = 5, seed: int = 42) -> DataFrame:
-    """Deterministic shuffled folds of (nearly) equal size.
-
-    Rows are ordered by a seeded hash of their key inside hash buckets of about a
-    million rows and dealt to the folds in turn, each bucket starting one fold later
-    than the previous one, so fold sizes differ by a few rows at most.
+    Rows are numbered in the order of a seeded hash and dealt to the folds in turn.  Each hash
+    bucket is numbered in a task of its own, starting after the rows of the buckets before it,
+    so ``rows_per_task`` has no part in who goes where.
     """
-    rows = frame.select(*keys)
-    buckets = max(1, math.ceil(rows.count() / KFOLD_BUCKET_ROWS))
     h = F.xxhash64(*[F.col(c) for c in keys], F.lit(seed))
-    keyed = rows.withColumns({"_h": h, "_b": F.pmod(h, F.lit(buckets))})
-    rank = F.row_number().over(Window.partitionBy("_b").orderBy("_h", *keys))
-    return keyed.select(*keys, F.pmod(rank - 1 + F.col("_b"), F.lit(k)).cast("int").alias("fold"))
+    rows = reliable(frame.select(*keys, h.alias("_h")))
+    buckets = max(1, math.ceil(rows.count() / rows_per_task))
+    # Equal ranges of the hash, so that buckets follow each other in its order.
+    span = F.floor((F.col("_h") / F.lit(2.0 ** 64) + 0.5) * buckets)
+    rows = rows.withColumn("_b", F.least(span, F.lit(buckets - 1)))
+    before = F.sum("count").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
+    starts = rows.groupBy("_b").count().select("_b", F.coalesce(before, F.lit(0)).alias("_before"))
+    rank = F.row_number().over(Window.partitionBy("_b").orderBy("_h", *keys)) - 1
+    numbered = rows.withColumn("_rank", rank).join(starts, "_b")
+    return numbered.select(*keys, F.pmod(F.col("_rank") + F.col("_before"), F.lit(k)).cast("int").alias("fold"))
 
 
 def with_recency(frame: DataFrame, period: str = "season", decay: float = 0.85) -> DataFrame:
@@ -88,48 +91,72 @@ def reliable(frame: DataFrame) -> DataFrame:
 
 # Medians, imputation and scaling -------------------------------------------------------
 
-def exact_medians(df: DataFrame, cols: list[str], accuracy: int = 100_000,
-                  max_band: int = 100_000) -> dict[str, float | None]:
-    """Exact medians (mean of the two middle values for even counts) of several columns.
-
-    A quantile sketch bounds each median to a narrow band (rank error <= n/accuracy);
-    one pass counts the values below the bands and gathers only the band values, which
-    are ranked on the driver. A column whose band could exceed ``max_band`` values, or
-    whose band missed the middle, gets the single-column narrowing median instead, so no
-    task or the driver ever holds more than a bounded band.
+@dataclass
+class MiddleBand:
+    """What is known of a column's middle: two bounds, how many values lie below and at each,
+    and the values strictly between them."""
+    n: int
+    lo: float
+    hi: float
+    below: int
+    at_lo: int
+    at_hi: int
+    between: list[float]
+
+    def at(self, rank: int) -> float | None:
+        """The value at ``rank``, or None where it lies outside the band."""
+        k = rank - self.below
+        if 0 <= k < self.at_lo:
+            return self.lo
+        k -= self.at_lo
+        if 0 <= k < len(self.between):
+            return self.between[k]
+        return self.hi if 0 <= k - len(self.between) < self.at_hi else None
+
+
+def middle_bands(df: DataFrame, cols: list[str], accuracy: int, max_band: int) -> dict[str, MiddleBand | None]:
+    """A band around the median of every column that has values, in two passes for all of them.
+
+    A quantile sketch gives the bounds (rank error at most n / accuracy).  Rows equal to a bound
+    are counted, not gathered, so at most about 8 n / accuracy values per column reach the
+    driver; a column where that could exceed ``max_band`` gets None.
     """
     eps = 3.0 / accuracy
     first = df.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(cols)],
-                   *[F.percentile_approx(c, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy)
+                   *[F.percentile_approx(F.col(c).cast("double"), [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy)
                      .alias(f"q{i}") for i, c in enumerate(cols)]).first()
-    out: dict[str, float | None] = {c: None for c in cols}
-    bounds, large = {}, []
+    out: dict[str, MiddleBand | None] = {}
+    aggs = []
     for i, c in enumerate(cols):
         n = first[f"n{i}"]
-        if n == 0:
-            continue
-        lo, hi = first[f"q{i}"]
-        if 2 * eps * n + 2 * n / accuracy + 2 > max_band:
-            large.append(c)
-        else:
-            bounds[c] = (n, lo, hi)
-    if bounds:
-        aggs = []
-        for i, (c, (n, lo, hi)) in enumerate(bounds.items()):
-            inside = (F.col(c) >= lo) & (F.col(c) <= hi)
-            aggs += [F.count_if(F.col(c) < lo).alias(f"b{i}"),
-                     F.collect_list(F.when(inside, F.col(c))).alias(f"v{i}")]
+        if n and (2 * eps + 2 / accuracy) * n + 2 > max_band:
+            out[c] = None
+        elif n:
+            v, (lo, hi) = F.col(c).cast("double"), first[f"q{i}"]
+            out[c] = MiddleBand(n, lo, hi, 0, 0, 0, [])
+            aggs += [F.count_if(v < lo).alias(f"b{i}"), F.count_if(v == lo).alias(f"l{i}"),
+                     F.count_if((v == hi) & (v > lo)).alias(f"h{i}"),
+                     F.collect_list(F.when((v > lo) & (v < hi), v)).alias(f"v{i}")]
+    if aggs:
         second = df.agg(*aggs).first()
-        for i, (c, (n, lo, hi)) in enumerate(bounds.items()):
-            below = second[f"b{i}"]
-            band = sorted(second[f"v{i}"])
-            r_lo, r_hi = (n - 1) // 2 - below, n // 2 - below
-            if r_lo < 0 or r_hi >= len(band):
-                large.append(c)
-            else:
-                out[c] = (band[r_lo] + band[r_hi]) / 2.0
-    for c in large:
-        out[c] = exact_median_value(df, c, max_band=max_band)
+        for i, c in enumerate(cols):
+            if band := out.get(c):
+                band.below, band.at_lo, band.at_hi = second[f"b{i}"], second[f"l{i}"], second[f"h{i}"]
+                band.between = sorted(second[f"v{i}"])
+    return out
+
+
+def exact_medians(df: DataFrame, cols: list[str], accuracy: int = 100_000,
+                  max_band: int = 100_000) -> dict[str, float | None]:
+    """Exact medians (mean of the two middle values for even counts) of several columns.
+
+    Columns too large for :func:`middle_bands`, or whose band missed the middle, are narrowed
+    one by one, so no task or the driver ever holds more than a bounded band.
+    """
+    out: dict[str, float | None] = {c: None for c in cols}
+    for c, band in middle_bands(df, cols, accuracy, max_band).items():
+        middle = [band.at((band.n - 1) // 2), band.at(band.n // 2)] if band else [None]
+        out[c] = exact_median_value(df, c, max_band=max_band) if None in middle else sum(middle) / 2.0
     return out
 
 
@@ -218,6 +245,7 @@ class OofResult:
     mae: float | None         # pooled over all OOF rows
     model: object             # refit on every row
     label_shift: tuple[float, float] = (0.0, 1.0)
+    rounds: int = 0           # mean number of trees at which the folds stopped
 
 
 def _label_scale(train: DataFrame) -> tuple[float, float]:
@@ -227,41 +255,44 @@ def _label_scale(train: DataFrame) -> tuple[float, float]:
     return mu, (sd if sd > 0 else 1.0)
 
 
+# A fold stops adding trees once its validation error falls by less than this share.
+STOP_BELOW = 0.002
+
+
 def boosted_oof(frame: DataFrame, features: list[str], keys: list[str], params: TreeParams,
-                period: str = "season", loss: str = "squared", standardize_label: bool = False,
-                min_train: int = 2, refit: bool = True,
+                period: str = "season", loss: str = "squared", min_train: int = 2, refit: bool = True,
                 parallelism: int = DEFAULT_PARALLELISM) -> OofResult:
     """Walk-forward out-of-fold predictions of boosted trees, the pooled MAE and a full refit.
 
-    ``frame`` carries ``label`` and ``weight``.  With ``standardize_label`` the trees fit
-    (label - mean) / sd of the fold's training rows, which keeps absolute loss usable on
-    small-scale targets; predictions are mapped back.
+    ``frame`` carries ``label`` and ``weight``.  Each fold adds up to ``params.max_iter`` trees
+    and stops early on its validation season; the refit has as many as the folds had on average.
+    Trees fit (label - mean) / sd of the training rows, so stopping and absolute loss work on
+    targets of any scale; predictions are mapped back.
     """
     data = tree_vectors(frame, features)
 
     def fold(v):
-        train = data.filter(F.col(period) < v)
-        valid = data.filter(F.col(period) == v)
-        mu, sd = _label_scale(train) if standardize_label else (0.0, 1.0)
-        model = gbt(params, loss).fit(train.withColumn("label", (F.col("label") - mu) / sd))
-        return model.transform(valid).select(*keys, (F.col("prediction") * sd + mu).alias("prediction"),
-                                             "label")
+        mu, sd = _label_scale(data.filter(F.col(period) < v))
+        rows = data.filter(F.col(period) <= v).withColumns(
+            {"_actual": F.col("label"), "label": (F.col("label") - mu) / sd, "_valid": F.col(period) == v})
+        model = gbt(params, loss, validation="_valid", tol=STOP_BELOW).fit(rows)
+        scored = model.transform(rows.filter("_valid"))
+        return model.getNumTrees, scored.select(
+            *keys, (F.col("prediction") * sd + mu).alias("prediction"), F.col("_actual").alias("label"))
 
     parts = parallel_map(fold, fold_periods(frame, period, min_train), parallelism)
     if not parts:
         empty = frame.sparkSession.createDataFrame([], frame.select(*keys).schema.add("prediction", "double"))
         return OofResult(empty, None, None)
-    oof = parts[0]
-    for p in parts[1:]:
-        oof = oof.unionByName(p)
-    oof = reliable(oof)
+    oof = reliable(reduce(DataFrame.unionByName, [p for _, p in parts]))
     mae = oof.agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
-    full = None
-    shift = (0.0, 1.0)
+    rounds = max(1, round(sum(n for n, _ in parts) / len(parts)))
+    full, shift = None, (0.0, 1.0)
     if refit:
-        shift = _label_scale(data) if standardize_label else (0.0, 1.0)
-        full = gbt(params, loss).fit(data.withColumn("label", (F.col("label") - shift[0]) / shift[1]))
-    return OofResult(oof.drop("label"), mae, full, shift)
+        shift = _label_scale(data)
+        full = gbt(replace(params, max_iter=rounds), loss).fit(
+            data.withColumn("label", (F.col("label") - shift[0]) / shift[1]))
+    return OofResult(oof.drop("label"), mae, full, shift, rounds)
 
 
 def tree_predict(model, df: DataFrame, features: list[str], shift: tuple[float, float] = (0.0, 1.0),
@@ -292,15 +323,16 @@ def sample_params(space: dict[str, tuple], trials: int, seed: int = 42) -> list[
 
 def tune(frame: DataFrame, features: list[str], keys: list[str], space: dict[str, tuple], trials: int,
          seed: int = 42, period: str = "season") -> tuple[DataFrame, TreeParams]:
-    """Trials table (trial, parameters, pooled walk-forward MAE) and the best parameters."""
+    """Trials table (trial, parameters, trees used, pooled walk-forward MAE) and the best parameters,
+    with the number of trees at which the folds stopped."""
     rows, best = [], None
     for i, p in enumerate(sample_params(space, trials, seed)):
         res = boosted_oof(frame, features, keys, p, period, refit=False)
-        rows.append((i, p.max_iter, p.max_depth, p.step_size, p.min_instances, p.subsampling, res.mae))
+        rows.append((i, res.rounds, p.max_depth, p.step_size, p.min_instances, p.subsampling, res.mae))
         if res.mae is not None and (best is None or res.mae < best[0]):
-            best = (res.mae, p)
+            best = (res.mae, replace(p, max_iter=res.rounds))
     table = frame.sparkSession.createDataFrame(
-        rows, "trial int, max_iter int, max_depth int, step_size double, min_instances int, "
+        rows, "trial int, trees int, max_depth int, step_size double, min_instances int, "
               "subsampling double, mae double")
     return table, (best[1] if best else TreeParams(seed=seed))
 
@@ -391,6 +423,3 @@ def elastic_net_grid(frame: DataFrame, features: list[str], alphas: list[float],
 def coefficients(model, features: list[str]) -> list[tuple[str, float]]:
     return list(zip(features, [float(x) for x in model.coefficients.toArray()]))
 
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession

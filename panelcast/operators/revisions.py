@@ -12,21 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.sources.sinks import path_exists
+
 KEYS = ["board", "playerid", "season"]
 LOG_COLUMNS = [*KEYS, "fetched_at", "target"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 def merge_arrivals(spark: SparkSession, arrivals: DataFrame, log_path: str) -> None:
     """Append the arrivals not yet in the log at ``log_path`` (idempotent)."""
     fresh = arrivals.select(*LOG_COLUMNS).dropDuplicates([*KEYS, "fetched_at"])
-    if _exists(spark, log_path):
+    if path_exists(spark, log_path):
         known = spark.read.parquet(log_path).select(*KEYS, "fetched_at")
         fresh = fresh.join(known, [*KEYS, "fetched_at"], "left_anti")
     fresh.write.mode("append").parquet(log_path)

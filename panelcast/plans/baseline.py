@@ -15,6 +15,8 @@ from panelcast.plans.features import BAT_LAGS_CTE, BOTH_LAGS_CTE, PITCH_LAGS_CTE
 from panelcast.plans.inputs import BAT_PANEL_CTE, BOTH_PANELS_CTE, PITCH_PANEL_CTE
 from panelcast.functions import round_half_even
 from panelcast.plans.sqltext import clean, innings, nan_null, rhe, with_ctes
+from panelcast.session import job_folder
+from panelcast.sources.sinks import replaced_table
 from panelcast.sources.spring import spring_batting, spring_pitching
 from panelcast.sources.tables import read_table
 from panelcast.spec import BATTER, PITCHER, PanelSpec
@@ -98,9 +100,10 @@ def pitch_forecasts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def next_season_baseline_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Next-season baseline forecasts for every current batter and pitcher."""
+    """Next-season baseline forecasts for every current batter and pitcher, written as the newest
+    version of the forecast table."""
     both = bat_forecasts(spark, root).unionByName(pitch_forecasts(spark, root))
-    return both.orderBy("kind", "forecast", "playerid")
+    return replaced_table(both, job_folder(spark, "baseline_forecasts", root)).orderBy("kind", "forecast", "playerid")
 
 
 def _forecast_sql(spec: PanelSpec, src: str) -> str:

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import features as fx
-from panelcast.operators.lags import row_lags
+from panelcast.operators.lags import calendar_lags, row_lags
 from panelcast.plans import inputs
 from panelcast.plans.inputs import BAT_PANEL_CTE, BOTH_PANELS_CTE, PITCH_PANEL_CTE
 from panelcast.plans.sqltext import nan_null, rhe, with_ctes
+from panelcast.session import run_folder
+from panelcast.sources.sinks import land
 from panelcast.spec import BATTER, PITCHER, PanelSpec
 
 
-def lagged(spark: SparkSession, root: str, spec: PanelSpec) -> DataFrame:
-    return fx.lagged_panel(inputs.panel_for(spark, root, spec.kind), spec)
+def lagged(spark: SparkSession, root: str, spec: PanelSpec, *cols: str) -> DataFrame:
+    """The panel with lags of ``cols`` alone: tables that only other columns need are not read."""
+    return calendar_lags(inputs.panel_for(spark, root, spec.kind), list(cols))
 
 
 def _lag_cte(name: str, src: str, cols: list[str]) -> str:
@@ -57,7 +60,7 @@ def marcel_at_row_sql(spec: PanelSpec) -> str:
 
 def lag_deltas(spark: SparkSession, root: str) -> DataFrame:
     """Changes between consecutive lagged seasons for each batter-season."""
-    out = fx.lag_deltas(lagged(spark, root, BATTER), BATTER)
+    out = fx.lag_deltas(lagged(spark, root, BATTER, "woba", *[c for _, c in fx.BAT_DELTAS]), BATTER)
     return out.select("playerid", "season", "woba_delta_1", "woba_delta_2", "xwoba_delta_1",
                       "k_pct_delta_1", "bb_pct_delta_1", "barrel_delta_1", "bat_speed_delta_1")
 
@@ -72,7 +75,7 @@ FROM bl""")
 
 def age_exposure_features(spark: SparkSession, root: str) -> DataFrame:
     """Age-curve and playing-time features from each batter's previous season."""
-    out = fx.age_exposure_features(lagged(spark, root, BATTER), BATTER)
+    out = fx.age_exposure_features(lagged(spark, root, BATTER, "age", "pa"), BATTER)
     return out.select("playerid", "season", "age_from_peak", "age_sq", "pa_rate")
 
 
@@ -85,10 +88,10 @@ FROM bl""")
 
 def gap_interactions(spark: SparkSession, root: str) -> DataFrame:
     """Luck and interaction features from the previous season, for batters and pitchers."""
-    bat = fx.gap_interactions(lagged(spark, root, BATTER), BATTER).select(
+    bat = fx.gap_interactions(lagged(spark, root, BATTER, "xwoba", "woba", "age"), BATTER).select(
         F.lit("bat").alias("kind"), "playerid", "season", "xwoba_luck", "age_x_luck",
         F.lit(None).cast("double").alias("fip_era_gap"), F.lit(None).cast("double").alias("age_x_kbb"))
-    pit = fx.gap_interactions(lagged(spark, root, PITCHER), PITCHER).select(
+    pit = fx.gap_interactions(lagged(spark, root, PITCHER, "era", "fip", "age", "k_minus_bb_pct"), PITCHER).select(
         F.lit("pitch").alias("kind"), "playerid", "season", F.lit(None).cast("double").alias("xwoba_luck"),
         F.lit(None).cast("double").alias("age_x_luck"), "fip_era_gap", "age_x_kbb")
     return bat.unionByName(pit)
@@ -104,7 +107,7 @@ SELECT 'pitch', playerid, season, NULL, NULL, era_y1 - fip_y1, age_y1 * k_minus_
 
 def team_change_flag(spark: SparkSession, root: str) -> DataFrame:
     """1 when a batter's team one season ago differs from two seasons ago, else 0."""
-    return fx.team_changed(lagged(spark, root, BATTER), BATTER).select("playerid", "season", "team_changed")
+    return fx.team_changed(lagged(spark, root, BATTER, "team"), BATTER).select("playerid", "season", "team_changed")
 
 
 TEAM_CHANGE_FLAG_SQL = with_ctes(BAT_LAGS_CTE, select="""
@@ -116,7 +119,7 @@ FROM bl""")
 
 def games_change_rate(spark: SparkSession, root: str) -> DataFrame:
     """Games one season ago over games two seasons ago, per pitcher-season."""
-    return fx.games_change_rate(lagged(spark, root, PITCHER)).select("playerid", "season", "g_change_rate")
+    return fx.games_change_rate(lagged(spark, root, PITCHER, "g")).select("playerid", "season", "g_change_rate")
 
 
 GAMES_CHANGE_RATE_SQL = with_ctes(PITCH_LAGS_CTE, """
@@ -131,7 +134,7 @@ FROM g2""")
 
 def park_factor_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Park factor of each batter's previous team in the previous season."""
-    out = fx.park_factor_lookup(lagged(spark, root, BATTER), inputs.park_index(spark, root), BATTER)
+    out = fx.park_factor_lookup(lagged(spark, root, BATTER, "team"), inputs.park_index(spark, root), BATTER)
     return out.select("playerid", "season", "team_y1", "park_factor")
 
 
@@ -144,7 +147,7 @@ FROM bl b LEFT JOIN park k ON k.team = CASE WHEN b.has_y1 THEN trim(b.team_y1) E
 
 def park_factor_fallback(spark: SparkSession, root: str) -> DataFrame:
     """Park factor with fallbacks: dated factor, else the team's long-run factor, else 100."""
-    frame = lagged(spark, root, BATTER).filter(F.col("has_y1"))
+    frame = lagged(spark, root, BATTER, "team").filter(F.col("has_y1"))
     out = fx.park_factor_fallback(frame, inputs.park_index(spark, root), BATTER)
     return out.select("playerid", "season", "park_factor")
 
@@ -165,11 +168,11 @@ def training_frame(spark: SparkSession, root: str, spec: PanelSpec) -> DataFrame
 
 def training_frame_batters(spark: SparkSession, root: str) -> DataFrame:
     """Supervised batter frame (lags, deltas, age and exposure, team change, park factor,
-    baseline, label) for every eligible batter-season.  Persist it with
-    :func:`persist_frame` before model jobs read it repeatedly."""
-    return training_frame(spark, root, BATTER).select(
+    baseline, label) for every eligible batter-season, written by season for the model jobs."""
+    frame = training_frame(spark, root, BATTER).select(
         "playerid", "season", "label", "woba_y1", "woba_y2", "woba_y3", "woba_delta_1", "age_from_peak",
         "pa_rate", "xwoba_luck", "team_changed", "park_factor", "marcel_woba")
+    return land(frame, run_folder(spark, "training_frame_batters"))
 
 
 def _frame_sql(spec: PanelSpec, lag_cte: str, src: str, select: str) -> str:
@@ -195,10 +198,12 @@ FROM f WHERE pa >= 100 AND woba IS NOT NULL AND season NOT IN (SELECT season FRO
 
 
 def training_frame_pitchers(spark: SparkSession, root: str) -> DataFrame:
-    """Supervised pitcher frame for every eligible pitcher-season (ip >= 30, xFIP present)."""
-    return training_frame(spark, root, PITCHER).select(
+    """Supervised pitcher frame for every eligible pitcher-season (ip >= 30, xFIP present),
+    written by season for the model jobs."""
+    frame = training_frame(spark, root, PITCHER).select(
         "playerid", "season", "label", "xfip_y1", "xfip_y2", "ip_rate", "fip_era_gap", "team_changed",
         "park_factor", "marcel_xfip")
+    return land(frame, run_folder(spark, "training_frame_pitchers"))
 
 
 TRAINING_FRAME_PITCHERS_SQL = _frame_sql(PITCHER, PITCH_LAGS_CTE, "pl", """
@@ -259,10 +264,3 @@ SELECT c.playerid, c.season + 1 AS pred_year, c.woba AS woba_y1, c.woba2 AS woba
        (c.age - 27)::INT AS age_from_peak, k.pf AS park_factor,
        coalesce({_marcel_sql(BATTER, [('true', 'c.woba', 'c.pa'), ('c.h2', 'c.woba2', 'c.pa2'), ('c.h3', 'c.woba3', 'c.pa3')], 'c.age')}, 0.320) AS marcel_woba
 FROM cur c LEFT JOIN park k ON k.team = trim(c.team) AND k.season = c.season""")
-
-
-def persist_frame(frame: DataFrame, path: str) -> DataFrame:
-    """Write a frame once (Parquet, partitioned by season) and read it back, cutting its lineage
-    so that model jobs scanning it repeatedly do not recompute the window and joins."""
-    frame.write.mode("overwrite").partitionBy("season").parquet(path)
-    return frame.sparkSession.read.parquet(path)

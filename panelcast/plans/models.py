@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +11,6 @@ from panelcast.operators import evaluate as ev
 from panelcast.operators import models as ml
 from panelcast.operators.evaluate import Z80
 from panelcast.plans import inputs
-from panelcast.plans.inputs import BAT_BOARD_CTE
-from panelcast.plans.sqltext import with_ctes
 from panelcast.session import run_folder
 from panelcast.spec import BATTER, PITCHER, PanelSpec
 
@@ -31,10 +27,11 @@ PITCH_MODEL_FEATURES = [
     "whiff_delta_1", "entropy_delta_1", "age_from_peak", "age_sq", "ip_rate", "fip_era_gap", "age_x_kbb",
     "team_changed", "g_change_rate", "park_factor", "marcel_xfip"]
 
-# Small settings for scheduled runs on modest hardware; the search space is wider.
-DEFAULT_TREES = ml.TreeParams(max_iter=10, max_depth=3, step_size=0.1, min_instances=10, subsampling=0.8)
-SEARCH_SPACE = {"step_size": (0.01, 0.1, "log"), "max_depth": (3, 5, "int"), "min_instances": (10, 50, "int"),
-                "subsampling": (0.5, 1.0), "max_iter": (5, 15, "int")}
+# Folds stop adding trees by themselves, so max_iter is only an upper bound.
+DEFAULT_TREES = ml.TreeParams(max_iter=200, max_depth=3, step_size=0.1, min_instances=10, subsampling=0.8)
+SEARCH_SPACE = {"step_size": (0.05, 0.2, "log"), "max_depth": (3, 5, "int"), "min_instances": (10, 50, "int"),
+                "subsampling": (0.5, 1.0), "max_iter": (200, 200, "int")}
+TRIALS = 3
 # Penalty grid of the residual model: strength alpha, and the L1 share of the penalty.
 ENET_ALPHAS = [0.05, 0.1, 0.5, 1.0, 2.0, 4.0, 8.0, 16.0, 32.0]
 ENET_L1_RATIOS = [0.0, 0.15, 0.5, 0.85, 1.0]
@@ -111,12 +108,6 @@ def ridge_recompose(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(list(weights.items()), "term string, coef double")
 
 
-# Closed-form reference: centred normal equations with 1.0 added to the diagonal.
-RIDGE_RECOMPOSE_INPUT_SQL = with_ctes(BAT_BOARD_CTE, select="""
-SELECT k_pct, bb_pct, babip, iso, woba FROM bb
-WHERE k_pct IS NOT NULL AND bb_pct IS NOT NULL AND babip IS NOT NULL AND iso IS NOT NULL AND woba IS NOT NULL""")
-
-
 # Boosted trees -------------------------------------------------------------------------
 
 def _oof_table(res: ml.OofResult, frame: DataFrame, spec: PanelSpec, model_name: str, path: str | None) -> DataFrame:
@@ -131,8 +122,7 @@ def _oof_table(res: ml.OofResult, frame: DataFrame, spec: PanelSpec, model_name:
 def boosted_oof(spark: SparkSession, root: str, spec: PanelSpec, loss: str = "squared",
                 params: ml.TreeParams = DEFAULT_TREES) -> DataFrame:
     frame = model_frame(spark, root, spec)
-    res = ml.boosted_oof(frame, model_features(spec), [spec.entity, spec.period], params, spec.period,
-                         loss=loss, standardize_label=(loss == "absolute"))
+    res = ml.boosted_oof(frame, model_features(spec), [spec.entity, spec.period], params, spec.period, loss=loss)
     path = None
     if res.model is not None:
         path = f"{run_folder(spark, f'boosted_{spec.kind}_{loss}')}/model"
@@ -158,7 +148,7 @@ def boosted_oof_absolute(spark: SparkSession, root: str) -> DataFrame:
     return boosted_oof(spark, root, BATTER, loss="absolute")
 
 
-def tune_boosted(spark: SparkSession, root: str, trials: int = 2) -> DataFrame:
+def tune_boosted(spark: SparkSession, root: str, trials: int = TRIALS) -> DataFrame:
     """Seeded random search over boosted-tree settings, each trial scored by pooled
     walk-forward MAE; one row per trial."""
     frame = model_frame(spark, root, BATTER)
@@ -169,14 +159,14 @@ def tune_boosted(spark: SparkSession, root: str, trials: int = 2) -> DataFrame:
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """The twenty most important features of a boosted wOBA fit on every training row."""
     frame = model_frame(spark, root, BATTER)
-    model = ml.gbt(DEFAULT_TREES).fit(ml.tree_vectors(frame, BAT_MODEL_FEATURES))
-    top = ml.importances(model, BAT_MODEL_FEATURES, 20)
+    fit = ml.boosted_oof(frame, BAT_MODEL_FEATURES, ["playerid", "season"], DEFAULT_TREES)
+    top = ml.importances(fit.model, BAT_MODEL_FEATURES, 20) if fit.model else []
     return spark.createDataFrame([(i + 1, f, v) for i, (f, v) in enumerate(top)],
                                  "rank int, feature string, importance double")
 
 
 def component_models(spark: SparkSession, root: str) -> DataFrame:
-    """One boosted model per wOBA component on the shared features; a component with fewer
+    """One tuned boosted model per wOBA component on the shared features; a component with fewer
     than 50 labelled rows is skipped.  One row per component with its pooled error."""
     spec = BATTER
     frame = model_frame(spark, root, spec)
@@ -187,8 +177,8 @@ def component_models(spark: SparkSession, root: str) -> DataFrame:
         if n < MIN_COMPONENT_ROWS:
             rows.append((comp, n, None, "skipped"))
             continue
-        res = ml.boosted_oof(lab, BAT_MODEL_FEATURES, ["playerid", "season"], DEFAULT_TREES, refit=False)
-        rows.append((comp, n, res.mae, "fitted"))
+        trials, _ = ml.tune(lab, BAT_MODEL_FEATURES, ["playerid", "season"], SEARCH_SPACE, TRIALS)
+        rows.append((comp, n, trials.agg(F.min("mae")).first()[0], "fitted"))
     return spark.createDataFrame(rows, "component string, labelled_rows bigint, pooled_mae double, status string")
 
 
@@ -284,22 +274,27 @@ def fit_residual(frame: DataFrame, spec: PanelSpec, alpha: float, l1: float):
     return model, stats, float(sigma or 0.0), scored
 
 
-def residual_model(spark: SparkSession, root: str, alpha: float = 0.1, l1: float = 0.5) -> DataFrame:
-    """Elastic-net fit on the residual frame with recency weights: per row the predicted delta,
-    the corrected forecast and the in-sample residual deviation."""
+def chosen_penalty(frame: DataFrame, spec: PanelSpec) -> tuple[float, float]:
+    """The grid's (alpha, L1 share) with the least walk-forward error on ``frame``."""
+    return ml.elastic_net_grid(frame, residual_columns(spec), ENET_ALPHAS, ENET_L1_RATIOS, spec.period)[1]
+
+
+def residual_model(spark: SparkSession, root: str) -> DataFrame:
+    """Elastic-net fit on the residual frame with recency weights and the penalty that the grid
+    chooses: per row the predicted delta, the corrected forecast and the in-sample residual
+    deviation."""
     spec = BATTER
     frame = residual_inputs(spark, root, spec)
-    model, stats, sigma, scored = fit_residual(frame, spec, alpha, l1)
+    model, stats, sigma, scored = fit_residual(frame, spec, *chosen_penalty(frame, spec))
     return scored.select("playerid", "season", "label", F.col("prediction").alias("delta"),
                          (F.col("marcel_woba") + F.col("prediction")).alias("forecast"),
                          F.lit(sigma).alias("sigma"))
 
 
-def residual_calibration(spark: SparkSession, root: str, spec: PanelSpec, alpha: float = 0.1,
-                         l1: float = 0.5) -> DataFrame:
+def residual_calibration(spark: SparkSession, root: str, spec: PanelSpec) -> DataFrame:
     """Coverage of the residual model's 80% interval on the newest season of its frame.
 
-    The scaling, the elastic net and the in-sample deviation come from earlier seasons only;
+    Penalty, scaling, elastic net and in-sample deviation come from earlier seasons only;
     every row is then scored, so the deviation of (label - delta) before the holdout is the
     model's own sigma and the holdout rows give the coverage. The boosted deltas in the
     frame are walk-forward out-of-fold, so no holdout label reaches the fit.
@@ -310,7 +305,8 @@ def residual_calibration(spark: SparkSession, root: str, spec: PanelSpec, alpha:
         empty = "target string, holdout_season int, nominal double, n bigint, sigma double, " \
                 "coverage double, below_share double, above_share double"
         return spark.createDataFrame([], empty)
-    model, stats, _, _ = fit_residual(frame.filter(F.col(spec.period) < holdout), spec, alpha, l1)
+    earlier = frame.filter(F.col(spec.period) < holdout)
+    model, stats, _, _ = fit_residual(earlier, spec, *chosen_penalty(earlier, spec))
     scored = model.transform(ml.linear_vectors(frame, stats, residual_columns(spec)))
     rows = scored.select(spec.period, F.col("label").alias("actual"), F.col("prediction").alias("pred"))
     return ev.interval_calibration(rows, F.lit(holdout), spec.period).select(
@@ -324,23 +320,21 @@ def residual_interval_calibration(spark: SparkSession, root: str) -> DataFrame:
     return residual_calibration(spark, root, BATTER).unionByName(residual_calibration(spark, root, PITCHER))
 
 
-def coefficient_report(spark: SparkSession, root: str, alpha: float = 0.1, l1: float = 0.5) -> DataFrame:
-    """Per feature: coefficient, fill-and-scale mean and deviation (4 digits), ranked by |coef|."""
-    spec = BATTER
+def coefficient_table(spark: SparkSession, root: str, spec: PanelSpec) -> DataFrame:
+    """Per feature of the residual model: coefficient, mean and deviation, 4 digits."""
     frame = residual_inputs(spark, root, spec)
-    model, stats, _, _ = fit_residual(frame, spec, alpha, l1)
+    model, stats, _, _ = fit_residual(frame, spec, *chosen_penalty(frame, spec))
     rows = [(f, c, stats.mean[f], stats.std[f]) for f, c in ml.coefficients(model, residual_columns(spec))]
     df = spark.createDataFrame(rows, "feature string, coef double, mean double, std double")
-    r = round_half_even
-    return (df.select("feature", r("coef", 4).alias("coef"), r("mean", 4).alias("mean"), r("std", 4).alias("std"),
-                      F.abs("coef").alias("_abs"))
-            .orderBy(F.col("_abs").desc(), "feature").drop("_abs"))
+    return df.select("feature", *[round_half_even(c, 4).alias(c) for c in ("coef", "mean", "std")])
+
+
+def coefficient_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per feature: coefficient, fill-and-scale mean and deviation (4 digits), ranked by |coef|."""
+    return coefficient_table(spark, root, BATTER).orderBy(F.abs("coef").desc(), "feature")
 
 
 def interval_columns(forecast: str, sigma: float, digits: int) -> dict:
     return {"ci_lo80": round_half_even(F.col(forecast) - F.lit(Z80 * sigma), digits),
             "ci_hi80": round_half_even(F.col(forecast) + F.lit(Z80 * sigma), digits)}
 
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

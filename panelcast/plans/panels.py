@@ -13,6 +13,8 @@ from panelcast.plans import inputs
 from panelcast.plans.inputs import BAT_PANEL_CTE, FEEDS_CTE, MIX_PROFILE_CTE, PITCH_PANEL_CTE
 from panelcast.plans.inputs import BAT_BOARD_CTE, PITCH_BOARD_CTE
 from panelcast.plans.sqltext import with_ctes
+from panelcast.session import run_folder
+from panelcast.sources.sinks import land
 from panelcast.sources.tables import read_table
 from panelcast.spec import BATTER, PITCHER
 
@@ -26,8 +28,8 @@ PITCH_PANEL_COLUMNS = ["playerid", "player", "season", "team", "age", "ip", "xfi
 
 def assemble_batter_panel(spark: SparkSession, root: str) -> DataFrame:
     """Batter x season panel: board rows with exit velocity, expected stats, sprint speed and
-    bat tracking attached by (player, season), nested under the exit-velocity row."""
-    return inputs.bat_panel(spark, root).select(*BAT_PANEL_COLUMNS)
+    bat tracking attached by (player, season), nested under the exit-velocity row; written by season."""
+    return land(inputs.bat_panel(spark, root).select(*BAT_PANEL_COLUMNS), run_folder(spark, "batter_panel"))
 
 
 ASSEMBLE_BATTER_PANEL_SQL = with_ctes(BAT_PANEL_CTE, select=f"SELECT {', '.join(BAT_PANEL_COLUMNS)} FROM bp")
@@ -35,8 +37,8 @@ ASSEMBLE_BATTER_PANEL_SQL = with_ctes(BAT_PANEL_CTE, select=f"SELECT {', '.join(
 
 def assemble_pitcher_panel(spark: SparkSession, root: str) -> DataFrame:
     """Pitcher x season panel: board rows with exit velocity, expected stats and the arsenal
-    profile, nested under the exit-velocity row."""
-    return inputs.pitch_panel(spark, root).select(*PITCH_PANEL_COLUMNS)
+    profile, nested under the exit-velocity row; written by season."""
+    return land(inputs.pitch_panel(spark, root).select(*PITCH_PANEL_COLUMNS), run_folder(spark, "pitcher_panel"))
 
 
 ASSEMBLE_PITCHER_PANEL_SQL = with_ctes(PITCH_PANEL_CTE, select=f"SELECT {', '.join(PITCH_PANEL_COLUMNS)} FROM pp")

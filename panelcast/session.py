@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,6 +46,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/panelcast/{job}/{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder that every run of a job on ``source`` continues, under the shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/panelcast/{job}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or set ``fallback`` when none is configured."""
     current = spark.conf.get(CHECKPOINT_CONF, None)

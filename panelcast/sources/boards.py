@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from panelcast.functions import clean_name, innings_to_decimal, nan_to_null, strip_ws
+from panelcast.sources.sinks import land
 
 BAT_COLUMNS = ["playerid", "season", "player", "team", "age", "pa", "g", "woba", "xwoba", "k_pct",
                "bb_pct", "iso", "babip", "obp", "slg", "swstr_pct", "hardhit_pct", "contact_pct",
@@ -77,10 +78,11 @@ class LandingReport:
     rows_written: int
 
 
-def land_board(raw: DataFrame, kind: str, path: str) -> LandingReport:
-    """Clean a raw board and overwrite ``path`` with it, partitioned by season.
+def land_board(raw: DataFrame, kind: str, path: str) -> tuple[DataFrame, LandingReport]:
+    """Clean a raw board and write it to the new folder ``path``, partitioned by season;
+    returns the landed table and the counts.
 
-    The counts are gathered with observations during the single write job.
+    These are gathered with observations during the single write job.
     """
     read_obs, dedup_obs, kept_obs = Observation("read"), Observation("dedup"), Observation("kept")
     observed = raw.observe(read_obs, F.count(F.lit(1)).alias("n"))
@@ -93,6 +95,6 @@ def land_board(raw: DataFrame, kind: str, path: str) -> LandingReport:
         kept = latest.filter(F.col("ip") >= PITCH_MIN_IP)
         cols = PITCH_COLUMNS
     out = _clean_measures(kept, cols).observe(kept_obs, F.count(F.lit(1)).alias("n"))
-    out.write.mode("overwrite").partitionBy("season").parquet(path)
+    landed = land(out, path)
     n_read, n_dedup, n_kept = read_obs.get["n"], dedup_obs.get["n"], kept_obs.get["n"]
-    return LandingReport(n_read, n_read - n_dedup, n_dedup - n_kept, n_kept)
+    return landed, LandingReport(n_read, n_read - n_dedup, n_dedup - n_kept, n_kept)

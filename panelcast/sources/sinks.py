@@ -6,7 +6,6 @@ inside it.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,28 +14,70 @@ from pyspark.sql import functions as F
 from panelcast.functions import round_half_even, sanitize_column_name
 
 
-def write_partitioned(df: DataFrame, path: str, by: str = "season") -> None:
-    """Overwrite ``path`` with ``df`` as Parquet partitioned by ``by``."""
-    df.write.mode("overwrite").partitionBy(by).parquet(path)
+def land(df: DataFrame, path: str, by: str = "season") -> DataFrame:
+    """Write ``df`` to the new folder ``path`` as Parquet partitioned by ``by`` and read it back.
 
+    Rows of a partition go to as many tasks as its size asks for, so files are neither tiny nor
+    huge.  What reads the result starts from the files and can skip partitions.
+    """
+    df.hint("rebalance", F.col(by)).write.partitionBy(by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def _status(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and what it says of it, or None where there is nothing."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, fs.getFileStatus(p) if fs.exists(p) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return _status(spark, path)[1] is not None
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    status = _status(spark, path)[1]
+    return status is not None and status.isFile()
 
-def csv_sink(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with header CSV."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+
+def versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """Completed versions of the table at ``path``, oldest first."""
+    fs, status = _status(spark, path)
+    if status is None:
+        return []
+    folders = [x.getPath() for x in fs.listStatus(status.getPath())]
+    return sorted((int(x.getName()[2:]), x.toString()) for x in folders
+                  if x.getName().startswith("v=") and fs.exists(x.suffix("/_SUCCESS")))
+
+
+def current_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of the table at ``path``, or None before the first."""
+    done = versions(spark, path)
+    return spark.read.parquet(done[-1][1]) if done else None
 
 
 def replace_if_nonempty(df: DataFrame, path: str) -> int:
-    """Overwrite ``path`` with ``df`` unless it has no rows; returns the rows written.
+    """Make ``df`` the newest version of the table at ``path``; returns the rows written.
 
-    An empty input leaves whatever is at ``path`` untouched.
+    An input without rows leaves the table as it is.  Earlier versions stay for whoever still
+    reads them, and a write that breaks off never becomes the current one.
     """
     if df.isEmpty():
         return 0
+    done = versions(df.sparkSession, path)
     obs = Observation("rows")
-    df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+    observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
+    observed.write.mode("overwrite").parquet(f"{path.rstrip('/')}/v={(done[-1][0] if done else 0) + 1:012d}")
     return obs.get["n"]
 
 
+def replaced_table(rows: DataFrame, path: str) -> DataFrame:
+    """The table at ``path`` after ``rows``, if there are any, have replaced it."""
+    replace_if_nonempty(rows, path)
+    table = current_version(rows.sparkSession, path)
+    return rows if table is None else table
+
+
 def sanitized(df: DataFrame) -> DataFrame:
     """Rename columns to warehouse-safe names; two columns mapping to one name is an error."""
     names = [sanitize_column_name(c) for c in df.columns]
@@ -74,21 +115,17 @@ def table_load(spark: SparkSession, sources: dict[str, str], warehouse: str) ->
     return out
 
 
-def history_rows(metrics: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """One run's metrics (columns name -> value) as long rows stamped with UTC date and time."""
-    names = [c for c in metrics.columns]
-    stacked = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in names)
-    ts = run_ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return metrics.select(F.expr(f"stack({len(names)}, {stacked}) AS (metric, value)")).select(
-        F.lit(ts.date()).alias("run_date"), F.lit(ts).cast("timestamp").alias("run_timestamp"),
-        "metric", "value")
-
+def history_append(metrics: DataFrame, path: str) -> DataFrame:
+    """Append rows (run_date, run_timestamp, metric, value) to the history at ``path`` and return it.
 
-def history_append(metrics: DataFrame, run_ts: dt.datetime, path: str) -> DataFrame:
-    """Append a run's metrics to the long history table at ``path``; returns the appended rows."""
-    rows = history_rows(metrics, run_ts)
-    rows.write.mode("append").parquet(path)
-    return rows
+    A metric that the history already has for a run is left out, so a repeated append changes
+    nothing.
+    """
+    spark = metrics.sparkSession
+    if path_exists(spark, path):
+        metrics = metrics.join(spark.read.parquet(path).select("run_timestamp", "metric"), ["run_timestamp", "metric"], "left_anti")
+    metrics.select("run_date", "run_timestamp", "metric", "value").write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 def metrics_upsert(old: DataFrame, new: DataFrame, keys: list[str], value: str = "value",

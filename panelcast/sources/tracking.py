@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions import first_last, last_first_to_first_last, nan_to_null, nfc, strip_ws
+from panelcast.sources.sinks import land
 
 # The five tracking feeds and the thresholds the provider applies before publishing.
 FEEDS = ["exit_velo", "expected_stats", "sprint_speed", "bat_tracking", "pitch_mix"]
@@ -96,11 +97,6 @@ def name_map(raw_feeds: dict[str, DataFrame]) -> DataFrame:
     return out.distinct()
 
 
-def land_feeds(cleaned: dict[str, DataFrame], root: str) -> dict[str, str]:
-    """Write each cleaned feed as its own table, partitioned by season."""
-    paths = {}
-    for feed, df in cleaned.items():
-        path = f"{root.rstrip('/')}/{feed}"
-        df.drop("year").write.mode("overwrite").partitionBy("season").parquet(path)
-        paths[feed] = path
-    return paths
+def land_feeds(cleaned: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write each cleaned feed as its own table under the new folder ``root``, partitioned by season."""
+    return {feed: land(df.drop("year"), f"{root}/{feed}") for feed, df in cleaned.items()}

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.functions import clean_name, innings_to_decimal, nan_to_null
+from panelcast.sources.sinks import current_version, is_file, versions
 
 KEYS = ["player", "team"]
 
@@ -61,30 +62,9 @@ def leaders(stream: DataFrame, line: SnapshotLine = BATTING) -> DataFrame:
                       F.size("dates").cast("bigint").alias("snapshots"))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def versions(spark: SparkSession, sink: str) -> list[tuple[int, str]]:
-    """Completed versions of the result table, oldest first."""
-    fs, root = _fs(spark, sink)
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append((int(name[2:]), st.getPath().toString()))
-    return sorted(out)
-
-
 def latest_table(spark: SparkSession, sink: str, line: SnapshotLine = BATTING) -> DataFrame:
-    done = versions(spark, sink)
-    if not done:
-        return spark.createDataFrame([], line.schema)
-    return spark.read.parquet(done[-1][1])
+    table = current_version(spark, sink)
+    return spark.createDataFrame([], line.schema) if table is None else table
 
 
 def _merge_into(sink: str, line: SnapshotLine):
@@ -100,16 +80,13 @@ def _merge_into(sink: str, line: SnapshotLine):
 
 
 def start(spark: SparkSession, source: str, checkpoint: str, sink: str,
-          max_files_per_trigger: int | None = None, file_glob: str | None = None,
-          line: SnapshotLine = BATTING) -> StreamingQuery:
-    """Process every snapshot file available under the folder ``source`` (then stop) into
-    ``sink``; ``file_glob`` restricts the files read within the folder."""
-    reader = spark.readStream
-    batch_reader = spark.read
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-        batch_reader = batch_reader.option("pathGlobFilter", file_glob)
-    reader = reader.schema(batch_reader.parquet(source).schema)
+          max_files_per_trigger: int | None = None, line: SnapshotLine = BATTING) -> StreamingQuery:
+    """Process every snapshot file available at ``source``, a Parquet file or a folder of them,
+    into ``sink``, then stop."""
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
+    if is_file(spark, source):  # a stream reads folders: take this file of its own
+        source, name = source.rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (leaders(reader.parquet(source), line).writeStream.outputMode("update")
@@ -121,9 +98,9 @@ def start(spark: SparkSession, source: str, checkpoint: str, sink: str,
 
 
 def run(spark: SparkSession, source: str, checkpoint: str, sink: str,
-        file_glob: str | None = None, line: SnapshotLine = BATTING) -> DataFrame:
+        line: SnapshotLine = BATTING) -> DataFrame:
     """Run the stream to the end of the available input and return the current result."""
-    query = start(spark, source, checkpoint, sink, file_glob=file_glob, line=line)
+    query = start(spark, source, checkpoint, sink, line=line)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

@@ -116,12 +116,14 @@ def test_residual_calibration_uses_earlier_seasons_only(spark):
     frame = models.residual_inputs(spark, root, BATTER)
     holdout = frame.agg(F.max("season")).first()[0]
     assert out.holdout_season == holdout
-    _, _, sigma, _ = models.fit_residual(frame.filter(F.col("season") < holdout), BATTER, 0.1, 0.5)
+    earlier = frame.filter(F.col("season") < holdout)
+    penalty = models.chosen_penalty(earlier, BATTER)
+    _, _, sigma, _ = models.fit_residual(earlier, BATTER, *penalty)
     assert out.sigma == pytest.approx(sigma, rel=1e-9)
     test_rows = frame.filter(F.col("season") == holdout).count()
     assert out.n == test_rows
     assert out.coverage + out.below_share + out.above_share == pytest.approx(1.0)
-    model, stats, _, _ = models.fit_residual(frame.filter(F.col("season") < holdout), BATTER, 0.1, 0.5)
+    model, stats, _, _ = models.fit_residual(earlier, BATTER, *penalty)
     scored = model.transform(ml.linear_vectors(frame.filter(F.col("season") == holdout), stats,
                                                models.residual_columns(BATTER)))
     errs = [r.label - r.prediction for r in scored.select("label", "prediction").collect()]

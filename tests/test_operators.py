@@ -14,6 +14,7 @@ from panelcast.operators.baseline import marcel_expr, marcel_from_lagged, marcel
 from panelcast.operators.lags import calendar_lags, row_lags
 from panelcast.operators.panel import batter_panel, mix_profile
 from panelcast.operators.revisions import current_state, merge_arrivals
+from panelcast.plans.history import promotions
 from panelcast.spec import BATTER, PITCHER
 
 PANEL = "playerid long, season int, woba double, pa long, age int"
@@ -128,13 +129,16 @@ def test_walk_forward_folds(spark):
                    (2021, 2018, "train"), (2021, 2019, "train"), (2021, 2020, "train"), (2021, 2021, "validation")}
 
 
-def test_kfold_is_deterministic_and_balanced(spark):
-    df = spark.range(5000).select(F.col("id").alias("playerid"), F.lit(2020).alias("season"))
-    a = ml.kfold_assign(df, ["playerid", "season"]).groupBy("fold").count().collect()
-    b = ml.kfold_assign(df, ["playerid", "season"]).groupBy("fold").count().collect()
-    sizes = sorted(r["count"] for r in a)
-    assert sorted(r["count"] for r in b) == sizes and len(sizes) == 5
-    assert max(sizes) / min(sizes) <= 1.05
+def test_kfold_depends_on_the_keys_alone(spark):
+    df = spark.range(5003).select(F.col("id").alias("playerid"), (2000 + F.col("id") % 7).alias("season"))
+    folds = lambda frame, n: {(r.playerid, r.season): r.fold for r in
+                              ml.kfold_assign(frame, ["playerid", "season"], rows_per_task=n).collect()}
+    whole = folds(df, 100_000)
+    assert whole == folds(df.repartition(5).orderBy(F.desc("playerid")), 300)
+    sizes = [sum(f == k for f in whole.values()) for k in range(5)]
+    assert sum(sizes) == 5003 and max(sizes) - min(sizes) <= 1
+    by_season = [sum(f == 0 for (_, s), f in whole.items() if s == x) for x in range(2000, 2007)]
+    assert all(90 < n < 200 for n in by_season)
 
 
 def test_impute_scale_worked_case(spark):
@@ -163,6 +167,17 @@ def test_exact_medians_against_python(spark):
         assert got[col] == pytest.approx((xs[(n - 1) // 2] + xs[n // 2]) / 2)
 
 
+def test_medians_gather_few_values(spark):
+    """Ties are counted, not gathered: a million zeros and ones leave nothing between the bounds."""
+    df = spark.range(1_000_000).select((F.col("id") % 2).alias("flag"), (F.col("id") * 7919 % 1_000_003).alias("spread"))
+    bands = ml.middle_bands(df, ["flag", "spread"], 100_000, 100_000)
+    assert bands["flag"].between == [] and len(bands["spread"].between) < 200
+    spread = sorted(i * 7919 % 1_000_003 for i in range(1_000_000))
+    want = {"flag": 0.5, "spread": (spread[499_999] + spread[500_000]) / 2}
+    assert ml.exact_medians(df, ["flag", "spread"]) == want
+    assert {c: ev.exact_median_value(df, c, accuracy=1000, max_band=50) for c in want} == want
+
+
 def test_interval_worked_case(spark):
     df = spark.createDataFrame([(4.00,)], "forecast double")
     r = ev.with_interval(df, F.lit(0.60), 2).first()
@@ -249,31 +264,12 @@ def test_revision_merge_is_idempotent_and_order_free(spark, tmp_path):
 
 
 def test_champion_rule(spark):
-    from pyspark.sql import Window
-    df = spark.createDataFrame([(i, v) for i, v in enumerate([.030, .031, .030, .029])], "run int, mae double")
-    w = Window.orderBy("run")
-    best = F.min("mae").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    got = [r.p for r in df.select((best.isNull() | (F.col("mae") < best)).alias("p")).orderBy("run").collect()]
-    assert got == [True, False, False, True]
-
-
-@pytest.mark.parametrize("case", ["odd", "even", "ties", "one", "narrowed", "narrowed_ties"])
-def test_exact_median_matches_brute_force(spark, case):
-    import random
-    import statistics
-    rng = random.Random(7)
-    xs = {
-        "odd": [rng.random() for _ in range(1001)],
-        "even": [rng.random() for _ in range(2000)],
-        "ties": [1.0] * 3000 + [2.0] * 2999 + [0.5] * 10,
-        "one": [3.0],
-        "narrowed": [rng.gauss(0, 1) for _ in range(60_000)],
-        "narrowed_ties": [float(rng.randint(0, 5)) for _ in range(60_000)],
-    }[case]
-    df = spark.createDataFrame([(x,) for x in xs] + [(None,)], "x double")
-    # A small band limit forces the sketch narrowing on the larger cases.
-    got = spark.range(1).select(ev.exact_median(df, "x", accuracy=1000, max_band=2000).alias("m")).first().m
-    assert got == statistics.median(xs)
+    """Made-up errors of four runs: ties and worse runs are not promoted."""
+    runs = [("woba", dt.datetime(2020 + i, 1, 1), v) for i, v in enumerate([.5, .5, .4, .45])]
+    out = promotions(spark.createDataFrame(runs, "target string, run_timestamp timestamp, value double")).orderBy("run_timestamp").collect()
+    assert [r.promoted for r in out] == [True, False, True, False]
+    assert [r.champion_version for r in out] == [1, 1, 2, 2]
+    assert [r.champion_since.year for r in out] == [2020, 2020, 2022, 2022]
 
 
 def test_exact_median_of_nothing_is_null(spark):

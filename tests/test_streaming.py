@@ -48,3 +48,15 @@ def test_pitching_line_restarts_with_decimal_innings(spark, tmp_path):
     again = {r.player: r for r in spring_leaders.run(spark, str(src), ck, sink, line=line).collect()}
     assert second == again
     assert second["Ed Poe"].ip == 5.0 and second["Ed Poe"].snapshots == 2 and second["Lu Ray"].snapshots == 1
+
+
+def test_a_file_and_a_folder_of_parts_give_the_same_rows(spark, tmp_path):
+    # Invented players for the test.
+    rows = [(dt.date(2026, 2, 1 + i % 9), f"Player {i % 17}", "AAA", i, i / 100) for i in range(60)]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    frame.repartition(4).write.parquet(str(tmp_path / "folder"))
+    frame.coalesce(1).write.parquet(str(tmp_path / "one"))
+    (file,) = (tmp_path / "one").glob("part-*.parquet")
+    found = [sorted(spring_leaders.run(spark, str(source), str(tmp_path / f"ck{i}"), str(tmp_path / f"sink{i}")).collect())
+             for i, source in enumerate((file, tmp_path / "folder"))]
+    assert found[0] == found[1] and len(found[0]) == 17
