@@ -23,7 +23,10 @@ from panelcast.spec import PanelSpec
 
 def marcel_expr(present: list[Column], target: list[Column], exposure: list[Column], age: Column,
                 spec: PanelSpec) -> Column:
-    """The projection from up to three lag rows, given their presence flags and values."""
+    """The projection from up to three lag rows, given their presence flags and values.
+
+    Weights and prior strength of ``spec`` may be columns; without ``digits`` it is not rounded.
+    """
     weights = spec.lag_weights
     wsum = None
     tsum = None
@@ -41,7 +44,7 @@ def marcel_expr(present: list[Column], target: list[Column], exposure: list[Colu
     age_used = F.coalesce(age.cast("double"), F.lit(float(spec.default_age)))
     proj = (F.try_divide(x * e + F.lit(spec.prior_mean) * k, e + k)
             + F.lit(spec.age_slope) * (F.lit(float(spec.peak_age)) - age_used))
-    return F.when(wsum > 0, round_half_even(proj, spec.digits))
+    return F.when(wsum > 0, proj if spec.digits is None else round_half_even(proj, spec.digits))
 
 
 def lag_count(present: list[Column]) -> Column:

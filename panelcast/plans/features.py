@@ -212,13 +212,18 @@ SELECT playerid, season, xfip AS label, xfip_y1, xfip_y2, CASE WHEN has_y1 THEN
 FROM f WHERE ip >= 30 AND xfip IS NOT NULL AND season NOT IN (SELECT season FROM w)""")
 
 
+# Pitcher columns whose change from row to row is a feature.
+ARSENAL = ["k_minus_bb_pct", "best_whiff", "usage_entropy"]
+
+
 def rowlag_frame(panel: DataFrame, spec: PanelSpec = BATTER) -> DataFrame:
     """Warehouse-style frame: exposure filter first, then previous-row lags, then rows with a
     lag-1 target, flagged for the evaluation season of the unfiltered panel."""
     t = spec.target
     kept = panel.filter(F.col(spec.exposure) >= spec.min_exposure_rowlag)
-    lag_cols = {1: [t, "k_pct", "bb_pct", "iso", "babip", "xwoba", "age", "team", spec.exposure, "g"],
-                2: [t, "k_pct", "bb_pct", "xwoba", "team", spec.exposure, "g"], 3: [t]}
+    lag_cols = {1: [t, "k_pct", "bb_pct", "iso", "babip", "xwoba", "age", "team", spec.exposure, "g",
+                    "era", "fip", *ARSENAL],
+                2: [t, "k_pct", "bb_pct", "xwoba", "team", spec.exposure, "g", *ARSENAL], 3: [t]}
     lag_cols = {k: [c for c in v if c in panel.columns] for k, v in lag_cols.items()}
     out = row_lags(kept, lag_cols, spec.entity, spec.period)
     out = out.filter(F.col(f"{t}_lag1").isNotNull())
@@ -245,6 +250,39 @@ SELECT playerid, season, woba AS label, woba_lag1, woba_lag2, woba_lag3, woba_la
 FROM r WHERE woba_lag1 IS NOT NULL""")
 
 
+def training_frame_rowlag_pitchers(spark: SparkSession, root: str) -> DataFrame:
+    """The warehouse's pitcher training view ``v_train_pitchers``: innings filter first, then the
+    previous rows' values, changes of the arsenal and the evaluation flag."""
+    frame = rowlag_frame(inputs.pitch_panel(spark, root), PITCHER)
+    lag = lambda c, k=1: F.col(f"{c}_lag{k}")
+    changed = F.coalesce(lag("team") != lag("team", 2), F.lit(False)).cast("int")
+    view = frame.select(
+        "playerid", "season", "label", "xfip_lag1", "xfip_lag2", "xfip_lag3", "xfip_delta_1",
+        (lag("k_minus_bb_pct") - lag("k_minus_bb_pct", 2)).alias("k_minus_bb_delta_1"),
+        (lag("best_whiff") - lag("best_whiff", 2)).alias("whiff_delta_1"),
+        (lag("usage_entropy") - lag("usage_entropy", 2)).alias("usage_entropy_delta_1"),
+        (lag("age") - PITCHER.peak_age).cast("int").alias("age_from_peak"), (lag("ip") / PITCHER.full_exposure).alias("ip_rate"),
+        (lag("era") - lag("fip")).alias("fip_era_gap"), (lag("age") * lag("k_minus_bb_pct")).alias("age_x_kbb"),
+        changed.alias("team_changed"), "is_eval")
+    view.createOrReplaceTempView("v_train_pitchers")
+    return view
+
+
+TRAINING_FRAME_ROWLAG_PITCHERS_SQL = with_ctes(PITCH_PANEL_CTE, """
+q AS (SELECT *, row_number() OVER (PARTITION BY playerid ORDER BY season) AS rn FROM pp WHERE ip >= 30)
+""", select="""
+SELECT q.playerid, q.season, q.xfip AS label, a.xfip AS xfip_lag1, b.xfip AS xfip_lag2, c.xfip AS xfip_lag3,
+       a.xfip - b.xfip AS xfip_delta_1, a.k_minus_bb_pct - b.k_minus_bb_pct AS k_minus_bb_delta_1,
+       a.best_whiff - b.best_whiff AS whiff_delta_1, a.usage_entropy - b.usage_entropy AS usage_entropy_delta_1,
+       a.age - 27 AS age_from_peak, a.ip / 200 AS ip_rate, a.era - a.fip AS fip_era_gap,
+       a.age * a.k_minus_bb_pct AS age_x_kbb, coalesce(a.team <> b.team, false)::INT AS team_changed,
+       q.season = (SELECT max(season) FROM pp) - 1 AS is_eval
+FROM q JOIN q a ON a.playerid = q.playerid AND a.rn = q.rn - 1
+       LEFT JOIN q b ON b.playerid = q.playerid AND b.rn = q.rn - 2
+       LEFT JOIN q c ON c.playerid = q.playerid AND c.rn = q.rn - 3
+WHERE a.xfip IS NOT NULL""")
+
+
 def scoring_frame(spark: SparkSession, root: str) -> DataFrame:
     """Next-season feature rows for every batter present in the newest season."""
     out = fx.scoring_frame(inputs.bat_panel(spark, root), inputs.park_index(spark, root), BATTER)

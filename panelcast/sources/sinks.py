@@ -40,14 +40,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return status is not None and status.isFile()
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The files and folders in ``path``; none if there is no such folder."""
+    fs, status = _status(spark, path)
+    return [x.getPath().toString() for x in fs.listStatus(status.getPath())] if status else []
+
+
 def versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
     """Completed versions of the table at ``path``, oldest first."""
-    fs, status = _status(spark, path)
-    if status is None:
-        return []
-    folders = [x.getPath() for x in fs.listStatus(status.getPath())]
-    return sorted((int(x.getName()[2:]), x.toString()) for x in folders
-                  if x.getName().startswith("v=") and fs.exists(x.suffix("/_SUCCESS")))
+    return sorted((int(x.rsplit("/v=", 1)[1]), x) for x in children(spark, path)
+                  if "/v=" in x and path_exists(spark, f"{x}/_SUCCESS"))
 
 
 def current_version(spark: SparkSession, path: str) -> DataFrame | None:

@@ -19,7 +19,7 @@ class PanelSpec:
     prior_mean: float
     prior_strength: float
     age_slope: float
-    digits: int
+    digits: int | None
     min_exposure: float
     min_exposure_rowlag: float
     full_exposure: float
