@@ -61,21 +61,18 @@ def batter_panel(board: DataFrame, exit_velo: DataFrame, expected: DataFrame, sp
 def mix_profile(pitch_mix: DataFrame) -> DataFrame:
     """Arsenal summary per (player_id, season) from cleaned pitch-mix rows.
 
-    With u the usage as given: count, max u, max whiff, usage-weighted whiff over
-    rows with a whiff value (NULL unless their usage sums above 0), min run value
-    per 100, and usage entropy -sum u*log2(clip(u, 1e-10, 1)).  Usage is kept in the
+    With u the usage as given: count, max u, max whiff, usage-weighted whiff (pitches
+    without a whiff value count as 0; NULL unless usage sums above 0), min run value per 100, and usage entropy -sum u*log2(clip(u, 1e-10, 1)).  Usage is kept in the
     feed's unit, so percentages above 1 contribute 0 to the entropy.
     """
     u = F.col("pitch_usage")
     whiff = F.col("whiff_percent")
     clipped = F.least(F.greatest(u, F.lit(1e-10)), F.lit(1.0))
-    usage_with_whiff = F.sum(F.when(whiff.isNotNull(), u))
     return (pitch_mix.groupBy("player_id", "season")
             .agg(F.count(F.lit(1)).alias("n_pitch_types"),
                  F.max(u).alias("primary_usage"),
                  F.max(whiff).alias("best_whiff"),
-                 F.when(usage_with_whiff > 0,
-                        F.try_divide(F.sum(u * whiff), usage_with_whiff)).alias("avg_whiff_weighted"),
+                 F.when(F.sum(u) > 0, F.coalesce(F.sum(u * whiff), F.lit(0.0)) / F.sum(u)).alias("avg_whiff_weighted"),
                  F.min("run_value_per_100").alias("best_rv100"),
                  (-F.sum(u * F.log2(clipped))).alias("usage_entropy")))
 

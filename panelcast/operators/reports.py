@@ -141,13 +141,14 @@ def sanitize_report(names: DataFrame) -> DataFrame:
 def crosswalk(board_keys: DataFrame, track_keys: DataFrame) -> DataFrame:
     """Board id x tracking id pairs sharing a normalised name and at least one season.
 
-    Inputs carry distinct (board, id, player, season).  ``ambiguous`` marks a pair
-    whose name maps to several ids on either side in some shared season.
+    Inputs carry distinct (board, id, player, season).  ``player`` is the name shared in the
+    latest season; ``ambiguous`` marks a pair whose name maps to several ids on either side in
+    some shared season.
     """
     keys = ["board", "player", "season"]
-    b_n = board_keys.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nb"))
-    t_n = track_keys.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nt"))
-    pairs = board_keys.join(track_keys, keys, "inner").join(b_n, keys).join(t_n, keys)
-    return (pairs.groupBy("board", "playerid", "player_id")
-            .agg(F.min("player").alias("player"), F.count(F.lit(1)).alias("seasons"),
+    same_name = Window.partitionBy(*keys)
+    board = board_keys.withColumn("_nb", F.count(F.lit(1)).over(same_name))
+    track = track_keys.withColumn("_nt", F.count(F.lit(1)).over(same_name))
+    return (board.join(track, keys).groupBy("board", "playerid", "player_id")
+            .agg(F.max_by("player", "season").alias("player"), F.count(F.lit(1)).alias("seasons"),
                  F.bool_or((F.col("_nb") > 1) | (F.col("_nt") > 1)).alias("ambiguous")))

@@ -124,9 +124,8 @@ MIX_PROFILE_CTE = """
 mixp AS (
   SELECT player_id, season, count(*) AS n_pitch_types, max(pitch_usage) AS primary_usage,
          max(whiff_percent) AS best_whiff,
-         CASE WHEN sum(CASE WHEN whiff_percent IS NOT NULL THEN pitch_usage END) > 0
-              THEN sum(pitch_usage * whiff_percent)
-                   / sum(CASE WHEN whiff_percent IS NOT NULL THEN pitch_usage END) END AS avg_whiff_weighted,
+         CASE WHEN sum(pitch_usage) > 0
+              THEN coalesce(sum(pitch_usage * whiff_percent), 0) / sum(pitch_usage) END AS avg_whiff_weighted,
          min(run_value_per_100) AS best_rv100,
          -sum(pitch_usage * log2(least(greatest(pitch_usage, 1e-10), 1.0))) AS usage_entropy,
          min(player) AS player

@@ -206,7 +206,7 @@ def batted_ball_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return (out.select(F.col("player_id").cast("bigint"), "player", "season", "avg_hit_speed",
                        "brl_percent", "ev95percent", "est_woba", "sprint_speed", "avg_bat_speed",
                        "woba", "pa")
-            .orderBy(F.col("avg_hit_speed").desc_nulls_last(), "player_id"))
+            .orderBy(F.col("avg_hit_speed").desc_nulls_last(), "player_id", "season"))
 
 
 BATTED_BALL_LEADERBOARD_SQL = with_ctes(BAT_PANEL_CTE, """
@@ -221,7 +221,7 @@ FROM ev e LEFT JOIN xs1 x ON x.player = e.player AND x.season = e.season
           LEFT JOIN bt1 t ON t.player = e.player AND t.season = e.season
           LEFT JOIN bb1 b ON b.player = e.player AND b.season = e.season
 WHERE e.role = 'batter'
-ORDER BY e.avg_hit_speed DESC NULLS LAST, e.player_id""")
+ORDER BY e.avg_hit_speed DESC NULLS LAST, e.player_id, e.season""")
 
 
 def pitch_mix_class(spark: SparkSession, root: str) -> DataFrame:
