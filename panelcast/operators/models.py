@@ -256,7 +256,7 @@ def _label_scale(train: DataFrame) -> tuple[float, float]:
 
 
 # A fold stops adding trees once its validation error falls by less than this share.
-STOP_BELOW = 0.002
+STOP_BELOW = 0.005
 
 
 def boosted_oof(frame: DataFrame, features: list[str], keys: list[str], params: TreeParams,

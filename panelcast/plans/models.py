@@ -188,23 +188,23 @@ def residual_columns(spec: PanelSpec) -> list[str]:
     if spec.kind == "bat":
         lag1 = ["woba", "xwoba", "k_pct", "bb_pct", "iso", "babip", "brl_percent", "avg_hit_speed",
                 "sprint_speed", "est_woba"]
-        extra = ["age_from_peak", "age_sq", "pa_rate", "luck", "park_factor", "team_changed", "oof_delta"]
+        extra = ["age_from_peak", "age_sq", "pa_rate", "luck", "park_factor", "team_changed", "oof_delta", "abs_delta"]
     else:
         lag1 = ["xfip", "era", "fip", "k_pct", "bb_pct", "hr_per_9", "k_minus_bb_pct", "best_whiff",
                 "usage_entropy", "est_era"]
         extra = ["age_from_peak", "age_sq", "ip_rate", "park_factor", "team_changed", "g_change_rate",
-                 "oof_delta"]
+                 "oof_delta", "abs_delta"]
     return [*[f"{c}_y1" for c in lag1], *extra]
 
 
-def residual_features(lagged: DataFrame, park_index: DataFrame, model_preds: DataFrame | None,
+def residual_features(lagged: DataFrame, park_index: DataFrame, model_preds: DataFrame,
                       spec: PanelSpec, base_fallback: bool = False) -> DataFrame:
     """Residual-model features of lagged rows that have a row at t-1.
 
     Age and exposure default to 28 and 0 when the previous row lacks them; the park factor
-    falls back to the team's long-run factor, then 100; ``oof_delta`` is the boosted model's
-    prediction for the row's period minus the baseline (out-of-fold in training, the model's
-    forecast when scoring), NULL where it has none.
+    falls back to the team's long-run factor, then 100; ``oof_delta`` and ``abs_delta`` are the
+    predictions of the two boosted models for the row's period minus the baseline (out-of-fold in
+    training, the models' forecasts when scoring), NULL where there are none.
     """
     base = f"marcel_{spec.target}"
     framed = fx.feature_columns(lagged.filter(F.col("has_y1")), spec)
@@ -219,16 +219,20 @@ def residual_features(lagged: DataFrame, park_index: DataFrame, model_preds: Dat
     if spec.kind == "bat":
         cols["luck"] = F.col("est_woba_y1") - F.col("woba_y1")
     framed = framed.withColumns(cols)
-    if model_preds is not None:
-        deltas = model_preds.select(spec.entity, spec.period, F.col("oof_prediction").alias("_oof"))
-        framed = framed.join(deltas, [spec.entity, spec.period], "left")
-        framed = framed.withColumn("oof_delta", F.col("_oof") - F.col(base)).drop("_oof")
-    else:
-        framed = framed.withColumn("oof_delta", F.lit(None).cast("double"))
-    return framed
+    keys = [spec.entity, spec.period]
+    preds = model_preds.select(*keys, F.col("oof_prediction").alias("_oof"), F.col("abs_prediction").alias("_abs"))
+    framed = framed.join(preds, keys, "left")
+    return framed.withColumns({"oof_delta": F.col("_oof") - F.col(base), "abs_delta": F.col("_abs") - F.col(base)}).drop("_oof", "_abs")
+
 
+def stacked_predictions(squared: DataFrame, absolute: DataFrame, spec: PanelSpec) -> DataFrame:
+    """Out-of-fold predictions of both boosted models, side by side."""
+    keys = [spec.entity, spec.period]
+    return squared.select(*keys, F.col("prediction").alias("oof_prediction")).join(
+        absolute.select(*keys, F.col("prediction").alias("abs_prediction")), keys)
 
-def residual_frame_from(lagged: DataFrame, park_index: DataFrame, oof: DataFrame | None, spec: PanelSpec,
+
+def residual_frame_from(lagged: DataFrame, park_index: DataFrame, oof: DataFrame, spec: PanelSpec,
                         first_prior: int = RESIDUAL_FIRST_PRIOR) -> DataFrame:
     """Rows with a label and a row at t-1 (t-1 >= ``first_prior``); label = actual - baseline."""
     base = f"marcel_{spec.target}"
@@ -239,16 +243,18 @@ def residual_frame_from(lagged: DataFrame, park_index: DataFrame, oof: DataFrame
     return ml.with_recency(framed, spec.period, spec.decay)
 
 
-def residual_inputs(spark: SparkSession, root: str, spec: PanelSpec, with_oof: bool = True) -> DataFrame:
-    panel = inputs.panel_for(spark, root, spec.kind)
-    lagged = fx.lagged_panel(panel, spec)
-    oof = boosted_oof(spark, root, spec) if with_oof else None
-    return ml.reliable(residual_frame_from(lagged, inputs.park_index(spark, root), oof, spec))
+def residual_inputs(spark: SparkSession, root: str, spec: PanelSpec) -> DataFrame:
+    frame, keys = model_frame(spark, root, spec), [spec.entity, spec.period]
+    squared, absolute = (ml.boosted_oof(frame, model_features(spec), keys, DEFAULT_TREES, spec.period, loss, refit=False).oof
+                         for loss in ("squared", "absolute"))
+    lagged = fx.lagged_panel(inputs.panel_for(spark, root, spec.kind), spec)
+    return ml.reliable(residual_frame_from(lagged, inputs.park_index(spark, root),
+                                           stacked_predictions(squared, absolute, spec), spec))
 
 
 def residual_frame(spark: SparkSession, root: str) -> DataFrame:
     """Recent batter-seasons labelled actual - baseline with previous-season features, fallback
-    park factor and the boosted model's out-of-fold delta."""
+    park factor and the boosted models' out-of-fold deltas."""
     frame = residual_inputs(spark, root, BATTER)
     return frame.select("playerid", "season", "label", "marcel_woba", "weight", *residual_columns(BATTER))
 

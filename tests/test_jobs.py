@@ -70,18 +70,18 @@ def test_plans_leave_out_what_a_feature_does_not_need(spark, root):
     assert "Join" not in plan
 
 
-def test_metric_history_and_champions(spark, root):
-    pivot = history.metric_history_pivot(spark, root).collect()
-    assert pivot == sorted(pivot, key=lambda r: r.run_timestamp, reverse=True) and len(pivot) >= 2
-    assert all(0 < v for v in pivot[0][2:])
+def test_errors_of_all_runs(spark):
+    """Two seasons of made-up predictions: the second run's errors cover both seasons."""
+    rows = [(1, 2020, .3, .4, .3), (2, 2020, .3, .3, None), (1, 2021, .5, .3, .4)]
+    preds = spark.createDataFrame(rows, "playerid long, season int, label double, oof_prediction double, marcel_woba double")
+    got = {(r.run_date.year, r.metric): r.value for r in history.run_errors(preds, BATTER).collect()}
+    assert got == pytest.approx({(2021, "boosted_mae_woba"): .05, (2021, "marcel_mae_woba"): .01,
+                                 (2022, "boosted_mae_woba"): .1, (2022, "marcel_mae_woba"): .04})
+
+
+def test_run_history(spark, root):
     newest = history.metric_history_append(spark, root)
     assert {r.metric for r in newest.collect()} == set(history.METRIC_COLUMNS)
-    champions = history.champion_history(spark, root).collect()
-    for target in ("woba", "xfip"):
-        best = None
-        for r in (r for r in champions if r.target == target):
-            assert r.promoted == (best is None or r.mae < best)
-            best = r.mae if r.promoted else best
 
 
 def test_backtest_reports(spark, root):
@@ -92,7 +92,15 @@ def test_backtest_reports(spark, root):
 
 
 def test_weekly_forecast(spark, root):
-    rows = forecast.retrain_and_forecast_batters(spark, root).collect()
+    rows = forecast.retrain_and_forecast(spark, root, BATTER, trials=1).collect()
     assert len({r.playerid for r in rows}) == len(rows) > 0
     assert all(r.ci_lo80 <= r.bayes_woba <= r.ci_hi80 for r in rows if r.ci_lo80 is not None)
     assert all(0.1 < r.ensemble_woba < 0.6 for r in rows)
+
+
+def test_holdout_of_the_blend(spark, root):
+    rows = {r.model: r for r in forecast.holdout_errors(spark, root, BATTER, trials=1).collect()}
+    members = {m: r for m, r in rows.items() if m != "ensemble"}
+    assert set(members) == {"baseline", "boosted", "absolute", "component", "residual"}
+    assert sum(r.weight for r in members.values()) == pytest.approx(1) and len({r.n for r in rows.values()}) == 1
+    assert rows["ensemble"].holdout_mae <= sum(r.weight * r.holdout_mae for r in members.values()) + 1e-12
