@@ -269,7 +269,8 @@ def boosted_oof(frame: DataFrame, features: list[str], keys: list[str], params:
     Trees fit (label - mean) / sd of the training rows, so stopping and absolute loss work on
     targets of any scale; predictions are mapped back.
     """
-    data = tree_vectors(frame, features)
+    needed = dict.fromkeys([*keys, period, "label", "weight", "features"])
+    data = reliable(tree_vectors(frame, features).select(*needed))
 
     def fold(v):
         mu, sd = _label_scale(data.filter(F.col(period) < v))
