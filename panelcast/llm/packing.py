@@ -46,7 +46,8 @@ class WordEncoder:
     def _part(self, part: str) -> bytes:
         known = self.parts.get(part)
         if known is None:
-            as_bytes = part if part.isascii() else self.bytes.pre_tokenize_str(part)[0][0]
+            # Only printable ASCII stands for itself in the vocabulary; control characters do not.
+            as_bytes = part if part.isascii() and part.isprintable() else self.bytes.pre_tokenize_str(part)[0][0]
             ids = [x.id for x in self.tokenizer.model.tokenize(as_bytes)]
             known = self.parts[part] = pack_ids(f"<{len(ids)}I", *ids)
         return known

@@ -56,6 +56,13 @@ def test_remembered_words_encode_like_whole_texts(text):
     assert encoder.encode([text, text])[1] == encoder._plain(text)
 
 
+def test_every_ascii_character_encodes_like_whole_texts(vocabulary):
+    """Control characters too, alone and inside words."""
+    encoder = packing.WordEncoder(vocabulary)
+    texts = [form.format(chr(i)) for i in range(128) for form in ("{}", "ab{} cd", "a{0}{0}b", "1{}.", "é{}")]
+    assert encoder.encode(texts) == [encoder._plain(x) for x in texts]
+
+
 def test_best_fit_with_few_open_sequences():
     """The tightest open sequence takes a piece; with too many open, the fullest closes."""
     bins = packing.OpenSequences(10, 2)
