@@ -63,7 +63,10 @@ def _suffix(host: Column) -> Column:
 
 @dataclass
 class UrlModel:
-    """``trees`` is None where the labels gave no choice; ``usual`` is then the verdict."""
+    """``suffixes`` has the number of labelled URLs and the block rate of every host suffix.
+
+    ``trees`` is None where the labels gave no choice; ``usual`` is then the verdict.
+    """
 
     trees: GBTClassificationModel | None
     suffixes: DataFrame
@@ -85,31 +88,30 @@ def lexical_features(pages: DataFrame, url: str, suffixes: DataFrame, blocked_sh
         "hyphens": F.length(text) - F.length(F.replace(text, F.lit("-"), F.lit(""))), "entropy": _entropy(host),
         "parameters": F.when(text.contains("?"), F.size(F.split(F.regexp_extract(text, r"\?([^#]*)", 1), "&"))).otherwise(0),
         "suffix_rate": F.coalesce(rate, F.lit(blocked_share)), "suffix_count": F.log1p(F.coalesce(n, F.lit(0)))}
-    # At most max_suffixes rows: see train().
-    return pages.join(F.broadcast(known), _suffix(host) == F.col(suffix), "left").withColumn(
+    return pages.join(known, _suffix(host) == F.col(suffix), "left").withColumn(
         name, F.struct(*[values[k].cast("double").alias(k) for k in FEATURES])).drop(suffix, f"{suffix}_stats")
 
 
-def train(labelled: DataFrame, sample: int = 50_000, max_suffixes: int = 1000, trees: int = 20, depth: int = 4) -> UrlModel:
+def train(labelled: DataFrame, sample: int = 50_000, trees: int = 20, depth: int = 4) -> UrlModel:
     """Fit trees on ``url`` and ``blocked`` (boolean) of ``labelled``.
 
-    The fit uses a hash sample of about ``sample`` rows, and block rates of the ``max_suffixes``
-    commonest host suffixes in it.  With no labels every URL is allowed; with one kind of label
-    every URL gets it.  NULL labels are skipped.
+    Counts and block rates of host suffixes come from all labelled rows; the trees are fitted on
+    a hash sample of about ``sample`` of them.  With no labels every URL is allowed; with one kind
+    of label in the sample, or none, every URL gets the commoner label of all rows.  NULL labels
+    are skipped.
     """
     known = labelled.where(F.col("blocked").isNotNull()).select("url", F.col("blocked").cast("double").alias("label"))
-    total = known.count()
-    share = min(1.0, sample / max(total, 1))
+    counts = written(
+        known.groupBy(_suffix(host_of(F.coalesce("url", F.lit("")))).alias("suffix"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("blocked")), "url_filter_suffixes")
+    n, blocked = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("blocked"), F.lit(0.0))).first()
+    rate = (blocked + 1) / (n + 2)
+    suffixes = counts.select("suffix", "n", ((F.col("blocked") + 10 * rate) / (F.col("n") + 10)).alias("rate"))
+    share = min(1.0, sample / max(n, 1))
     rows = written(
         known.where(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < int(share * 1_000_000)).coalesce(8), "url_filter_sample")
-    n, blocked = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
-    rate = (blocked + 1) / (n + 2)
-    suffixes = written(
-        rows.groupBy(_suffix(host_of(F.coalesce("url", F.lit("")))).alias("suffix"))
-        .agg(F.count(F.lit(1)).alias("n"), ((F.sum("label") + 10 * rate) / (F.count(F.lit(1)) + 10)).alias("rate"))
-        .orderBy(F.desc("n"), "suffix").limit(max_suffixes), "url_filter_suffixes")
-    if blocked in (0, n):
-        return UrlModel(None, suffixes, rate, BLOCK if blocked else ALLOW)
+    if rows.select("label").distinct().count() < 2:
+        return UrlModel(None, suffixes, rate, BLOCK if rate > 0.5 else ALLOW)
     featured = lexical_features(rows, "url", suffixes, rate, "f").select("label", "f.*")
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(featured)
     fit = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7, featuresCol="features", labelCol="label").fit(

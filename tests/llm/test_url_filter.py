@@ -51,6 +51,25 @@ def test_trees_learn_lexical_signs(spark):
     assert url_filter.judge(pages(spark, URLS).limit(0), url_filter.RULES, model).count() == 0
 
 
+def test_suffix_rates_cover_all_labelled_urls(spark):
+    """Many made-up hosts, far more than the sample holds."""
+    urls = spark.range(6000).selectExpr("concat('http://www.h', id % 2000, '.net/', id) AS url", "id % 2000 < 500 AS blocked")
+    model = url_filter.train(urls, sample=300, trees=2)
+    rows = {r.suffix: r for r in model.suffixes.collect()}
+    assert len(rows) == 2000 and {r.n for r in rows.values()} == {3}
+    assert model.blocked_share == 1501 / 6002
+    assert rows["h7.net"].rate > model.blocked_share > rows["h1999.net"].rate
+    seen = url_filter.lexical_features(pages(spark, ["http://h7.net/", "http://new.org/"]), "url", model.suffixes, model.blocked_share, "f")
+    assert {r.page_id: r.f.suffix_rate for r in seen.collect()} == {0: rows["h7.net"].rate, 1: model.blocked_share}
+
+
+def test_a_sample_without_a_choice_leaves_the_common_verdict(spark):
+    """Copies of one URL are sampled together, so the sample can be empty."""
+    rows = spark.range(1000).selectExpr("'http://a.net/' AS url", "id > 0 AS blocked")
+    model = url_filter.train(rows, sample=1)
+    assert {r.verdict for r in url_filter.judge(pages(spark, URLS), {}, model).collect()} == {"block"}
+
+
 def test_one_kind_of_label_decides_for_all(spark):
     model = url_filter.train(spark.createDataFrame([("http://a.net/", True)] * 3, "url string, blocked boolean"))
     assert {r.verdict for r in url_filter.judge(pages(spark, URLS), {}, model).collect()} == {"block"}
