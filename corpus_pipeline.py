@@ -16,18 +16,18 @@ from panelcast.llm.queries import PACKING_VOCABULARY, vocabulary
 from panelcast.session import run_folder
 from panelcast.sources.tables import read_table
 
-#: A text that fits no known language gets about 1 / languages; clear ones are close to 1.
-LEAST_LANGUAGE_SCORE = 0.5
-
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in a language that the labelled ones are in; those without letters go."""
+    """Documents for which a language can be named; those without letters go.
+
+    The score plays no part: it is low for short texts whose words several languages share.
+    """
     model = language_id.train(docs)
     if not model.languages:
         return docs
     found = free_name(docs, "found")
     return (docs.withColumn(found, language_id.identify(F.col("text"), model, spark))
-            .where(F.col(f"{found}.score") >= LEAST_LANGUAGE_SCORE).select(*columns(docs)))
+            .where(F.col(f"{found}.lang") != language_id.UNDETERMINED).select(*columns(docs)))
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -33,6 +33,14 @@ def test_each_stage_takes_effect(spark, landed):
     assert kept[3] == clean
 
 
+def test_short_texts_of_shared_words_stay(spark, landed):
+    """Made-up texts: the word 'version' is equally common in four languages, so none is likely."""
+    rows = [(i, f"version {prose(lang, 30)}", lang, "s") for i, lang in enumerate(["aa", "bb", "cc", "dd"] * 5)]
+    docs = spark.createDataFrame([*rows, (100, "Version", "aa", "s"), (101, "version 2.0", None, "s"), (102, "2.0", "aa", "s")], DOCS)
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs, landed).collect()}
+    assert kept == {*range(20), 100, 101}
+
+
 def test_whole_run_places_every_kept_document(spark, landed):
     assert {r.doc_id for r in corpus_pipeline.run(spark, landed).collect()} == set(range(1, 13))
 
