@@ -62,6 +62,27 @@ PASSAGES = {
         ["free and unencumbered software released into the public domain"]),
 }
 
+# Further wordings in use, with the label of the licence and the phrases each must have.
+WORDINGS = [
+    ("isc",
+     "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+     "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+     ["for any purpose with or without fee", "hereby granted provided that the above copyright notice"]),
+    ("gpl",
+     "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+     "Public License version 2 as published by the Free Software Foundation",
+     ["you can redistribute it and or modify it", "as published by the free software foundation"]),
+    ("bsd",
+     "Redistribution and use in source and binary forms are permitted provided that the above copyright notice and "
+     "this paragraph are duplicated in all such forms",
+     ["redistribution and use in source and binary forms", "are duplicated in all such forms"]),
+    ("mpl",
+     "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not "
+     "use this file except in compliance with the License. You may obtain a copy of the License at "
+     "http://www.mozilla.org/MPL/",
+     ["are subject to the mozilla public license version"]),
+]
+
 
 @dataclass
 class Template:
@@ -83,7 +104,7 @@ def templates() -> list[Template]:
     for phrase, label in NAMES.items():
         words = alnum_words(phrase.encode())
         out.append(Template(label, words, [(0, words)], True))
-    for label, (text, phrases) in PASSAGES.items():
+    for label, text, phrases in [*((k, *x) for k, x in PASSAGES.items()), *WORDINGS]:
         words = alnum_words(text.encode())
         required = [alnum_words(x.encode()) for x in phrases]
         out.append(Template(label, words, [(_find(words, x), x) for x in required], False))
@@ -106,7 +127,10 @@ class RareWordIndex:
                 self.postings[template.words[i]].append((t, i))
 
     def search(self, words: list[bytes]) -> list[tuple[Template, int, float]]:
-        """Where templates start, and the share of their words found in place."""
+        """Where templates start, and the share of their words found in place.
+
+        A start below zero means that the text begins after the template's first words.
+        """
         votes: Counter[tuple[int, int]] = Counter()
         postings = self.postings
         for at, word in enumerate(words):
@@ -115,10 +139,11 @@ class RareWordIndex:
         found = []
         for (t, start), n in votes.items():
             template = self.templates[t]
-            if n < self.needed[t] or start < 0 or any(
-                    words[start + i:start + i + len(phrase)] != phrase for i, phrase in template.required):
+            if n < self.needed[t] or any(
+                    start + i < 0 or words[start + i:start + i + len(phrase)] != phrase for i, phrase in template.required):
                 continue
-            share = sum(a == b for a, b in zip(template.words, words[start:])) / len(template.words)
+            pairs = zip(template.words[max(0, -start):], words[max(0, start):])
+            share = sum(a == b for a, b in pairs) / len(template.words)
             if share >= self.least_share:
                 found.append((template, start, share))
         return found

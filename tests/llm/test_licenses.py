@@ -32,9 +32,17 @@ def test_passages_need_their_phrases_and_most_words(spark):
 
 
 def test_every_passage_is_found_in_itself(spark):
-    texts = [passage for passage, _ in licenses.PASSAGES.values()]
+    texts = [passage for passage, _ in licenses.PASSAGES.values()] + [passage for _, passage, _ in licenses.WORDINGS]
     got = by_id(licenses.scan_licenses(documents(spark, texts)), "labels")
-    assert all(label in got[i] for i, label in enumerate(licenses.PASSAGES, 1))
+    assert all(label in got[i] for i, label in enumerate([*licenses.PASSAGES, *[x for x, _, _ in licenses.WORDINGS]], 1))
+
+
+def test_other_wordings_and_a_missing_first_word(spark):
+    isc = licenses.PASSAGES["isc"][0]
+    older = isc.replace("and/or", "and")
+    texts = [older, f"{prose(1, 30)} {older} {prose(2, 30)}", isc.split(" ", 1)[1], older.split(" ", 1)[1], MIT.split(" ", 1)[1]]
+    got = by_id(licenses.scan_licenses(documents(spark, texts)), "labels")
+    assert got == {1: ["isc"], 2: ["isc"], 3: ["isc"], 4: ["isc"], 5: []}
 
 
 def test_empty_table(spark):
