@@ -204,14 +204,18 @@ def near_links(codes: DataFrame, distance: int = 4, max_group: int = 16_384) ->
 
 
 def _classes(marked: DataFrame, distance: int) -> DataFrame:
-    """Per distinct code of ``marked`` (doc_id, code): component_id, its smallest doc_id."""
+    """Per distinct code of ``marked`` (doc_id, code): component, component_id and leads.
+
+    ``component_id`` is the component's smallest doc_id; ``leads`` tells whether the code has it.
+    """
     codes = written(marked.groupBy("code").agg(F.min("doc_id").alias("first_id")), "simhash_codes")
     found = written(connected_components(near_links(codes, distance)), "simhash_components")
     classed = written(
         codes.join(found.withColumnRenamed("node", "code"), "code", "left")
         .select("code", "first_id", F.coalesce("component", "code").alias("component")), "simhash_classes")
     least = written(classed.groupBy("component").agg(F.min("first_id").alias("component_id")), "simhash_least")
-    return written(classed.join(least, "component").select("code", "component_id"), "simhash_members")
+    leads = F.col("first_id").eqNullSafe(F.col("component_id")).alias("leads")
+    return written(classed.join(least, "component").select("code", "component", "component_id", leads), "simhash_members")
 
 
 def find_near_copies(docs: DataFrame, distance: int = 4, shingle: int = 4) -> DataFrame:
@@ -230,16 +234,17 @@ def find_near_copies(docs: DataFrame, distance: int = 4, shingle: int = 4) -> Da
 
 
 def drop_near_copies(docs: DataFrame, distance: int = 4, shingle: int = 4) -> DataFrame:
-    """The rows of ``docs`` with only the smallest doc_id of each component left.
+    """One row of ``docs`` per component: one with its smallest doc_id.
 
-    Of rows that repeat the doc_id and fingerprint, one stays; a component without any id keeps
-    one row per fingerprint.
+    If several rows have that id, or none of the component has any, the smallest fingerprint
+    among them decides; of rows that share this too, any one stays.
     """
     code, first = free_name(docs, "code"), free_name(docs, "first_row")
     marked = written(with_fingerprint(docs, code, shingle), "simhash_marked")
     doc_id = F.col("doc_id").cast("long")
     classes = _classes(marked.select(doc_id.alias("doc_id"), F.col(code).alias("code")), distance)
     key = lambda code, doc_id: F.concat_ws(" ", code, F.coalesce(doc_id.cast("string"), F.lit("-")))
-    stay = classes.select(key(F.col("code"), F.col("component_id")).alias(first))
+    chosen = classes.where("leads").groupBy("component").agg(F.min("code").alias("code"), F.min("component_id").alias("component_id"))
+    stay = chosen.select(key(F.col("code"), F.col("component_id")).alias(first))
     return (marked.withColumn(first, key(F.col(code), doc_id)).join(stay, first, "left_semi")
             .dropDuplicates([first]).select(*columns(docs)))

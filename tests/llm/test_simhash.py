@@ -87,3 +87,14 @@ def test_one_row_per_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2, 9]
     assert simhash.drop_near_copies(docs.limit(0)).count() == 0
+
+
+def test_one_row_stays_whatever_ids_near_copies_have(spark):
+    """Near copies with different fingerprints, all without an id or all with the same one."""
+    for k, doc_id in enumerate([None, 7]):
+        base = prose(k, 300)
+        texts = [base, base + " end", base + " end and more"]
+        assert len({plain_fingerprint(t) for t in texts}) > 1
+        docs = spark.createDataFrame([(doc_id, t, "en", "s") for t in texts], DOCS)
+        assert simhash.find_near_copies(docs.selectExpr("monotonically_increasing_id() AS doc_id", "text")).select("component_id").distinct().count() == 1
+        assert simhash.drop_near_copies(docs).count() == 1
