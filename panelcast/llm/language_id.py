@@ -50,13 +50,14 @@ def train(labelled: DataFrame, documents_per_language: int = 4000, max_words: in
           max_grams: int = 200_000, longest_gram: int = 5) -> LanguageModel:
     """Fit a model on ``text`` and ``lang`` of ``labelled``.
 
-    The fit reads a hash sample of about ``documents_per_language`` texts per language and keeps
-    the most frequent words and n-grams, so its size does not depend on the table's.  Rows with
+    The fit reads a hash sample of about ``documents_per_language`` distinct texts per language,
+    each once however many copies it has, and keeps the most frequent words and n-grams, so its
+    size does not depend on the table's.  Rows with
     a NULL or empty text or a NULL lang are skipped; with no rows left, the model knows no
     language and finds every text undetermined.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
-    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
         none = np.zeros((0, 0), "float32")
@@ -64,7 +65,7 @@ def train(labelled: DataFrame, documents_per_language: int = 4000, max_words: in
     share = F.lit(0.0)
     for lang, size in sizes.items():
         share = F.when(F.col("lang") == lang, min(1.0, documents_per_language / size)).otherwise(share)
-    sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct()
     words = (
         sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
         .groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))).persist()

@@ -66,3 +66,13 @@ def test_memory_for_unseen_words_is_bounded(monkeypatch, spark, labelled):
         (lang, score), (want, want_score) = scorer.best([x])[0], language_id._Scorer(model).best([x])[0]
         assert lang == want and score == pytest.approx(want_score)
         assert len(scorer.rows) <= len(scorer.table) <= scorer.known + 600
+
+
+def test_copies_do_not_crowd_out_other_texts(spark):
+    """Made-up texts: 'aa' is two texts with many copies each, 'bb' one such text among others."""
+    rows = [("kalomi kalomi", "aa")] * 3000 + [("milo milo", "aa")] * 3000 + [("ungsch ungsch", "bb")] * 3000
+    rows += [(f"erung erung {i}", "bb") for i in range(20)]
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), documents_per_language=100)
+    assert set(model.words) == {"kalomi", "milo", "ungsch", "erung"}
+    scores = dict(zip(model.words, model.word_scores[:, 1]))
+    assert scores["erung"] > scores["ungsch"]
