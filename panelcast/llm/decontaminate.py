@@ -20,7 +20,7 @@ from panelcast.llm.common import alnum_words, columns, free_name, utf8, written
 class PatternSet:
     """Word sequences of one length, searched together."""
 
-    def __init__(self, length: int, patterns: dict[tuple[bytes, ...], set[str]]):
+    def __init__(self, length: int, patterns: dict[tuple[bytes, ...], set[str | None]]):
         self.length, self.block = length, min(2, length)
         self.jump = length - self.block + 1
         self.shifts: dict[tuple[bytes, ...], int] = {}
@@ -31,7 +31,7 @@ class PatternSet:
                 self.shifts[pair] = min(self.shifts.get(pair, self.jump), length - end)
             self.buckets[words[-self.block:], words[:self.block]].append((words, items))
 
-    def search(self, text: list[bytes]) -> Iterator[tuple[int, int, set[str]]]:
+    def search(self, text: list[bytes]) -> Iterator[tuple[int, int, set[str | None]]]:
         """Every occurrence: first word, word after the last, and the items it comes from."""
         length, block, end = self.length, self.block, self.length
         while end <= len(text):
@@ -45,7 +45,7 @@ class PatternSet:
             end += shift or 1
 
 
-def pattern_sets(items: list[tuple[str, bytes]], window: int) -> list[PatternSet]:
+def pattern_sets(items: list[tuple[str | None, bytes]], window: int) -> list[PatternSet]:
     """The windows of all items; an item with fewer words is one pattern of its own length."""
     by_length: dict[int, dict] = defaultdict(lambda: defaultdict(set))
     for item, text in items:
@@ -56,7 +56,7 @@ def pattern_sets(items: list[tuple[str, bytes]], window: int) -> list[PatternSet
     return [PatternSet(n, patterns) for n, patterns in sorted(by_length.items())]
 
 
-def _scan(docs: DataFrame, items: list[tuple[str, bytes]], window: int, name: str) -> DataFrame:
+def _scan(docs: DataFrame, items: list[tuple[str | None, bytes]], window: int, name: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(items)
     kind = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))),
                       ("items", pa.list_(pa.string()))])
@@ -74,7 +74,7 @@ def _scan(docs: DataFrame, items: list[tuple[str, bytes]], window: int, name: st
                             spans[-1]["end"] = max(end, spans[-1]["end"])
                         else:
                             spans.append({"first": first, "end": end})
-                out.append({"n_words": len(words), "spans": spans, "items": sorted(found)})
+                out.append({"n_words": len(words), "spans": spans, "items": sorted(found - {None})})
             yield pa.array(out, kind)
 
     found = F.arrow_udf(search, "n_words long, spans array<struct<first: long, end: long>>, items array<string>")
@@ -92,12 +92,11 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     The benchmark goes to the tasks in blocks of about ``block_bytes`` of text; one larger than
     that is searched for in several passes over the documents, with the same result.
 
-    NULL texts have no words; items with no words and NULL item ids are never found.  Repeated
-    documents and items are treated each on its own.  Columns of ``docs`` named n_words, n_hit
-    or items are replaced.
+    NULL texts have no words; items with no words are never found.  Items with a NULL id count in
+    n_hit like others, but have no id to list.  Repeated documents and items are treated each on
+    its own.  Columns of ``docs`` named n_words, n_hit or items are replaced.
     """
-    known = benchmark.where(F.col("item_id").isNotNull()).select(
-        F.col("item_id").cast("string").alias("item_id"), utf8(F.col("text")).alias("text"))
+    known = benchmark.select(F.col("item_id").cast("string").alias("item_id"), utf8(F.col("text")).alias("text"))
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(size // block_bytes) + 1
     kept = columns(docs, "n_words", "n_hit", "items")

@@ -18,7 +18,7 @@ def expected(texts, items, window=10):
             for k in range(len(words) - size + 1):
                 if tuple(words[k:k + size]) in windows:
                     found |= windows[tuple(words[k:k + size])] - {None}
-                    hit |= set(range(k, k + size)) if windows[tuple(words[k:k + size])] - {None} else set()
+                    hit |= set(range(k, k + size))
         out[i] = (len(words), len(hit), sorted(found))
     return out
 
@@ -55,6 +55,11 @@ def test_few_words_give_many_partial_matches(spark):
     assert by_id(found, "n_words", "n_hit", "items") == expected(texts, items, 5)
 
 
+def test_items_without_an_id_count_as_hits(spark):
+    found = find_benchmark_text(documents(spark, [prose("none", 20)]), documents_of(spark, [(None, prose("none", 20))])).first()
+    assert (found.n_hit, found["items"]) == (20, [])
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, ["what is it"]), documents_of(spark, ITEMS)
     assert find_benchmark_text(docs, items.limit(0)).first().n_hit == 0
