@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import (decontaminate, exact_dedup, language_id, licenses, line_dedup, packing, simhash,
-                           substring_dedup, url_filter)
+from panelcast.llm import (decontaminate, exact_dedup, language_id, licenses, line_dedup, packing,
+                           quality_rules, simhash, substring_dedup, url_filter)
+from panelcast.llm.common import written
 from panelcast.session import run_folder
 from panelcast.sources.tables import read_table
 
@@ -92,3 +93,11 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     blocking = [r for r, verdict in url_filter.RULES.items() if verdict == url_filter.BLOCK]
     model = url_filter.train(pages.select("url", rule.isin(blocking).alias("blocked")))
     return url_filter.judge(pages, url_filter.RULES, model).select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts that tell prose from junk in every document, and whether it passes the rules of its language and source."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang", "source")
+    judged = quality_rules.judge(written(quality_rules.measure(docs).drop("text"), "quality_measures"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "failed_rules")
