@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import (decontaminate, exact_dedup, language_id, licenses, line_dedup, packing,
-                           quality_rules, simhash, substring_dedup, url_filter)
+                           quality_rules, simhash, substring_dedup, url_filter, whitening)
 from panelcast.llm.common import written
 from panelcast.session import run_folder
 from panelcast.sources.tables import read_table
@@ -101,3 +101,24 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     judged = quality_rules.judge(written(quality_rules.measure(docs).drop("text"), "quality_measures"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "failed_rules")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the 16 directions that explain most, each with variance one.
+
+    The directions are learnt from each different vector once.  Vectors that are NULL, hold no
+    usable number somewhere or differ in length from most are left out.
+    """
+    named = written(read_table(spark, root, "embeddings").select(
+        "vec_id", whitening.whole_numbers(F.col("embedding")).alias("x")).where(F.size("x") > 0), "whole_vectors")
+    length = named.groupBy(F.size("x").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    named = named.where(F.size("x") == (length["length"] if length else 0))
+    model = whitening.fit(written(named.select("x").distinct(), "different_vectors"), "x")
+    sums, n = F.array(*map(F.lit, model.sums)).cast("array<long>"), F.lit(model.n).cast("long")
+    squares = F.transform(F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x), s)), lambda d: F.try_multiply(d, d))
+    explained = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    return named.select(
+        "vec_id", F.aggregate(squares, F.lit(0).cast("long"), F.try_add).alias("deviation"),
+        F.posexplode(F.arrays_zip(model.apply(F.col("x")).alias("whitened"), explained.alias("explained"))).alias("at", "part"),
+    ).select("vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "part.whitened", "part.explained",
+             F.lit(model.identity_error).alias("identity_error"))
