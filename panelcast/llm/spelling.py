@@ -55,17 +55,18 @@ def near_words(vocabulary: DataFrame, symbols: int | None = None) -> DataFrame:
     """Rows (word, near, near_n): every two words of ``vocabulary`` (word, n) one edit apart, both ways.
 
     An edit inserts, deletes or replaces one character.  ``symbols`` is the size of the small
-    alphabet, at most 36.  By default it grows with the sixth root of the vocabulary, so that
+    alphabet, at most 36.  By default it grows with the seventh root of the vocabulary, so that
     about as few words share a short form in a large vocabulary as in a small one.
     """
     if symbols is None:
-        symbols = min(len(_SYMBOLS), 3 + round(vocabulary.count() ** (1 / 6)))
+        symbols = min(len(_SYMBOLS), 2 + int(vocabulary.count() ** (1 / 7)))
     dealt = _alphabet(vocabulary, symbols)
     used = "".join(sorted(set(dealt.values())))
     letters = "".join(dealt)
     short = F.translate("word", letters, "".join(dealt.values())) if letters else F.col("word")
     forms = vocabulary.select("word", "n", short.alias("short"))
-    sought = forms.select("word", F.explode(_one_edit_away(F.col("short"), used)).alias("short"))
+    tasks = int(vocabulary.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # the few rows grow hundredfold
+    sought = forms.repartition(tasks).select("word", F.explode(_one_edit_away(F.col("short"), used)).alias("short"))
     met = sought.join(forms.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "short"), "short")
     apart = F.levenshtein("word", "near", 1)
     return met.where((F.abs(F.length("word") - F.length("near")) <= 1) & (apart == 1)).select("word", "near", "near_n")
