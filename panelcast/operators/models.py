@@ -15,15 +15,15 @@ from functools import reduce
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.evaluate import exact_median_value
 
 # Independent fits (folds, trials, grid points) submitted at once, as MLlib's tuning
 # estimators do with their ``parallelism`` parameter; each fit is itself distributed.
-DEFAULT_PARALLELISM = 4
+DEFAULT_PARALLELISM = 8
 
 
 def parallel_map(fn, items: list, parallelism: int = DEFAULT_PARALLELISM) -> list:
@@ -85,8 +85,9 @@ def with_recency(frame: DataFrame, period: str = "season", decay: float = 0.85)
 
 
 def reliable(frame: DataFrame) -> DataFrame:
-    """Checkpoint to the shared checkpoint folder (survives executor loss) and cache."""
-    return frame.checkpoint(eager=True).persist()
+    """``frame`` as stored in the shared checkpoint folder: losing an executor costs no recomputation,
+    and no executor memory is held for it."""
+    return frame.checkpoint(eager=True)
 
 
 # Medians, imputation and scaling -------------------------------------------------------
@@ -210,6 +211,8 @@ def linear_vectors(df: DataFrame, stats: ScaleStats, features: list[str], out: s
 
 @dataclass(frozen=True)
 class TreeParams:
+    """Settings of boosted trees.  ``max_iter`` bounds the trees; a fit that watches validation
+    rows ends once ``patience`` trees in a row have not lowered their error."""
     max_iter: int = 20
     max_depth: int = 4
     step_size: float = 0.05
@@ -218,34 +221,63 @@ class TreeParams:
     feature_subset: str = "all"
     max_bins: int = 32
     seed: int = 42
+    patience: int = 8
 
-    def as_dict(self) -> dict:
-        return dict(max_iter=self.max_iter, max_depth=self.max_depth, step_size=self.step_size,
-                    min_instances=self.min_instances, subsampling=self.subsampling,
-                    feature_subset=self.feature_subset, max_bins=self.max_bins, seed=self.seed)
 
-
-def gbt(params: TreeParams, loss: str = "squared", weight: str | None = "weight",
-        validation: str | None = None, tol: float = 0.01) -> GBTRegressor:
+def gbt(params: TreeParams, loss: str = "squared", weight: str | None = "weight") -> GBTRegressor:
     kw = dict(featuresCol="features", labelCol="label", predictionCol="prediction", lossType=loss,
               maxIter=params.max_iter, maxDepth=params.max_depth, stepSize=params.step_size,
               minInstancesPerNode=params.min_instances, subsamplingRate=params.subsampling,
               featureSubsetStrategy=params.feature_subset, maxBins=params.max_bins, seed=params.seed)
     if weight:
         kw["weightCol"] = weight
-    if validation:
-        kw["validationIndicatorCol"] = validation
-        kw["validationTol"] = tol
     return GBTRegressor(**kw)
 
 
+def first_trees(model: GBTRegressionModel, n: int) -> GBTRegressionModel:
+    """The model as it was after ``n`` trees."""
+    java, gateway = model._java_obj, SparkSession.active().sparkContext._gateway
+    regression = gateway.jvm.org.apache.spark.ml.regression
+    trees, weights = gateway.new_array(regression.DecisionTreeRegressionModel, n), gateway.new_array(gateway.jvm.double, n)
+    for i, (tree, weight) in enumerate(zip(model.trees[:n], model.treeWeights)):
+        trees[i], weights[i] = tree._java_obj, weight
+    return GBTRegressionModel(regression.GBTRegressionModel(java.uid(), trees, weights, java.numFeatures()))
+
+
+def best_count(errors: list[float], patience: int) -> tuple[int, bool]:
+    """How many trees to keep by the validation error after each, and whether patience ran out."""
+    best = 0
+    for i, error in enumerate(errors):
+        if error < errors[best]:
+            best = i
+        elif i - best >= patience:
+            return best + 1, True
+    return best + 1, False
+
+
+def patient_fit(train: DataFrame, validation: DataFrame, params: TreeParams, loss: str = "squared",
+                weight: str | None = "weight") -> GBTRegressionModel:
+    """Boosted trees on ``train``, as many as give the least error on ``validation``.
+
+    MLlib cannot add trees to a finished fit.  So a fit whose last trees still helped is repeated
+    with twice as many, up to ``max_iter``; the seed gives it the same trees to begin with.
+    """
+    trees = min(params.max_iter, 3 * params.patience)
+    while True:
+        model = gbt(replace(params, max_iter=trees), loss, weight).fit(train)
+        best, settled = best_count(model.evaluateEachIteration(validation, loss), params.patience)
+        if settled or trees >= params.max_iter:
+            return first_trees(model, best)
+        trees = min(params.max_iter, 2 * trees)
+
+
 @dataclass
 class OofResult:
     oof: DataFrame            # keys + period + prediction, one row per validation row
     mae: float | None         # pooled over all OOF rows
     model: object             # refit on every row
     label_shift: tuple[float, float] = (0.0, 1.0)
-    rounds: int = 0           # mean number of trees at which the folds stopped
+    rounds: int = 0           # mean number of trees that the folds kept
 
 
 def _label_scale(train: DataFrame) -> tuple[float, float]:
@@ -255,8 +287,65 @@ def _label_scale(train: DataFrame) -> tuple[float, float]:
     return mu, (sd if sd > 0 else 1.0)
 
 
-# A fold stops adding trees once its validation error falls by less than this share.
-STOP_BELOW = 0.005
+@dataclass
+class Fold:
+    """One validation period, predicted by a fit on earlier ones."""
+    trees: int
+    rows: DataFrame
+    n: int
+    absolute_error: float
+
+
+class WalkForward:
+    """A frame prepared for many boosted fits that each predict a period from earlier ones.
+
+    ``frame`` carries ``label`` and ``weight``.  Trees fit (label - mean) / sd of the training rows,
+    so stopping and absolute loss work on targets of any scale; predictions are mapped back.  Use
+    it in a ``with`` block, which frees the cached rows at its end.
+    """
+
+    def __init__(self, frame: DataFrame, features: list[str], keys: list[str], period: str = "season",
+                 loss: str = "squared", min_train: int = 2):
+        needed = dict.fromkeys([*keys, period, "label", "weight", "features"])
+        self.data = tree_vectors(frame, features).select(*needed).persist()
+        self.keys, self.period, self.loss = keys, period, loss
+        self.periods = fold_periods(self.data, period, min_train)
+
+    def __enter__(self) -> WalkForward:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.data.unpersist()
+
+    def fold(self, at: int, params: TreeParams) -> Fold:
+        train, valid = self.data.filter(F.col(self.period) < at), self.data.filter(F.col(self.period) == at)
+        mu, sd = _label_scale(train)
+        scaled = lambda rows: rows.withColumn("label", (F.col("label") - mu) / sd)
+        model = patient_fit(scaled(train), scaled(valid), params, self.loss)
+        rows = model.transform(valid).select(*self.keys, (F.col("prediction") * sd + mu).alias("prediction"), "label")
+        n, error = rows.agg(F.count(F.lit(1)), F.sum(F.abs(F.col("label") - F.col("prediction")))).first()
+        return Fold(model.getNumTrees, rows, n, error)
+
+    def result(self, folds: list[Fold], params: TreeParams, refit: bool = True) -> OofResult:
+        """The folds together and, if asked for, a fit on every row with as many trees as they kept on average."""
+        if not folds:
+            empty = self.data.select(*self.keys, F.lit(0.0).alias("prediction")).limit(0)
+            return OofResult(reliable(empty), None, None)
+        oof = reliable(reduce(DataFrame.unionByName, [f.rows.drop("label") for f in folds]))
+        rounds, full, shift = mean_trees(folds), None, (0.0, 1.0)
+        if refit:
+            shift = _label_scale(self.data)
+            full = gbt(replace(params, max_iter=rounds), self.loss).fit(
+                self.data.withColumn("label", (F.col("label") - shift[0]) / shift[1]))
+        return OofResult(oof, pooled_error(folds), full, shift, rounds)
+
+
+def mean_trees(folds: list[Fold]) -> int:
+    return max(1, round(sum(f.trees for f in folds) / len(folds)))
+
+
+def pooled_error(folds: list[Fold]) -> float:
+    return sum(f.absolute_error for f in folds) / sum(f.n for f in folds)
 
 
 def boosted_oof(frame: DataFrame, features: list[str], keys: list[str], params: TreeParams,
@@ -264,36 +353,11 @@ def boosted_oof(frame: DataFrame, features: list[str], keys: list[str], params:
                 parallelism: int = DEFAULT_PARALLELISM) -> OofResult:
     """Walk-forward out-of-fold predictions of boosted trees, the pooled MAE and a full refit.
 
-    ``frame`` carries ``label`` and ``weight``.  Each fold adds up to ``params.max_iter`` trees
-    and stops early on its validation season; the refit has as many as the folds had on average.
-    Trees fit (label - mean) / sd of the training rows, so stopping and absolute loss work on
-    targets of any scale; predictions are mapped back.
+    Each fold keeps the number of trees that is best on its validation period.
     """
-    needed = dict.fromkeys([*keys, period, "label", "weight", "features"])
-    data = reliable(tree_vectors(frame, features).select(*needed))
-
-    def fold(v):
-        mu, sd = _label_scale(data.filter(F.col(period) < v))
-        rows = data.filter(F.col(period) <= v).withColumns(
-            {"_actual": F.col("label"), "label": (F.col("label") - mu) / sd, "_valid": F.col(period) == v})
-        model = gbt(params, loss, validation="_valid", tol=STOP_BELOW).fit(rows)
-        scored = model.transform(rows.filter("_valid"))
-        return model.getNumTrees, scored.select(
-            *keys, (F.col("prediction") * sd + mu).alias("prediction"), F.col("_actual").alias("label"))
-
-    parts = parallel_map(fold, fold_periods(frame, period, min_train), parallelism)
-    if not parts:
-        empty = frame.sparkSession.createDataFrame([], frame.select(*keys).schema.add("prediction", "double"))
-        return OofResult(empty, None, None)
-    oof = reliable(reduce(DataFrame.unionByName, [p for _, p in parts]))
-    mae = oof.agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
-    rounds = max(1, round(sum(n for n, _ in parts) / len(parts)))
-    full, shift = None, (0.0, 1.0)
-    if refit:
-        shift = _label_scale(data)
-        full = gbt(replace(params, max_iter=rounds), loss).fit(
-            data.withColumn("label", (F.col("label") - shift[0]) / shift[1]))
-    return OofResult(oof.drop("label"), mae, full, shift, rounds)
+    with WalkForward(frame, features, keys, period, loss, min_train) as walk:
+        folds = parallel_map(lambda at: walk.fold(at, params), walk.periods, parallelism)
+        return walk.result(folds, params, refit)
 
 
 def tree_predict(model, df: DataFrame, features: list[str], shift: tuple[float, float] = (0.0, 1.0),
@@ -323,19 +387,38 @@ def sample_params(space: dict[str, tuple], trials: int, seed: int = 42) -> list[
 
 
 def tune(frame: DataFrame, features: list[str], keys: list[str], space: dict[str, tuple], trials: int,
-         seed: int = 42, period: str = "season") -> tuple[DataFrame, TreeParams]:
-    """Trials table (trial, parameters, trees used, pooled walk-forward MAE) and the best parameters,
-    with the number of trees at which the folds stopped."""
-    rows, best = [], None
-    for i, p in enumerate(sample_params(space, trials, seed)):
-        res = boosted_oof(frame, features, keys, p, period, refit=False)
-        rows.append((i, res.rounds, p.max_depth, p.step_size, p.min_instances, p.subsampling, res.mae))
-        if res.mae is not None and (best is None or res.mae < best[0]):
-            best = (res.mae, replace(p, max_iter=res.rounds))
+         seed: int = 42, period: str = "season", loss: str = "squared", refit: bool = True, keep: int = 5,
+         parallelism: int = DEFAULT_PARALLELISM) -> tuple[DataFrame, OofResult, TreeParams]:
+    """Search ``trials`` settings by successive halving over the folds.
+
+    All settings predict the newest period; the best of every ``keep`` go on to the one before,
+    and of those again the best of every ``keep`` to all others.  Settings are only compared on
+    periods that each has predicted.  Returns the table of trials (``folds`` says how far each
+    came, ``mae`` is its error over them), the winner's out-of-fold result and its parameters,
+    with the number of trees that its folds kept.
+    """
+    settings = sample_params(space, trials, seed)
+    with WalkForward(frame, features, keys, period, loss) as walk:
+        newest_first, done = walk.periods[::-1], [[] for _ in settings]
+        alive = list(range(len(settings))) if newest_first else []
+        error = lambda i: (pooled_error(done[i]), i)
+        for upto in sorted({1, min(2, len(newest_first)), len(newest_first)} - {0}):
+            if not alive:
+                break
+            if upto > 1:
+                alive = sorted(alive, key=error)[:math.ceil(len(alive) / keep)]
+            todo = [(i, at) for i in alive for at in newest_first[len(done[i]):upto]]
+            for (i, _), fold in zip(todo, parallel_map(lambda t: walk.fold(t[1], settings[t[0]]), todo, parallelism)):
+                done[i].append(fold)
+        best = min(alive, key=error) if alive else None
+        params = settings[best] if alive else TreeParams(seed=seed)
+        result = walk.result(done[best] if alive else [], params, refit)
+    rows = [(i, len(d), mean_trees(d) if d else None, p.max_depth, p.step_size, p.min_instances, p.subsampling,
+             pooled_error(d) if d else None, i == best) for i, (p, d) in enumerate(zip(settings, done))]
     table = frame.sparkSession.createDataFrame(
-        rows, "trial int, trees int, max_depth int, step_size double, min_instances int, "
-              "subsampling double, mae double")
-    return table, (best[1] if best else TreeParams(seed=seed))
+        rows, "trial int, folds int, trees int, max_depth int, step_size double, min_instances int, "
+              "subsampling double, mae double, chosen boolean")
+    return table, result, replace(params, max_iter=result.rounds or params.max_iter)
 
 
 def importances(model, features: list[str], top: int = 20) -> list[tuple[str, float]]:
@@ -382,9 +465,12 @@ def ridge(alpha: float, sigma_y: float, n: int) -> LinearRegression:
 
 def elastic_net_grid(frame: DataFrame, features: list[str], alphas: list[float], l1_ratios: list[float],
                      period: str = "season", min_train: int = 2,
-                     parallelism: int = DEFAULT_PARALLELISM) -> tuple[DataFrame, tuple[float, float]]:
+                     parallelism: int = DEFAULT_PARALLELISM
+                     ) -> tuple[DataFrame, tuple[float, float], dict[int, tuple[int, float]]]:
     """Walk-forward unweighted MAE for every (alpha, l1_ratio); the first minimum in
-    alpha-major order wins.  Scaling is fitted on each fold's training rows."""
+    alpha-major order wins.  Scaling is fitted on each fold's training rows.
+
+    Returns the table, the winner, and its rows and summed absolute error by period."""
     def prepare(v):
         train = frame.filter(F.col(period) < v)
         valid = frame.filter(F.col(period) == v)
@@ -392,33 +478,30 @@ def elastic_net_grid(frame: DataFrame, features: list[str], alphas: list[float],
         tv = linear_vectors(train, stats, features).select("features", "label").persist()
         vv = linear_vectors(valid, stats, features).select("features", "label").persist()
         sigma, _ = label_deviation(tv, None)
-        return tv, vv, sigma
+        return v, tv, vv, sigma
 
     prepared = parallel_map(prepare, fold_periods(frame, period, min_train), parallelism)
 
     def score(point):
-        a, r = point
         parts = []
-        for tv, vv, sigma in prepared:
-            m = elastic_net(a, r, sigma).fit(tv)
-            parts.append(m.transform(vv).select(F.abs(F.col("label") - F.col("prediction")).alias("e")))
+        for v, tv, vv, sigma in prepared:
+            error = F.abs(F.col("label") - F.col("prediction"))
+            parts.append(elastic_net(*point, sigma).fit(tv).transform(vv).select(F.lit(v).alias("at"), error.alias("e")))
         if not parts:
-            return a, r, None
-        allp = parts[0]
-        for p in parts[1:]:
-            allp = allp.unionByName(p)
-        return a, r, allp.agg(F.avg("e")).first()[0]
-
-    rows = parallel_map(score, [(a, r) for a in alphas for r in l1_ratios], parallelism)
-    best = None
-    for a, r, mae in rows:
-        if mae is not None and (best is None or mae < best[0]):
-            best = (mae, a, r)
-    for tv, vv, _ in prepared:
+            return {}
+        sums = reduce(DataFrame.unionByName, parts).groupBy("at").agg(F.count("e"), F.sum("e")).collect()
+        return {at: (n, error) for at, n, error in sums}
+
+    points = [(a, r) for a in alphas for r in l1_ratios]
+    scores = parallel_map(score, points, parallelism)
+    for _, tv, vv, _ in prepared:
         tv.unpersist()
         vv.unpersist()
-    table = frame.sparkSession.createDataFrame(rows, "alpha double, l1_ratio double, mae double")
-    return table, ((best[1], best[2]) if best else (alphas[0], l1_ratios[0]))
+    maes = [sum(e for _, e in x.values()) / sum(n for n, _ in x.values()) if x else None for x in scores]
+    best = min((i for i, mae in enumerate(maes) if mae is not None), key=maes.__getitem__, default=0)
+    table = frame.sparkSession.createDataFrame(
+        [(*point, mae) for point, mae in zip(points, maes)], "alpha double, l1_ratio double, mae double")
+    return table, points[best], scores[best]
 
 
 def coefficients(model, features: list[str]) -> list[tuple[str, float]]:

@@ -27,11 +27,15 @@ PITCH_MODEL_FEATURES = [
     "whiff_delta_1", "entropy_delta_1", "age_from_peak", "age_sq", "ip_rate", "fip_era_gap", "age_x_kbb",
     "team_changed", "g_change_rate", "park_factor", "marcel_xfip"]
 
-# Folds stop adding trees by themselves, so max_iter is only an upper bound.
-DEFAULT_TREES = ml.TreeParams(max_iter=200, max_depth=3, step_size=0.1, min_instances=10, subsampling=0.8)
-SEARCH_SPACE = {"step_size": (0.05, 0.2, "log"), "max_depth": (3, 5, "int"), "min_instances": (10, 50, "int"),
-                "subsampling": (0.5, 1.0), "max_iter": (200, 200, "int")}
+# Folds choose their number of trees by themselves, so max_iter is only an upper bound.
+DEFAULT_TREES = ml.TreeParams(max_iter=100, max_depth=3, step_size=0.15, min_instances=10, subsampling=0.8)
+SEARCH_SPACE = {"step_size": (0.1, 0.3, "log"), "max_depth": (2, 3, "int"), "min_instances": (10, 50, "int"),
+                "subsampling": (0.5, 1.0), "max_iter": (100, 100, "int")}
+# Settings of the yearly contest, fixed so that a season's result depends on its rows alone.
+CONTEST_TREES = ml.TreeParams(max_iter=30, max_depth=3, step_size=0.15, min_instances=10, subsampling=0.8)
+# Settings tried for each model of the weekly jobs, and by the search on its own.
 TRIALS = 3
+SEARCH_TRIALS = 12
 # Penalty grid of the residual model: strength alpha, and the L1 share of the penalty.
 ENET_ALPHAS = [0.05, 0.1, 0.5, 1.0, 2.0, 4.0, 8.0, 16.0, 32.0]
 ENET_L1_RATIOS = [0.0, 0.15, 0.5, 0.85, 1.0]
@@ -148,12 +152,11 @@ def boosted_oof_absolute(spark: SparkSession, root: str) -> DataFrame:
     return boosted_oof(spark, root, BATTER, loss="absolute")
 
 
-def tune_boosted(spark: SparkSession, root: str, trials: int = TRIALS) -> DataFrame:
-    """Seeded random search over boosted-tree settings, each trial scored by pooled
-    walk-forward MAE; one row per trial."""
+def tune_boosted(spark: SparkSession, root: str, trials: int = SEARCH_TRIALS) -> DataFrame:
+    """Seeded search over boosted-tree settings by walk-forward MAE, in which poor settings drop
+    out after one or two seasons; one row per trial."""
     frame = model_frame(spark, root, BATTER)
-    table, _ = ml.tune(frame, BAT_MODEL_FEATURES, ["playerid", "season"], SEARCH_SPACE, trials, 42)
-    return table
+    return ml.tune(frame, BAT_MODEL_FEATURES, ["playerid", "season"], SEARCH_SPACE, trials, 42, refit=False)[0]
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
@@ -175,11 +178,12 @@ def component_models(spark: SparkSession, root: str) -> DataFrame:
         lab = frame.withColumn("label", F.col(comp)).filter(F.col("label").isNotNull())
         n = lab.count()
         if n < MIN_COMPONENT_ROWS:
-            rows.append((comp, n, None, "skipped"))
+            rows.append((comp, n, None, None, "skipped"))
             continue
-        trials, _ = ml.tune(lab, BAT_MODEL_FEATURES, ["playerid", "season"], SEARCH_SPACE, TRIALS)
-        rows.append((comp, n, trials.agg(F.min("mae")).first()[0], "fitted"))
-    return spark.createDataFrame(rows, "component string, labelled_rows bigint, pooled_mae double, status string")
+        _, fit, best = ml.tune(lab, BAT_MODEL_FEATURES, ["playerid", "season"], SEARCH_SPACE, TRIALS)
+        rows.append((comp, n, fit.mae, best.max_iter, "fitted"))
+    return spark.createDataFrame(
+        rows, "component string, labelled_rows bigint, pooled_mae double, trees int, status string")
 
 
 # Residual elastic net -----------------------------------------------------------------
@@ -263,7 +267,7 @@ def elastic_net_grid(spark: SparkSession, root: str) -> DataFrame:
     """Walk-forward unweighted MAE of the residual model over the 9 x 5 penalty grid, with the
     chosen point flagged."""
     frame = residual_inputs(spark, root, BATTER)
-    table, (a, r) = ml.elastic_net_grid(frame, residual_columns(BATTER), ENET_ALPHAS, ENET_L1_RATIOS)
+    table, (a, r), _ = ml.elastic_net_grid(frame, residual_columns(BATTER), ENET_ALPHAS, ENET_L1_RATIOS)
     return table.withColumn("chosen", (F.col("alpha") == a) & (F.col("l1_ratio") == r))
 
 
@@ -272,7 +276,7 @@ def fit_residual(frame: DataFrame, spec: PanelSpec, alpha: float, l1: float):
     the unweighted population deviation of the in-sample residuals."""
     feats = residual_columns(spec)
     stats = ml.impute_scale_fit(frame, feats)
-    vec = ml.linear_vectors(frame, stats, feats).persist()
+    vec = ml.reliable(ml.linear_vectors(frame, stats, feats))
     sigma_y, _ = ml.label_deviation(vec, "weight")
     model = ml.elastic_net(alpha, l1, sigma_y, "weight").fit(vec)
     scored = model.transform(vec)

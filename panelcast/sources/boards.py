@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from panelcast.functions import clean_name, innings_to_decimal, nan_to_null, strip_ws
-from panelcast.sources.sinks import land
+from panelcast.sources.sinks import land_partitions
 
 BAT_COLUMNS = ["playerid", "season", "player", "team", "age", "pa", "g", "woba", "xwoba", "k_pct",
                "bb_pct", "iso", "babip", "obp", "slg", "swstr_pct", "hardhit_pct", "contact_pct",
@@ -79,8 +79,8 @@ class LandingReport:
 
 
 def land_board(raw: DataFrame, kind: str, path: str) -> tuple[DataFrame, LandingReport]:
-    """Clean a raw board and write it to the new folder ``path``, partitioned by season;
-    returns the landed table and the counts.
+    """Clean a raw board and replace the seasons it brings in the table at ``path``; returns the
+    whole table and the counts.
 
     These are gathered with observations during the single write job.
     """
@@ -95,6 +95,6 @@ def land_board(raw: DataFrame, kind: str, path: str) -> tuple[DataFrame, Landing
         kept = latest.filter(F.col("ip") >= PITCH_MIN_IP)
         cols = PITCH_COLUMNS
     out = _clean_measures(kept, cols).observe(kept_obs, F.count(F.lit(1)).alias("n"))
-    landed = land(out, path)
+    landed = land_partitions(out, path)
     n_read, n_dedup, n_kept = read_obs.get["n"], dedup_obs.get["n"], kept_obs.get["n"]
     return landed, LandingReport(n_read, n_read - n_dedup, n_dedup - n_kept, n_kept)

@@ -6,10 +6,14 @@ inside it.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelcast.functions import round_half_even, sanitize_column_name
 
@@ -24,6 +28,70 @@ def land(df: DataFrame, path: str, by: str = "season") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def land_partitions(df: DataFrame, path: str, by: str = "season") -> DataFrame:
+    """Replace those partitions of the table at ``path`` that ``df`` has rows for; returns the table.
+
+    Partitions that ``df`` lacks stay as they are.  Each one is replaced at once by a version
+    folder of its own, so readers see it whole, and older versions stay for those who still read
+    them.
+    """
+    spark, new = df.sparkSession, f"{path.rstrip('/')}/writing-{uuid.uuid4().hex}"
+    df.hint("rebalance", F.col(by)).write.partitionBy(by).parquet(new)
+    for part in children(spark, new):
+        name = part.rsplit("/", 1)[1]
+        if name.startswith(f"{by}="):
+            while not move(spark, part, f"{path.rstrip('/')}/{name}/v={_newest(spark, f'{path}/{name}') + 1:012d}"):
+                pass
+    return landed(spark, path, df.schema, by)
+
+
+def landed(spark: SparkSession, path: str, schema: StructType, by: str = "season") -> DataFrame:
+    """The newest version of every partition of the table at ``path``."""
+    parts = [x for x in children(spark, path) if x.rsplit("/", 1)[1].startswith(f"{by}=")]
+    newest = [f"{x}/v={_newest(spark, x):012d}" for x in parts]
+    if not newest:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*newest).select(*schema.names)
+
+
+def _newest(spark: SparkSession, folder: str) -> int:
+    return max((int(x.rsplit("/v=", 1)[1]) for x in children(spark, folder) if "/v=" in x), default=0)
+
+
+def move(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename ``source`` to ``target``; False if that is taken.
+
+    File systems with atomic renames (HDFS, POSIX) let one of several writers have the name.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    old, new = hadoop.Path(source), hadoop.Path(target)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    new.getFileSystem(conf).mkdirs(new.getParent())
+    no_options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        hadoop.FileContext.getFileContext(old.getFileSystem(conf).getUri(), conf).rename(old, new, no_options)
+    except Py4JJavaError:
+        if path_exists(spark, target):
+            return False
+        raise
+    return True
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV files with a header to the new folder ``path``.
+
+    NULL becomes an empty cell and an empty text a quoted one; texts may hold commas, quotes and
+    line breaks.
+    """
+    df.write.option("header", True).option("escape", '"').option("emptyValue", '""').csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """What ``write_csv`` wrote, with the types of ``schema``."""
+    return (spark.read.option("header", True).option("escape", '"').option("emptyValue", "").option("multiLine", True)
+            .schema(schema).csv(path))
+
+
 def _status(spark: SparkSession, path: str):
     """The Hadoop file system of ``path`` and what it says of it, or None where there is nothing."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -58,21 +126,51 @@ def current_version(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(done[-1][1]) if done else None
 
 
+def add_version(df: DataFrame, path: str, number: int) -> bool:
+    """Store ``df`` as version ``number`` of the table at ``path``; False if another writer was first.
+
+    The rows are written beside the versions and renamed when complete, so a write that breaks off
+    never becomes a version.
+    """
+    written = f"{path.rstrip('/')}/writing-{uuid.uuid4().hex}"
+    df.write.parquet(written)
+    return move(df.sparkSession, written, f"{path.rstrip('/')}/v={number:012d}")
+
+
 def replace_if_nonempty(df: DataFrame, path: str) -> int:
     """Make ``df`` the newest version of the table at ``path``; returns the rows written.
 
     An input without rows leaves the table as it is.  Earlier versions stay for whoever still
-    reads them, and a write that breaks off never becomes the current one.
+    reads them.  Of two writers at once, the later one replaces the other's version.
     """
     if df.isEmpty():
         return 0
-    done = versions(df.sparkSession, path)
     obs = Observation("rows")
     observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
-    observed.write.mode("overwrite").parquet(f"{path.rstrip('/')}/v={(done[-1][0] if done else 0) + 1:012d}")
+    while not add_version(observed, path, next_version(df.sparkSession, path)):
+        observed = df
     return obs.get["n"]
 
 
+def next_version(spark: SparkSession, path: str) -> int:
+    done = versions(spark, path)
+    return done[-1][0] + 1 if done else 1
+
+
+def merge_rows(new: DataFrame, path: str, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Store ``merge(stored rows, new)`` as the next version of the table at ``path`` and return it.
+
+    If another writer adds a version meanwhile, the merge is done again with that one's rows, so
+    neither loses any.  Before the first version nothing is stored.
+    """
+    spark = new.sparkSession
+    while True:
+        number = next_version(spark, path)
+        stored = current_version(spark, path)
+        if add_version(merge(new.limit(0) if stored is None else stored, new), path, number):
+            return spark.read.parquet(f"{path.rstrip('/')}/v={number:012d}")
+
+
 def replaced_table(rows: DataFrame, path: str) -> DataFrame:
     """The table at ``path`` after ``rows``, if there are any, have replaced it."""
     replace_if_nonempty(rows, path)

@@ -7,11 +7,13 @@ Every feed is brought to a 'First Last' ``player`` (trimmed, NFC) and ``season``
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions import first_last, last_first_to_first_last, nan_to_null, nfc, strip_ws
-from panelcast.sources.sinks import land
+from panelcast.sources.sinks import land_partitions
 
 # The five tracking feeds and the thresholds the provider applies before publishing.
 FEEDS = ["exit_velo", "expected_stats", "sprint_speed", "bat_tracking", "pitch_mix"]
@@ -98,5 +100,7 @@ def name_map(raw_feeds: dict[str, DataFrame]) -> DataFrame:
 
 
 def land_feeds(cleaned: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
-    """Write each cleaned feed as its own table under the new folder ``root``, partitioned by season."""
-    return {feed: land(df.drop("year"), f"{root}/{feed}") for feed, df in cleaned.items()}
+    """Replace the seasons that each cleaned feed brings in its table under ``root``, all feeds at once."""
+    with ThreadPoolExecutor(len(cleaned)) as pool:
+        tables = pool.map(lambda feed: land_partitions(cleaned[feed].drop("year"), f"{root}/{feed}"), cleaned)
+        return dict(zip(cleaned, tables))

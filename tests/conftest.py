@@ -28,11 +28,11 @@ def duck_for(root: str):
     return con
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture
 def duck_sf001():
     return duck_for(data_root("sf0.01"))
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture
 def duck_odd():
     return duck_for(os.path.join(os.environ["TEST_DATA_DIR"], "odd"))

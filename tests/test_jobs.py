@@ -37,9 +37,10 @@ def test_penalty_grid_keeps_a_planted_signal(spark):
     rows = [(i, s, float(a := rng.normal()), float(rng.normal()), 0.03 * float(a) + float(rng.normal(scale=0.01)), 1.0)
             for s in range(2018, 2023) for i in range(60)]
     df = spark.createDataFrame(rows, "playerid long, season int, a double, b double, label double, weight double")
-    table, (alpha, l1) = ml.elastic_net_grid(df, ["a", "b"], models.ENET_ALPHAS, models.ENET_L1_RATIOS)
+    table, (alpha, l1), by_season = ml.elastic_net_grid(df, ["a", "b"], models.ENET_ALPHAS, models.ENET_L1_RATIOS)
     assert table.count() == 45 and table.agg(F.min("mae")).first()[0] == table.filter(
         (F.col("alpha") == alpha) & (F.col("l1_ratio") == l1)).first()["mae"]
+    assert {at: n for at, (n, _) in by_season.items()} == {2020: 60, 2021: 60, 2022: 60}
     stats = ml.impute_scale_fit(df, ["a", "b"])
     vec = ml.linear_vectors(df, stats, ["a", "b"])
     fit = ml.elastic_net(alpha, l1, ml.label_deviation(vec, None)[0]).fit(vec)
@@ -71,12 +72,11 @@ def test_plans_leave_out_what_a_feature_does_not_need(spark, root):
 
 
 def test_errors_of_all_runs(spark):
-    """Two seasons of made-up predictions: the second run's errors cover both seasons."""
-    rows = [(1, 2020, .3, .4, .3), (2, 2020, .3, .3, None), (1, 2021, .5, .3, .4)]
-    preds = spark.createDataFrame(rows, "playerid long, season int, label double, oof_prediction double, marcel_woba double")
-    got = {(r.run_date.year, r.metric): r.value for r in history.run_errors(preds, BATTER).collect()}
-    assert got == pytest.approx({(2021, "boosted_mae_woba"): .05, (2021, "marcel_mae_woba"): .01,
-                                 (2022, "boosted_mae_woba"): .1, (2022, "marcel_mae_woba"): .04})
+    """Two seasons of made-up errors: the second run's covers both seasons."""
+    errors = spark.createDataFrame([("boosted", 2020, 2, .1), ("boosted", 2021, 1, .2), ("baseline", 2020, 2, .02)],
+                                   "model string, season int, n long, absolute_error double")
+    got = {(r.run_date.year, r.metric): r.value for r in history.run_errors(errors, "woba").collect()}
+    assert got == pytest.approx({(2021, "boosted_mae_woba"): .05, (2022, "boosted_mae_woba"): .1, (2021, "baseline_mae_woba"): .01})
 
 
 def test_run_history(spark, root):

@@ -77,32 +77,99 @@ def test_sample_params_is_seeded():
     assert ml.sample_params(space, 3, 42) == ml.sample_params(space, 3, 42)
 
 
+def test_best_count_waits_for_later_gains():
+    errors = [5.0, 4.9, 4.95, 4.8, 4.9, 4.9, 4.9, 4.7]
+    assert ml.best_count(errors, 2) == (4, True)
+    assert ml.best_count(errors, 5) == (8, False)
+    assert ml.best_count([1.0], 3) == (1, False)
+
+
+@pytest.fixture(scope="module")
+def weak_signal(spark):
+    """Six seasons in which ten features each say a little, so that single trees gain little."""
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(900, 10))
+    y = 0.1 * x.sum(axis=1) + rng.normal(scale=0.7, size=900)
+    names = [f"x{i}" for i in range(10)]
+    rows = [(i, 2015 + i % 6, *map(float, a), float(b), 1.0) for i, (a, b) in enumerate(zip(x, y))]
+    return names, spark.createDataFrame(
+        rows, f"playerid long, season int, {', '.join(f'{n} double' for n in names)}, label double, weight double")
+
+
+def test_fit_keeps_the_best_number_of_trees(spark, weak_signal):
+    names, frame = weak_signal
+    data = ml.tree_vectors(frame, names)
+    train, valid = data.filter("season < 2020"), data.filter("season = 2020")
+    params = ml.TreeParams(max_iter=48, max_depth=2, step_size=0.1, subsampling=1.0, patience=8)
+    model = ml.patient_fit(train, valid, params)
+    errors = ml.gbt(params).fit(train).evaluateEachIteration(valid, "squared")
+    kept, _ = ml.best_count(errors, params.patience)
+    assert model.getNumTrees == kept > 5
+    error = model.transform(valid).agg(F.avg((F.col("label") - F.col("prediction")) ** 2)).first()[0]
+    assert error == pytest.approx(errors[kept - 1]) and error < errors[0]
+    assert len(model.featureImportances) == 10
+
+
+def test_search_drops_poor_settings_early(spark, weak_signal, monkeypatch):
+    """Settings that barely learn never reach all seasons, and one that learns wins."""
+    names, frame = weak_signal
+    slow = [ml.TreeParams(max_iter=1, max_depth=1, min_instances=m) for m in range(200, 209)]
+    good = ml.TreeParams(max_iter=40, max_depth=2, step_size=0.2, subsampling=1.0)
+    monkeypatch.setattr(ml, "sample_params", lambda *_: [*slow, good])
+    table, found, params = ml.tune(frame, names, ["playerid", "season"], {}, 10)
+    rows = {r.trial: r for r in table.collect()}
+    assert rows[9].chosen and rows[9].folds == 4 and params.step_size == 0.2
+    assert sum(r.folds for r in rows.values()) == 10 + 1 + 1 + 2  # four full fits would be 40
+    assert found.mae == pytest.approx(rows[9].mae) and found.oof.count() == 600
+    assert params.max_iter == found.rounds == found.model.getNumTrees
+
+
+def test_recomposition_matches_the_closed_form(spark):
+    from panelcast.plans.forecast import fit_recomposition, pooled
+    from panelcast.spec import BATTER
+
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(80, 2)) * [1, 3]
+    y = 0.4 * x[:, 0] - 0.1 * x[:, 1] + 0.3 + rng.normal(scale=0.1, size=80)
+    season = np.repeat([2018, 2019, 2020, 2021], 20)
+    rates = spark.createDataFrame([(int(s), *map(float, a), float(b)) for s, a, b in zip(season, x, y)] + [(2021, None, 1.0, 1.0)],
+                                  "season int, a_pred double, b_pred double, label double")
+
+    def solve(rows):
+        xc, yc = x[rows] - x[rows].mean(0), y[rows] - y[rows].mean()
+        b = np.linalg.solve(xc.T @ xc + np.eye(2), xc.T @ yc)
+        return b, y[rows].mean() - x[rows].mean(0) @ b
+
+    weights, errors = fit_recomposition(rates, ["a_pred", "b_pred"], BATTER)
+    b, c = solve(season > 0)
+    assert [weights["a_pred"], weights["b_pred"], weights["intercept"]] == pytest.approx([*b, c], abs=1e-9)
+    assert sorted(errors) == [2019, 2020, 2021]
+    want = 0.0
+    for at in errors:
+        b, c = solve(season < at)
+        want += np.abs(y[season == at] - x[season == at] @ b - c).sum()
+    assert pooled(errors) == pytest.approx(want / 60, abs=1e-9)
+
+
 @pytest.mark.parametrize("kind", ["bat", "pitch"])
-def test_component_forecasts_recompose_with_ridge_weights(spark, kind):
+def test_component_forecasts_recompose_linearly(spark, kind):
     from panelcast.plans import forecast, inputs
-    from panelcast.plans.models import BAT_COMPONENTS, PITCH_COMPONENTS, recompose_weights
+    from panelcast.plans.models import BAT_COMPONENTS, PITCH_COMPONENTS
     from tests.conftest import data_root
 
     root = data_root("sf0.001")
-    if kind == "bat":
-        out, comps, target = forecast.component_forecasts(spark, root), BAT_COMPONENTS, "woba"
-        board = inputs.bat_board(spark, root)
-    else:
-        out, comps, target = forecast.pitcher_component_forecasts(spark, root), PITCH_COMPONENTS, "xfip"
-        board = inputs.pitch_board(spark, root)
-    rows = out.collect()
+    job, comps, target = ((forecast.component_forecasts, BAT_COMPONENTS, "woba") if kind == "bat"
+                          else (forecast.pitcher_component_forecasts, PITCH_COMPONENTS, "xfip"))
+    rows = job(spark, root).collect()
     panel = inputs.panel_for(spark, root, kind)
     newest = panel.agg(F.max("season")).first()[0]
     current = {r.playerid for r in panel.filter(F.col("season") == newest).select("playerid").collect()}
     assert sorted(r.playerid for r in rows) == sorted(current)
     assert all(r.pred_year == newest + 1 for r in rows)
-    w = recompose_weights(board, comps, target)
-    for r in rows:
-        if all(r[f"{c}_pred"] is not None for c in comps):
-            want = w["intercept"] + sum(w[c] * r[f"{c}_pred"] for c in comps)
-            assert r[f"component_{target}"] == pytest.approx(want, abs=1e-9)
-        else:
-            assert r[f"component_{target}"] is None
+    x = np.array([[1.0, *[r[f"{c}_pred"] for c in comps]] for r in rows])
+    y = np.array([r[f"component_{target}"] for r in rows])
+    assert np.abs(x @ np.linalg.lstsq(x, y, rcond=None)[0] - y).max() < 1e-9
+    assert 0.9 < y.mean() / np.mean([r[f"marcel_{target}"] or y.mean() for r in rows]) < 1.1
 
 
 def test_residual_calibration_uses_earlier_seasons_only(spark):
