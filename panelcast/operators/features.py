@@ -251,7 +251,11 @@ def scoring_frame(panel: DataFrame, park_index: DataFrame, spec: PanelSpec) -> D
     The same feature expressions as :func:`training_frame` (no exposure filter);
     the baseline falls back to the prior mean when it is missing.
     """
-    nxt = next_period_lagged(panel, spec)
+    return scoring_features(next_period_lagged(panel, spec), park_index, spec)
+
+
+def scoring_features(nxt: DataFrame, park_index: DataFrame, spec: PanelSpec) -> DataFrame:
+    """:func:`scoring_frame` from the lags of :func:`next_period_lagged`, for those who have stored them."""
     framed = park_factor_lookup(feature_columns(nxt, spec), park_index, spec)
     base = f"marcel_{spec.target}"
     return (framed.withColumn(base, F.coalesce(F.col(base), F.lit(spec.prior_mean)))

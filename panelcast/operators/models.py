@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.evaluate import exact_median_value
+from panelcast.session import run_folder
 
 # Independent fits (folds, trials, grid points) submitted at once, as MLlib's tuning
 # estimators do with their ``parallelism`` parameter; each fit is itself distributed.
@@ -85,9 +86,14 @@ def with_recency(frame: DataFrame, period: str = "season", decay: float = 0.85)
 
 
 def reliable(frame: DataFrame) -> DataFrame:
-    """``frame`` as stored in the shared checkpoint folder: losing an executor costs no recomputation,
-    and no executor memory is held for it."""
-    return frame.checkpoint(eager=True)
+    """``frame`` as stored in the shared checkpoint folder.
+
+    Losing an executor then costs no recomputation, no executor memory is held, and later plans
+    start from the files instead of carrying this one's expressions along.
+    """
+    path = run_folder(frame.sparkSession, "stored")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 # Medians, imputation and scaling -------------------------------------------------------
