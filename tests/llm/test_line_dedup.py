@@ -1,3 +1,4 @@
+import time
 from collections import defaultdict
 
 from panelcast.llm.line_dedup import drop_common_lines
@@ -42,6 +43,15 @@ def test_repeated_ids_are_one_document_and_missing_ids_stay(spark):
     assert drop_common_lines(docs.limit(0)).count() == 0
 
 
+def test_very_many_shared_lines(spark):
+    """Looking each line up in a list would take hours here."""
+    text = "\n".join(f"shared line number {i}" for i in range(400_000))
+    began = time.monotonic()
+    got = by_id(drop_common_lines(documents(spark, [text + "\nown", text, text])), "text", "n_dropped")
+    assert got[1] == ("own", 400_000) and got[2] == ("", 400_000) and got[3] == (text, 0)
+    assert time.monotonic() - began < 120
+
+
 def test_runs_without_python(spark):
     plan = drop_common_lines(documents(spark, ["a", "b"]))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
