@@ -19,15 +19,15 @@ NUMBERS = ["avg_hit_speed", "est_woba", "sprint_speed", "avg_bat_speed", "pitch_
 
 
 def _read_year(spark: SparkSession, path: str, feed: str, season: int) -> DataFrame:
-    """One file's rows; columns are found by their names, whatever their order.  NaN and empty
-    text are missing values."""
+    """One file's rows; columns are found by their names, whatever their order.  NaN, empty
+    text and text in a number column are missing values."""
     raw = spark.read.csv(path, header=True, multiLine=True, quote='"', escape='"')
     column = {c: F.nullif(F.col(f"`{c}`"), F.lit("")) for c in raw.columns}
     missing = F.lit(None).cast("string")
     return raw.select(
-        F.lit(feed).alias("feed"), column["player_id"].cast("bigint").alias("player_id"), F.lit(season).alias("season"),
+        F.lit(feed).alias("feed"), column["player_id"].try_cast("bigint").alias("player_id"), F.lit(season).alias("season"),
         *[column.get(c, missing).alias(c) for c in TEXT],
-        *[F.nanvl(column.get(c, missing).cast("double"), F.lit(None).cast("double")).alias(c) for c in NUMBERS])
+        *[F.nanvl(column.get(c, missing).try_cast("double"), F.lit(None).cast("double")).alias(c) for c in NUMBERS])
 
 
 def read_csv_feeds(spark: SparkSession, folder: str) -> DataFrame:

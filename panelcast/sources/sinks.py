@@ -77,19 +77,21 @@ def move(spark: SparkSession, source: str, target: str) -> bool:
     return True
 
 
+_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV files with a header to the new folder ``path``.
 
-    NULL becomes an empty cell and an empty text a quoted one; texts may hold commas, quotes and
-    line breaks.
+    Texts may hold commas, quotes, line breaks and outer white space.  NULL and empty text are
+    both empty cells.
     """
-    df.write.option("header", True).option("escape", '"').option("emptyValue", '""').csv(path)
+    df.write.options(**_CSV, emptyValue="").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """What ``write_csv`` wrote, with the types of ``schema``."""
-    return (spark.read.option("header", True).option("escape", '"').option("emptyValue", "").option("multiLine", True)
-            .schema(schema).csv(path))
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What ``write_csv`` wrote, with the types of ``schema``; empty cells are NULL."""
+    return spark.read.options(**_CSV, multiLine=True).schema(schema).csv(path)
 
 
 def _status(spark: SparkSession, path: str):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.plans import contest, views, warehouse
-from panelcast.sources import sinks
+from panelcast.sources import csv_feeds, sinks
 from panelcast.spec import BATTER
 
 
@@ -36,6 +36,24 @@ def test_writers_at_the_same_time_lose_nothing(spark, tmp_path):
     assert len(sinks.versions(spark, path)) == 5
 
 
+def test_csv_keeps_texts_and_missing_values(spark, tmp_path):
+    rows = [(1, 'a, "quoted"\nline', 0.1), (2, None, None), (3, "", 1e-9), (4, "  Été ", float("nan"))]
+    frame = spark.createDataFrame(rows, "id long, name string, x double")
+    sinks.write_csv(frame, str(tmp_path / "out"))
+    got = sorted(sinks.read_csv(spark, str(tmp_path / "out"), frame.schema).collect())
+    assert [r.name for r in got] == [r[1] or None for r in rows]
+    assert [r.x for r in got[:3]] == [0.1, None, 1e-9] and np.isnan(got[3].x)
+
+
+def test_text_in_a_number_column_is_a_missing_value(spark, tmp_path):
+    """A made-up delivery with the dashes that some exports use for no value."""
+    for feed in ("exit_velo", "expected_stats"):
+        (tmp_path / feed).mkdir()
+        (tmp_path / feed / "2024.csv").write_text("est_woba,player_id,avg_hit_speed\n--,7,88.5\n0.3,x,\n")
+    got = csv_feeds.read_csv_feeds(spark, str(tmp_path)).filter("feed = 'exit_velo'").collect()
+    assert sorted([(r.player_id, r.avg_hit_speed, r.est_woba) for r in got], key=str) == [(7, 88.5, None), (None, None, 0.3)]
+
+
 def test_published_tables_last_and_are_replaced(spark, tmp_path):
     folder = str(tmp_path)
     assert views.publish(spark.range(3), "published_ids", folder) == 3
