@@ -6,7 +6,7 @@ import zlib
 from collections.abc import Iterator
 from functools import cache
 from struct import pack as pack_ids
-from unicodedata import is_normalized
+from unicodedata import category, is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,8 @@ class WordEncoder:
 
     The vocabularies meant here drop white space and encode runs of letters, single digits and
     runs of other characters apart from each other, in lower case.  So a new word is put
-    together from parts that may be known already.  Words whose case or accents change their
-    parts are left to the tokenizer.  Ids are little-endian unsigned 32-bit numbers, equal to
+    together from parts that may be known already.  Words whose case, accents or unassigned
+    characters change their parts are left to the tokenizer.  Ids are little-endian unsigned 32-bit numbers, equal to
     those of ``encode(text, add_special_tokens=False)``.
     """
 
@@ -59,7 +59,7 @@ class WordEncoder:
             self.parts.clear()
         for word in new:
             if "'" in word or not word.isascii() and (
-                    "\u0130" in word or "\u03a3" in word or not is_normalized("NFC", word)):
+                    "\u0130" in word or "\u03a3" in word or not is_normalized("NFC", word) or "Cn" in map(category, word)):
                 self.words[word] = self._plain(word)
             elif (low := word.lower()).isalpha():
                 self.words[word] = self._part(low)

@@ -1,6 +1,7 @@
 import random
+import tracemalloc
 
-from panelcast.llm.decontaminate import find_benchmark_text
+from panelcast.llm.decontaminate import WINDOW_BYTES, find_benchmark_text, pattern_sets
 from tests.llm.rows import WORDS, by_id, documents, lower, prose
 
 
@@ -43,7 +44,7 @@ def documents_of(spark, items):
 
 
 def test_a_large_benchmark_is_searched_in_blocks(spark):
-    found = find_benchmark_text(documents(spark, TEXTS), documents_of(spark, ITEMS), block_bytes=200)
+    found = find_benchmark_text(documents(spark, TEXTS), documents_of(spark, ITEMS), block_bytes=8_000)
     assert by_id(found, "n_words", "n_hit", "items") == expected(TEXTS, ITEMS)
 
 
@@ -55,6 +56,24 @@ def test_few_words_give_many_partial_matches(spark):
     assert by_id(found, "n_words", "n_hit", "items") == expected(texts, items, 5)
 
 
+def test_search_tables_stay_small():
+    texts = [prose(k, 300).encode() for k in range(300)]
+    tracemalloc.start()
+    pattern_sets(iter(texts), 10)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < WINDOW_BYTES * 300 * 300 + 3 * sum(map(len, texts)) + 1_000_000
+
+
+def test_windows_that_many_items_share(spark):
+    shared = prose("shared", 12)
+    items = [(f"i{k:04}", f"{shared} {prose(k, 3)}") for k in range(2000)]
+    texts = [" ".join([shared] * 50), prose("shared", 11), "ten " * 5000]
+    found = find_benchmark_text(documents(spark, texts), documents_of(spark, [*items, ("ten", "ten " * 3000)]))
+    assert by_id(found, "n_words", "n_hit", "items") == {
+        1: (600, 600, [i for i, _ in items]), 2: (11, 11, [i for i, _ in items]), 3: (5000, 5000, ["ten"])}
+
+
 def test_items_without_an_id_count_as_hits(spark):
     found = find_benchmark_text(documents(spark, [prose("none", 20)]), documents_of(spark, [(None, prose("none", 20))])).first()
     assert (found.n_hit, found["items"]) == (20, [])

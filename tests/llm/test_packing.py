@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from panelcast.llm import packing
 from tests.llm.rows import DOCS, documents, prose
 
-TEXTS = ["", None, "One, two... 3!", "don't <|endoftext|> STOP", "Ünïcödé Σίσυφος İstanbul 日本", "\x1c a\x1fb", "word " * 9000,
+TEXTS = ["", None, "One, two... 3!", "don't <|endoftext|> STOP", "Ünïcödé Σίσυφος İstanbul 日本", "\x1c a\x1fb", "a\u058cb", "word " * 9000,
          "x" * 30_000, prose(1, 2000), *[prose(k, 40 * k) for k in range(1, 40)], "same", "same"]
 
 
