@@ -40,7 +40,7 @@ class Words:
                 joined += b" ".join(words) + b" "
                 lengths.extend(map(len, words))
                 pairs.extend(map(hash, zip(words, words[1:])))
-                pairs.append(hash(words[-1]))
+                pairs.append(hash((words[-1],)))
         self.text, self.counts = bytes(joined), np.array(counts)
         self.pairs = np.frombuffer(pairs, np.int64) if pairs else np.zeros(0, np.int64)
         starts = np.zeros(len(lengths) + 1, np.int64)
@@ -93,16 +93,15 @@ class PatternSet:
     def _bucket(self, last, first):
         return (last + 3 * first) & self.bucket_mask
 
-    def search(self, text: list[bytes], pairs: array) -> Iterator[tuple[int, int, int]]:
-        """Every occurrence: first word, word after the last, and the window's number.  ``pairs``
-        has the hashes of the text's word pairs, or of its words if windows are single words."""
+    def search(self, text: list[bytes]) -> Iterator[tuple[int, int, int]]:
+        """Every occurrence: first word, word after the last, and the window's number."""
         last, length, shifts, mask = self.length - self.block, self.length, self.shifts, self.shift_mask
         start, stop = 0, len(text) - length
         while start <= stop:
-            pair = pairs[start + last]
+            pair = hash(tuple(text[start + last:start + length]))
             shift = shifts[pair & mask]
             if shift == 0:
-                bucket, words = self._bucket(pair, pairs[start]), None
+                bucket, words = self._bucket(pair, hash(tuple(text[start:start + self.block]))), None
                 for k in range(self.buckets[bucket], self.buckets[bucket + 1]):
                     words = words or b" ".join(text[start:start + length])
                     if self.words.window(self.places[k], length) == words:
@@ -145,10 +144,9 @@ def _scan(docs: DataFrame, items: list[tuple[str | None, bytes]], window: int, n
             out = []
             for text in texts:
                 words, spans, found = alnum_words(text.as_py()), [], set()
-                pairs = array("q", map(hash, zip(words, words[1:])))
                 for patterns in sets:
                     windows = set()
-                    for first, end, k in patterns.search(words, pairs if patterns.block == 2 else array("q", map(hash, words))):
+                    for first, end, k in patterns.search(words):
                         windows.add(k)
                         if spans and spans[-1]["first"] <= first <= spans[-1]["end"]:
                             spans[-1]["end"] = max(end, spans[-1]["end"])
