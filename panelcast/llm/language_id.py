@@ -36,40 +36,54 @@ class LanguageModel:
     longest_gram: int
 
 
-def _scores(counts: DataFrame, term: str, languages: list[str], limit: int) -> tuple[list[str], np.ndarray]:
-    """The ``limit`` most frequent terms and their smoothed log frequencies by language."""
-    per = [F.sum(F.when(F.col("lang") == x, F.col("n")).otherwise(0)).alias(f"n{i}") for i, x in enumerate(languages)]
-    totals = sum((F.col(f"n{i}") for i in range(1, len(languages))), F.col("n0"))
-    top = (counts.groupBy(term).agg(*per).where(totals > 1)
-           .orderBy(totals.desc(), term).limit(limit).toArrow())
-    n = np.column_stack([top[f"n{i}"].to_numpy() for i in range(len(languages))]).astype(float) + 0.5
+def _scores(counts: DataFrame, term: str, languages: int, scale: Column, limit: int) -> tuple[list[str], np.ndarray]:
+    """The ``limit`` terms with the highest share in any one language, and their smoothed log
+    frequencies by language.  ``scale`` is the size of a row's language."""
+    top = (counts.groupBy(term)
+           .agg(F.sum("n").alias("total"), F.max(F.col("n") / scale).alias("share"),
+                F.collect_list(F.struct("lang", "n")).alias("found"))
+           .where("total > 1").orderBy(F.desc("share"), F.desc("total"), term).limit(limit)
+           .select(term, F.col("found.lang").alias("lang"), F.col("found.n").alias("n")).toArrow())
+    n = np.full((len(top), languages), 0.5)
+    lang, counted = top["lang"].combine_chunks(), top["n"].combine_chunks()
+    rows = np.repeat(np.arange(len(top)), lang.value_lengths().to_numpy(zero_copy_only=False))
+    n[rows, lang.flatten().to_numpy()] += counted.flatten().to_numpy()
     return top[term].to_pylist(), np.log(n / n.sum(axis=0)).astype("float32")
 
 
+def _by_language(values: dict) -> Column:
+    """The value that belongs to a row's ``lang``; NULL for languages that have none."""
+    return F.create_map(*map(F.lit, chain.from_iterable(values.items())))[F.col("lang")]
+
+
 def train(labelled: DataFrame, documents_per_language: int = 4000, max_words: int = 200_000,
-          max_grams: int = 200_000, longest_gram: int = 5) -> LanguageModel:
+          max_grams: int = 200_000, longest_gram: int = 5, max_languages: int = 300) -> LanguageModel:
     """Fit a model on ``text`` and ``lang`` of ``labelled``.
 
     The fit reads a hash sample of about ``documents_per_language`` distinct texts per language,
-    each once however many copies it has, and keeps the most frequent words and n-grams, so its
-    size does not depend on the table's.  Rows with
+    each once however many copies it has, so its size does not depend on the table's.  It keeps
+    the words and n-grams that are most frequent within a language, so small languages keep theirs
+    beside large ones.  Of more than ``max_languages`` labels, those with the most distinct texts
+    are learned: a column of stray labels costs no more memory than a clean one.  Rows with
     a NULL or empty text or a NULL lang are skipped; with no rows left, the model knows no
     language and finds every text undetermined.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
-    sizes = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
+    sizes = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n"))
+             .orderBy(F.desc("n"), "lang").limit(max_languages).collect()}
     languages = sorted(sizes)
     if not languages:
         none = np.zeros((0, 0), "float32")
         return LanguageModel([], [], none, [], none, longest_gram)
-    share = F.lit(0.0)
-    for lang, size in sizes.items():
-        share = F.when(F.col("lang") == lang, min(1.0, documents_per_language / size)).otherwise(share)
+    share = _by_language({lang: min(1.0, documents_per_language / size) for lang, size in sizes.items()})
     sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct()
     words = (
-        sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
+        sample.select(_by_language({x: i for i, x in enumerate(languages)}).alias("lang"),
+                      F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
         .groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))).persist()
-    word_rows, word_scores = _scores(words, "word", languages, max_words)
+    running = {r["lang"]: r["n"] for r in words.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    scale = _by_language(running) if running else F.lit(1)
+    word_rows, word_scores = _scores(words, "word", len(languages), scale, max_words)
     padded = F.concat(F.lit(" "), F.col("word"), F.lit(" "))
     grams = F.flatten(F.array(*[
         F.when(F.length(padded) >= k, F.transform(
@@ -77,7 +91,7 @@ def train(labelled: DataFrame, documents_per_language: int = 4000, max_words: in
         .otherwise(F.array().cast("array<string>")) for k in range(1, longest_gram + 1)]))
     gram_rows, gram_scores = _scores(
         words.select("lang", "n", F.explode(grams).alias("gram")).where("gram != ' '").groupBy("lang", "gram").agg(F.sum("n").alias("n")),
-        "gram", languages, max_grams)
+        "gram", len(languages), scale, max_grams)
     words.unpersist()
     return LanguageModel(languages, word_rows, word_scores, gram_rows, gram_scores, longest_gram)
 

@@ -76,3 +76,21 @@ def test_copies_do_not_crowd_out_other_texts(spark):
     assert set(model.words) == {"kalomi", "milo", "ungsch", "erung"}
     scores = dict(zip(model.words, model.word_scores[:, 1]))
     assert scores["erung"] > scores["ungsch"]
+
+
+def test_small_languages_keep_their_words_beside_large_ones(spark):
+    """Made-up texts: 'aa' has 400 words in many texts, 'bb' three words in two."""
+    rnd = random.Random(5)
+    large = ["".join(rnd.choice(SYLLABLES["aa"]) for _ in range(8)) for _ in range(400)]
+    rows = [(" ".join(large) + f" {i}", "aa") for i in range(50)]
+    rows += [("erung schung ungsch", "bb"), ("erung schung ungsch .", "bb")]
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), max_words=100)
+    assert len(model.words) == 100 and {"erung", "schung", "ungsch"} < set(model.words)
+
+
+def test_stray_labels_are_bounded(spark):
+    """Made-up labels: two languages with several texts, fifty stray labels with one each."""
+    rows = [(f"kalo milo {x}", "aa") for x in "abc"] + [(f"schung erung {x}", "bb") for x in "abc"]
+    rows += [(f"stray {i}", f"label {i}") for i in range(50)]
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), max_languages=2)
+    assert model.languages == ["aa", "bb"] and model.word_scores.shape[1] == 2
