@@ -39,15 +39,10 @@ class LanguageModel:
 def _scores(counts: DataFrame, term: str, languages: int, scale: Column, limit: int) -> tuple[list[str], np.ndarray]:
     """The ``limit`` terms with the highest share in any one language, and their smoothed log
     frequencies by language.  ``scale`` is the size of a row's language."""
-    top = (counts.groupBy(term)
-           .agg(F.sum("n").alias("total"), F.max(F.col("n") / scale).alias("share"),
-                F.collect_list(F.struct("lang", "n")).alias("found"))
-           .where("total > 1").orderBy(F.desc("share"), F.desc("total"), term).limit(limit)
-           .select(term, F.col("found.lang").alias("lang"), F.col("found.n").alias("n")).toArrow())
-    n = np.full((len(top), languages), 0.5)
-    lang, counted = top["lang"].combine_chunks(), top["n"].combine_chunks()
-    rows = np.repeat(np.arange(len(top)), lang.value_lengths().to_numpy(zero_copy_only=False))
-    n[rows, lang.flatten().to_numpy()] += counted.flatten().to_numpy()
+    per = [F.sum(F.when(F.col("lang") == i, F.col("n")).otherwise(0)).alias(f"n{i}") for i in range(languages)]
+    top = (counts.groupBy(term).agg(F.sum("n").alias("total"), F.max(F.col("n") / scale).alias("share"), *per)
+           .where("total > 1").orderBy(F.desc("share"), F.desc("total"), term).limit(limit).drop("total", "share").toArrow())
+    n = np.column_stack([top[f"n{i}"].to_numpy() for i in range(languages)]).astype(float) + 0.5
     return top[term].to_pylist(), np.log(n / n.sum(axis=0)).astype("float32")
 
 
