@@ -110,6 +110,16 @@ def test_fit_keeps_the_best_number_of_trees(spark, weak_signal):
     assert len(model.featureImportances) == 10
 
 
+def test_last_repeat_of_a_fit_has_all_trees(spark, weak_signal, monkeypatch):
+    """No fit is repeated for the few trees between the last doubling and the limit."""
+    names, frame = weak_signal
+    data, fitted, gbt = ml.tree_vectors(frame, names), [], ml.gbt
+    monkeypatch.setattr(ml, "gbt", lambda params, *rest: fitted.append(params.max_iter) or gbt(params, *rest))
+    monkeypatch.setattr(ml, "best_count", lambda errors, _: (len(errors), False))
+    model = ml.patient_fit(data.filter("season < 2020"), data.filter("season = 2020"), ml.TreeParams(max_iter=13, max_depth=1, patience=1))
+    assert fitted == [3, 6, 13] and model.getNumTrees == 13
+
+
 def test_search_drops_poor_settings_early(spark, weak_signal, monkeypatch):
     """Settings that barely learn never reach all seasons, and one that learns wins."""
     names, frame = weak_signal
