@@ -45,7 +45,8 @@ def run_contest(frame: DataFrame, spec: PanelSpec, folder: str, runs_path: str)
     saved under a name of its own, so a model that is in use is never overwritten.
     """
     spark, feats = frame.sparkSession, model_features(spec)
-    data = ml.reliable(ml.tree_vectors(frame, feats).select(spec.period, "label", "features"))
+    # MLlib draws each tree's rows by their place.  A checkpoint keeps it; files are read in order of size, which later labels change.
+    data = ml.tree_vectors(frame, feats).select(spec.period, "label", "features").checkpoint()
     seasons = ml.fold_periods(data, spec.period)
 
     def challenger(at):
