@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import features as fx
 from panelcast.operators import models as ml
+from panelcast.operators.boosting import BoostedTrees, Fit, boost
 from panelcast.plans import inputs
 from panelcast.plans.models import CONTEST_TREES, model_features
 from panelcast.session import job_folder
@@ -25,7 +26,7 @@ def stored_runs(spark: SparkSession, root: str) -> DataFrame | None:
     return current_version(spark, job_folder(spark, "contest_runs", root))
 
 
-def champion(runs: DataFrame, kind: str, before: int | None = None) -> tuple[int, GBTRegressionModel] | None:
+def champion(runs: DataFrame, kind: str, before: int | None = None) -> tuple[int, BoostedTrees] | None:
     """The champion after the last stored run of ``kind`` (before the season ``before``): its
     season and the stored model, loaded without a fit."""
     of_kind = runs.filter(F.col("kind") == kind)
@@ -34,7 +35,7 @@ def champion(runs: DataFrame, kind: str, before: int | None = None) -> tuple[int
     if last is None:
         return None
     path = of_kind.filter(F.col("season") == last["champion"]).first()["model"]
-    return last["champion"], GBTRegressionModel.load(path)
+    return last["champion"], BoostedTrees.load(runs.sparkSession, path)
 
 
 def run_contest(frame: DataFrame, spec: PanelSpec, folder: str, runs_path: str) -> None:
@@ -45,23 +46,22 @@ def run_contest(frame: DataFrame, spec: PanelSpec, folder: str, runs_path: str)
     saved under a name of its own, so a model that is in use is never overwritten.
     """
     spark, feats = frame.sparkSession, model_features(spec)
-    # MLlib draws each tree's rows by their place.  A checkpoint keeps it; files are read in order of size, which later labels change.
-    data = ml.tree_vectors(frame, feats).select(spec.period, "label", "features").checkpoint()
+    # A checkpoint keeps rows in their places, so that later labels cannot change the order in which errors are added up.
+    data = ml.with_recency(ml.tree_vectors(frame, feats).select(spec.period, "label", "features").checkpoint(), spec.period, spec.decay)
     seasons = ml.fold_periods(data, spec.period)
 
-    def challenger(at):
-        model = ml.gbt(CONTEST_TREES).fit(ml.with_recency(data.filter(F.col(spec.period) < at), spec.period, spec.decay))
-        path = f"{folder}/{spec.kind}-{at}-{model.uid}"
-        model.write().save(path)
-        return path
-
     def error(model, rows):
         return model.transform(rows).agg(F.count(F.lit(1)), F.avg(F.abs(F.col("label") - F.col("prediction")))).first()
 
-    for at, path in zip(seasons, ml.parallel_map(challenger, seasons)):
+    all_trees = lambda errors, _: (len(errors), False)
+    fits = [Fit(at, CONTEST_TREES) for at in seasons]
+    challengers = boost(data.withColumnRenamed(spec.period, "period"), fits, all_trees) if fits else []
+    for at, challenger in zip(seasons, challengers):
+        path = f"{folder}/{spec.kind}-{at}-{uuid.uuid4().hex}"
+        challenger.save(spark, path)
         rows, stored = data.filter(F.col(spec.period) == at), current_version(spark, runs_path)
         held = champion(stored, spec.kind, at) if stored is not None else None
-        n, mae = error(GBTRegressionModel.load(path), rows)
+        n, mae = error(challenger, rows)
         held_mae = error(held[1], rows)[1] if held else None
         promoted = held is None or mae < held_mae
         run = spark.createDataFrame([(spec.kind, at, n, mae, held_mae, promoted, at if promoted else held[0], path)], RUNS)

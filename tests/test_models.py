@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -117,7 +118,42 @@ def test_last_repeat_of_a_fit_has_all_trees(spark, weak_signal, monkeypatch):
     monkeypatch.setattr(ml, "gbt", lambda params, *rest: fitted.append(params.max_iter) or gbt(params, *rest))
     monkeypatch.setattr(ml, "best_count", lambda errors, _: (len(errors), False))
     model = ml.patient_fit(data.filter("season < 2020"), data.filter("season = 2020"), ml.TreeParams(max_iter=13, max_depth=1, patience=1))
-    assert fitted == [3, 6, 13] and model.getNumTrees == 13
+    assert fitted == [13] and model.getNumTrees == 13
+
+
+def test_fits_grow_together_as_they_do_alone(spark, weak_signal, monkeypatch):
+    """Four fits take as many jobs as the longest of them, and their trees do not depend on the rows' places."""
+    names, frame = weak_signal
+    data = ml.tree_vectors(frame, names).withColumnRenamed("season", "period")
+    params = ml.TreeParams(max_iter=4, max_depth=2, step_size=0.3, subsampling=0.7)
+    fits = [ml.Fit(at, params, loss) for at in (2019, 2020) for loss in ("squared", "absolute")]
+    jobs, reduce_ = [], RDD.treeReduce
+    monkeypatch.setattr(RDD, "treeReduce", lambda *args: jobs.append(1) or reduce_(*args))
+    together = ml.boost(data, fits, ml.best_count)
+    assert len(jobs) == 4 * 2 + 1
+    for fit, model in zip(fits, together):
+        alone = ml.boost(data.orderBy("label"), [fit], ml.best_count)[0]
+        assert np.array_equal(alone.value, model.value) and np.array_equal(alone.threshold, model.threshold)
+
+
+def test_tree_splits_where_the_squared_error_falls_most(spark):
+    """One tree of depth 1 against every possible split, missing values on a side of their own."""
+    rng = np.random.default_rng(5)
+    x, w = rng.integers(0, 12, size=(200, 3)).astype(float), rng.uniform(0.5, 1.5, size=200)
+    y = np.where(x[:, 1] > 7, 1.0, 0.0) + rng.normal(scale=0.3, size=200)
+    x[:20, 1] = ml.TREE_MISSING
+    frame = spark.createDataFrame([(a.tolist(), float(b), float(c)) for a, b, c in zip(x, y, w)],
+                                  "features array<double>, label double, weight double")
+    model = ml.gbt(ml.TreeParams(max_iter=1, max_depth=1, subsampling=1.0)).fit(frame)
+
+    def error(f, cut):
+        sides = [x[:, f] <= cut, x[:, f] > cut]
+        return sum((w[s] * (y[s] - np.average(y[s], weights=w[s])) ** 2).sum() for s in sides if s.any())
+
+    best = min(((f, c) for f in range(3) for c in np.unique(x[:, f])[:-1]), key=lambda s: error(*s))
+    assert model.feature[0, 0] == best[0] and best[1] < model.threshold[0, 0] < best[1] + 1
+    left = x[:, best[0]] <= best[1]
+    assert model.value[0] == pytest.approx([np.average(y[s], weights=w[s]) for s in (left, ~left)], abs=1e-5)
 
 
 def test_search_drops_poor_settings_early(spark, weak_signal, monkeypatch):
