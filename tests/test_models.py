@@ -6,6 +6,7 @@ from pyspark import RDD
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from panelcast.operators import boosting
 from panelcast.operators import models as ml
 
 
@@ -156,6 +157,25 @@ def test_tree_splits_where_the_squared_error_falls_most(spark):
     assert model.value[0] == pytest.approx([np.average(y[s], weights=w[s]) for s in (left, ~left)], abs=1e-5)
 
 
+def test_sums_of_a_level_are_exact():
+    """Sums by node, feature and bin against plain ones, for small weights and for large ones."""
+    rng = np.random.default_rng(6)
+    n, tree = 3000, boosting._empty_tree(2)
+    tree.feature[0], tree.cut[0] = 1, 11
+    bins = rng.integers(0, boosting.BINS, size=(4, n)).astype(np.uint16)
+    fit = ml.Fit(1, ml.TreeParams(max_depth=2, subsampling=1.0))
+    for largest in (1.0, 1e9):
+        weight, label = (rng.random(n) * largest).astype(np.float32), rng.normal(size=n).astype(np.float32)
+        block = boosting.Block(1, bins[::2] * np.uint16(boosting.BINS) + bins[1::2], label, weight, np.zeros(n, bool),
+                               np.zeros(n, np.uint32), {0: np.zeros(n)})
+        (sums,) = boosting._level_sums([block], {0: fit}, {0: tree}, 0, 1)
+        left, scaled = bins[1] <= 11, np.rint(weight.astype(float) * boosting.UNIT)
+        for f in range(4):
+            for b in range(boosting.BINS):
+                rows = left & (bins[f] == b)
+                assert (sums[0][1, 0, f, b], sums[0][2, 0, f, b]) == (scaled[rows].sum(), rows.sum())
+
+
 def test_search_drops_poor_settings_early(spark, weak_signal, monkeypatch):
     """Settings that barely learn never reach all seasons, and one that learns wins."""
     names, frame = weak_signal
