@@ -176,6 +176,17 @@ def test_sums_of_a_level_are_exact():
                 assert (sums[0][1, 0, f, b], sums[0][2, 0, f, b]) == (scaled[rows].sum(), rows.sum())
 
 
+def test_last_setting_of_a_search_predicts_all_periods_at_once(spark, weak_signal, monkeypatch):
+    """Once a single setting is left, there is no more to compare, and so nothing to wait for."""
+    names, frame = weak_signal
+    together, boost = [], ml.boost
+    monkeypatch.setattr(ml, "boost", lambda data, fits, keep: together.append(len(fits)) or boost(data, fits, keep))
+    settings = [ml.TreeParams(max_iter=2, max_depth=1, min_instances=m) for m in (5, 10, 15)]
+    monkeypatch.setattr(ml, "sample_params", lambda *_: settings)
+    table = ml.tune(frame, names, ["playerid", "season"], {}, 3, refit=False)[0]
+    assert together == [3, 3] and sorted(r.folds for r in table.collect()) == [1, 1, 4]
+
+
 def test_search_drops_poor_settings_early(spark, weak_signal, monkeypatch):
     """Settings that barely learn never reach all seasons, and one that learns wins."""
     names, frame = weak_signal
