@@ -46,12 +46,13 @@ def run_contest(frame: DataFrame, spec: PanelSpec, folder: str, runs_path: str)
     saved under a name of its own, so a model that is in use is never overwritten.
     """
     spark, feats = frame.sparkSession, model_features(spec)
-    # A checkpoint keeps rows in their places, so that later labels cannot change the order in which errors are added up.
     data = ml.with_recency(ml.tree_vectors(frame, feats).select(spec.period, "label", "features").checkpoint(), spec.period, spec.decay)
     seasons = ml.fold_periods(data, spec.period)
 
     def error(model, rows):
-        return model.transform(rows).agg(F.count(F.lit(1)), F.avg(F.abs(F.col("label") - F.col("prediction")))).first()
+        # Decimals add up to the same in any order, so equal rows and models always have equal errors.
+        missed = F.abs(F.col("label") - F.col("prediction")).cast("decimal(38,18)")
+        return model.transform(rows).agg(F.count(F.lit(1)), F.avg(missed).cast("double")).first()
 
     all_trees = lambda errors, _: (len(errors), False)
     fits = [Fit(at, CONTEST_TREES) for at in seasons]
