@@ -187,6 +187,18 @@ def test_last_setting_of_a_search_predicts_all_periods_at_once(spark, weak_signa
     assert together == [3, 3] and sorted(r.folds for r in table.collect()) == [1, 1, 4]
 
 
+def test_both_losses_grow_together(spark, weak_signal, monkeypatch):
+    """One turn of growing gives the predictions that each loss gives on its own."""
+    names, frame = weak_signal
+    together, boost, keys = [], ml.boost, ["playerid", "season"]
+    monkeypatch.setattr(ml, "boost", lambda data, fits, keep: together.append(len(fits)) or boost(data, fits, keep))
+    params, losses = ml.TreeParams(max_iter=3, max_depth=2), ["squared", "absolute"]
+    found = [sorted(map(tuple, df.collect())) for df in ml.oof_by_loss(frame, names, keys, params, losses)]
+    assert together == [8] and found[0] != found[1]
+    for loss, rows in zip(losses, found):
+        assert rows == sorted(map(tuple, ml.boosted_oof(frame, names, keys, params, loss=loss, refit=False).oof.collect()))
+
+
 def test_search_drops_poor_settings_early(spark, weak_signal, monkeypatch):
     """Settings that barely learn never reach all seasons, and one that learns wins."""
     names, frame = weak_signal
