@@ -199,6 +199,26 @@ def test_both_losses_grow_together(spark, weak_signal, monkeypatch):
         assert rows == sorted(map(tuple, ml.boosted_oof(frame, names, keys, params, loss=loss, refit=False).oof.collect()))
 
 
+def test_models_of_several_labels_grow_together(spark, weak_signal, monkeypatch):
+    """Searches for different labels share their turns of growing and find what each finds on its own."""
+    names, frame = weak_signal
+    other = F.when(F.col("season") > 2015, F.col("label") * F.col(names[0]))
+    frame = frame.withColumn("other", F.when(F.xxhash64(*names) % 5 != 0, other)).persist()
+    settings = [ml.TreeParams(max_iter=3, max_depth=d) for d in (1, 2)]
+    monkeypatch.setattr(ml, "sample_params", lambda *_: settings)
+    turns, boost = [], ml.boost
+    monkeypatch.setattr(ml, "boost", lambda data, fits, keep: turns.append(len(fits)) or boost(data, fits, keep))
+    targets, keys = [ml.Target(), ml.Target(loss="absolute"), ml.Target("other")], ["playerid", "season"]
+    together = ml.tune_all(frame, names, keys, {}, 2, targets)
+    assert len(turns) == 3 and turns[0] == 6 and turns[2] == 3
+    for target, (table, found, params) in zip(targets, together):
+        rows = frame.withColumn("label", F.col(target.label)).filter("label IS NOT NULL")
+        alone_table, alone, alone_params = ml.tune(rows, names, keys, {}, 2, loss=target.loss)
+        assert params == alone_params and sorted(table.collect()) == sorted(alone_table.collect())
+        assert sorted(found.oof.collect()) == sorted(alone.oof.collect())
+        assert np.array_equal(found.model.value, alone.model.value)
+
+
 def test_search_drops_poor_settings_early(spark, weak_signal, monkeypatch):
     """Settings that barely learn never reach all seasons, and one that learns wins."""
     names, frame = weak_signal
